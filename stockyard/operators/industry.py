@@ -164,19 +164,21 @@ def industry_report_all_years(prices: DataFrame, stocks: DataFrame) -> DataFrame
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
-def _industry_rows_sql() -> str:
+def _industry_rows_sql(quotes: str | None = None) -> str:
     from stockyard.operators.prepare import QUOTES_SQL
 
+    quotes = quotes or QUOTES_SQL
     return f"""
 SELECT CASE WHEN sector IN ('', 'N/A') OR sector IS NULL THEN 'N/A' ELSE sector END AS sector,
        CASE WHEN industry IN ('', 'N/A') OR industry IS NULL THEN 'N/A' ELSE industry END AS industry,
        CAST(year(date) AS INTEGER) AS year, ticker, date, open, close, volume,
        (close - open) / nullif(open, 0) * 100 AS gain
-FROM ({QUOTES_SQL}) q
+FROM ({quotes}) q
 """
 
 
-INDUSTRY_YEAR_STATS_SQL = f"""
+def _industry_stats_sql(quotes: str | None = None) -> str:
+    return f"""
 SELECT sector, industry, year,
        sum(open) AS total_open, sum(close) AS total_close, sum(volume) AS total_volume,
        count(*) AS row_count,
@@ -185,16 +187,39 @@ SELECT sector, industry, year,
        first(ticker ORDER BY gain DESC, ticker) FILTER (WHERE gain IS NOT NULL) AS max_ticker_percentage,
        max(volume) AS max_volume,
        first(ticker ORDER BY volume DESC, ticker) FILTER (WHERE volume IS NOT NULL) AS max_ticker_volume
-FROM ({_industry_rows_sql()}) r
+FROM ({_industry_rows_sql(quotes)}) r
 GROUP BY sector, industry, year
 """
 
-INDUSTRY_YEAR_REPORT_SQL = f"""
+
+def _industry_report_sql(quotes: str | None = None) -> str:
+    return f"""
 SELECT sector, industry, year, percentage, max_percentage, max_ticker_percentage, max_volume, max_ticker_volume
-FROM ({INDUSTRY_YEAR_STATS_SQL}) s
+FROM ({_industry_stats_sql(quotes)}) s
 ORDER BY percentage DESC NULLS LAST, sector, industry, year
 """
 
+
+def _variants():
+    from stockyard.operators.prepare import LATEST_BARS_SQL, quotes_sql
+    from stockyard.sources.export import PARSE_QUOTE_LINES_SQL
+
+    return (
+        _industry_report_sql(quotes_sql(LATEST_BARS_SQL)),
+        _industry_report_sql(f"SELECT * FROM ({PARSE_QUOTE_LINES_SQL}) x"),
+    )
+
+
+INDUSTRY_YEAR_STATS_SQL = _industry_stats_sql()
+INDUSTRY_YEAR_REPORT_SQL = _industry_report_sql()
+INDUSTRY_YEAR_REPORT_LATEST_SQL, INDUSTRY_YEAR_REPORT_FROM_EXPORT_SQL = _variants()
+
+DISTINCT_TICKERS_PER_INDUSTRY_YEAR_SQL = f"""
+SELECT sector, industry, year, count(DISTINCT ticker) AS tickers
+FROM ({_industry_rows_sql()}) r
+GROUP BY sector, industry, year
+"""
+
 INDUSTRY_YEAR_LEADERS_SQL = f"""
 SELECT sector, industry, year, max_percentage, max_ticker_percentage, max_volume, max_ticker_volume
 FROM ({INDUSTRY_YEAR_STATS_SQL}) s

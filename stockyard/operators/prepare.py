@@ -194,16 +194,32 @@ def prepare_audit(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
 # check the operators above.  QUOTES_SQL is the quotes table as a CTE body.
-QUOTES_SQL = """
+def quotes_sql(bars: str = "stock_prices") -> str:
+    """Quotes over ``bars`` (a table name or a parenthesised subquery with the price columns)."""
+    return f"""
 SELECT p.ticker, p.open, p.close, p.adj_close, p.low, p.high, p.volume, p.date, p.seq,
        coalesce(nullif(s.exchange, ''), 'N/A') AS exchange,
        coalesce(nullif(s.name, ''), 'N/A') AS name,
        coalesce(nullif(s.sector, ''), 'N/A') AS sector,
        coalesce(nullif(s.industry, ''), 'N/A') AS industry
-FROM stock_prices p
+FROM {bars} p
 JOIN stocks s ON s.ticker = p.ticker
 """
 
+
+QUOTES_SQL = quotes_sql()
+
+# Bars resolved to the latest version of each (ticker, date).
+LATEST_BARS_SQL = """(
+  SELECT * FROM stock_prices
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY loaded_at DESC, seq DESC) = 1
+)"""
+
+# Bars that arrived before midnight of their date plus three days.
+ON_TIME_BARS_SQL = """(
+  SELECT * FROM stock_prices WHERE loaded_at < CAST(date + INTERVAL 3 DAY AS TIMESTAMP)
+)"""
+
 PREPARE_QUOTES_SQL = f"""
 SELECT ticker, open, close, adj_close, low, high, volume, date, exchange, name, sector, industry
 FROM ({QUOTES_SQL}) q

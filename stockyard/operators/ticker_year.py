@@ -136,9 +136,10 @@ def compare_ticker_year_variants(prices: DataFrame, stocks: DataFrame) -> DataFr
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
-def _ticker_year_sql(change: str, extra: str = "") -> str:
+def _ticker_year_sql(change: str, extra: str = "", quotes: str | None = None) -> str:
     from stockyard.operators.prepare import QUOTES_SQL
 
+    quotes = quotes or QUOTES_SQL
     return f"""
 WITH g AS (
   SELECT ticker, CAST(year(date) AS INTEGER) AS year, min(name) AS name,
@@ -148,7 +149,7 @@ WITH g AS (
          first(close ORDER BY seq) FILTER (WHERE close IS NOT NULL) AS arrival_first,
          first(close ORDER BY seq DESC) FILTER (WHERE close IS NOT NULL) AS arrival_last,
          min(close) AS min_close, max(close) AS max_close
-  FROM ({QUOTES_SQL}) q
+  FROM ({quotes}) q
   GROUP BY ticker, year(date)
 )
 SELECT name, ticker, year, low, high, average_volume, {change} AS percentage_change {extra}
@@ -157,6 +158,32 @@ FROM g
 
 
 TICKER_YEAR_STATS_SQL = _ticker_year_sql("(last_close - first_close) / nullif(first_close, 0) * 100")
+def _variant_sql(quotes: str) -> str:
+    return _ticker_year_sql("(last_close - first_close) / nullif(first_close, 0) * 100", quotes=quotes)
+
+
+def _latest_sql():
+    from stockyard.operators.prepare import LATEST_BARS_SQL, ON_TIME_BARS_SQL, quotes_sql
+
+    return (
+        _variant_sql(quotes_sql(LATEST_BARS_SQL)),
+        _variant_sql(quotes_sql(ON_TIME_BARS_SQL)),
+    )
+
+
+TICKER_YEAR_STATS_LATEST_SQL, TICKER_YEAR_STATS_ON_TIME_SQL = _latest_sql()
+
+
+def _from_export_sql():
+    from stockyard.sources.export import PARSE_QUOTE_LINES_SQL
+
+    return _ticker_year_sql(
+        "(last_close - first_close) / nullif(first_close, 0) * 100",
+        quotes=f"SELECT *, NULL AS seq FROM ({PARSE_QUOTE_LINES_SQL}) x",
+    )
+
+
+TICKER_YEAR_REPORT_FROM_EXPORT_SQL = _from_export_sql()
 TICKER_YEAR_STATS_ARRIVAL_SQL = _ticker_year_sql("(arrival_last - arrival_first) / nullif(arrival_first, 0) * 100")
 TICKER_YEAR_STATS_RANGE_SQL = _ticker_year_sql("(max_close - min_close) / nullif(min_close, 0) * 100")
 TICKER_YEAR_STATS_TWO_PLACES_SQL = f"""

@@ -9,8 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockyard.operators import industry, prepare, ticker_year
-from stockyard.sources.tables import read_prices, read_stocks
+from stockyard.operators import approx, augment, cleaning, industry, prepare, ranking, ticker_year
+from stockyard.plans import jobs
+from stockyard.session import work_path
+from stockyard.sources import export
+from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
+
+# Synthetic rows added per source row by the augmented (scale) workloads.
+AUGMENT_FACTOR = 1
+AUGMENT_SEED = 20180824
 
 
 def _raw(spark: SparkSession, folder: str):
@@ -18,8 +25,8 @@ def _raw(spark: SparkSession, folder: str):
 
 
 def prepare_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    prices, stocks = _raw(spark, folder)
-    return prepare.prepare_quotes(prices, stocks)
+    """Validate, join and write the quotes table; the written table read back."""
+    return jobs.run_prepare_quotes(spark, folder, work_path(spark, "quotes"))
 
 
 def listed_companies_with_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,8 +63,8 @@ def prepare_quotes_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_stats(spark: SparkSession, folder: str) -> DataFrame:
-    prices, stocks = _raw(spark, folder)
-    return ticker_year.ticker_year_stats(prices, stocks)
+    """The ticker-year report, written as headerless CSV and read back."""
+    return jobs.run_ticker_year_report(spark, folder, work_path(spark, "ticker-year"))
 
 
 def ticker_year_stats_arrival(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +78,13 @@ def ticker_year_stats_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_stats_rounded(spark: SparkSession, folder: str) -> DataFrame:
-    prices, stocks = _raw(spark, folder)
-    return ticker_year.ticker_year_stats_rounded(prices, stocks)
+    """The rounded ticker-year report, also written as tab-separated lines."""
+    return jobs.run_ticker_year_report_rounded(spark, folder, work_path(spark, "ticker-year-rounded"))
 
 
 def ticker_year_stats_two_places(spark: SparkSession, folder: str) -> DataFrame:
-    prices, stocks = _raw(spark, folder)
-    return ticker_year.ticker_year_stats_two_places(prices, stocks)
+    """The two-place ticker-year report, also written as formatted text lines."""
+    return jobs.run_ticker_year_report_two_places(spark, folder, work_path(spark, "ticker-year-two-places"))
 
 
 def compare_ticker_year_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,13 +93,13 @@ def compare_ticker_year_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def industry_year_report(spark: SparkSession, folder: str) -> DataFrame:
-    prices, stocks = _raw(spark, folder)
-    return industry.industry_year_report(prices, stocks)
+    """The industry-year report, ordered, written as headerless CSV and read back."""
+    return jobs.run_industry_year_report(spark, folder, work_path(spark, "industry-year"))
 
 
 def industry_year_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    prices, stocks = _raw(spark, folder)
-    return industry.industry_year_leaders(prices, stocks)
+    """The daily leaders report, also written as formatted text lines."""
+    return jobs.run_industry_year_leaders(spark, folder, work_path(spark, "industry-leaders"))
 
 
 def industry_year_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,5 +118,169 @@ def industry_all_years_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def industry_report_all_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The all-years industry report, also written as tab-separated lines."""
+    return jobs.run_industry_report_all_years(spark, folder, work_path(spark, "industry-all-years"))
+
+
+def dedupe_price_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.dedupe_price_rows(read_prices(spark, folder))
+
+
+def latest_price_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.latest_price_per_day(read_prices(spark, folder))
+
+
+def invalid_price_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars failing validity checks, written to a quarantine table and read back."""
+    return jobs.run_invalid_price_rows(spark, folder, work_path(spark, "invalid-bars"))
+
+
+def ticker_year_stats_latest(spark: SparkSession, folder: str) -> DataFrame:
     prices, stocks = _raw(spark, folder)
-    return industry.industry_report_all_years(prices, stocks)
+    return ticker_year.ticker_year_stats(cleaning.latest_price_per_day(prices), stocks)
+
+
+def industry_year_report_latest(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return industry.industry_year_report(cleaning.latest_price_per_day(prices), stocks)
+
+
+def ticker_year_stats_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticker-year report over on-time bars; the late count is logged."""
+    report, late = jobs.run_ticker_year_report_on_time(spark, folder)
+    spark.sparkContext.setJobDescription(f"ticker_year_stats_on_time dropped {late} late bars")
+    return report
+
+
+def approx_distinct_tickers_per_industry_year(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return approx.distinct_tickers_per_industry_year(prices, stocks)
+
+
+def approx_median_daily_gain_per_industry_year(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return approx.median_daily_gain_per_industry_year(prices, stocks)
+
+
+def approx_volume_quartiles_per_ticker_year(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return approx.volume_quartiles_per_ticker_year(prices, stocks)
+
+
+def rank_daily_gains(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return ranking.rank_daily_gains(prices, stocks)
+
+
+def rank_daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return ranking.rank_daily_volumes(prices, stocks)
+
+
+# ------------------------------------------------------------------ export
+
+def parse_quote_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return export.parse_quote_lines(read_quote_lines(spark, folder))
+
+
+def quarantine_quote_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed export lines with their reason, written to a quarantine table and read back."""
+    path = work_path(spark, "quarantine")
+    from stockyard.sources import sinks
+
+    sinks.write_parquet(export.quarantine_quote_lines(read_quote_lines(spark, folder)), path)
+    return sinks.read_committed_parquet(spark, path)
+
+
+def check_export_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return export.check_export_headers(read_quote_lines(spark, folder))
+
+
+def parse_quote_lines_strict(spark: SparkSession, folder: str) -> DataFrame:
+    return export.parse_quote_lines_strict(read_quote_lines(spark, folder))
+
+
+def dedupe_parsed_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return export.dedupe_parsed_quotes(read_quote_lines(spark, folder))
+
+
+def read_quote_export_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    return export.read_export_inferred(spark, read_quote_lines(spark, folder), work_path(spark, "export-text"))
+
+
+def load_quote_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export into a declared quotes table (created once per session)."""
+    table = "stockyard_export_quotes"
+    location = work_path(spark, "export-table")
+    return jobs.run_load_quote_table(spark, folder, table, location, work_path(spark, "export-quarantine"))
+
+
+def ticker_year_report_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_ticker_year_report_from_export(
+        spark, folder, work_path(spark, "export-ticker-year"), work_path(spark, "export-quarantine")
+    )
+
+
+def industry_year_report_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_industry_year_report_from_export(
+        spark, folder, work_path(spark, "export-industry-year"), work_path(spark, "export-quarantine")
+    )
+
+
+def export_quotes_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_export_quotes_csv(spark, folder, work_path(spark, "quotes-csv"))
+
+
+# -------------------------------------------------------------- generation
+
+def quote_column_moments(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return augment.column_moments(prepare.prepare_quotes(prices, stocks))
+
+
+def _quotes_and_size(spark: SparkSession, folder: str):
+    prices, stocks = _raw(spark, folder)
+    quotes = prepare.prepare_quotes(prices, stocks)
+    return quotes, max(1, AUGMENT_FACTOR * quotes.count())
+
+
+def gaussian_numeric_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """As many Gaussian rows as there are quotes rows."""
+    quotes, n = _quotes_and_size(spark, folder)
+    return augment.gaussian_numeric_draws(quotes, n, AUGMENT_SEED)
+
+
+def bootstrap_categorical_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """As many resampled categorical tuples as there are quotes rows."""
+    quotes, n = _quotes_and_size(spark, folder)
+    return augment.bootstrap_categorical_rows(quotes, n, AUGMENT_SEED)
+
+
+def synthesize_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic quotes rows as there are real ones, written as their own table."""
+    quotes, n = _quotes_and_size(spark, folder)
+    path = work_path(spark, "synthetic-quotes")
+    from stockyard.sources import sinks
+
+    sinks.write_parquet(augment.synthesize_quotes(quotes, n, AUGMENT_SEED), path)
+    return sinks.read_committed_parquet(spark, path)
+
+
+def augment_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The quotes plus as many synthetic rows; combined CSV and synthetic table written."""
+    quotes, n = _quotes_and_size(spark, folder)
+    return jobs.run_augment_quotes(
+        spark, folder, n, AUGMENT_SEED, work_path(spark, "augmented-csv"), work_path(spark, "augmented-synthetic")
+    )
+
+
+def augmented_ticker_year_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticker-year report over the quotes doubled with synthetic rows."""
+    quotes, n = _quotes_and_size(spark, folder)
+    return ticker_year.ticker_year_stats_from_quotes(augment.augment_quotes(quotes, n, AUGMENT_SEED))
+
+
+def augmented_industry_year_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The industry-year report over the quotes doubled with synthetic rows."""
+    quotes, n = _quotes_and_size(spark, folder)
+    return industry.industry_year_report_from_quotes(augment.augment_quotes(quotes, n, AUGMENT_SEED))
