@@ -284,3 +284,10 @@ def augmented_industry_year_report(spark: SparkSession, folder: str) -> DataFram
     """The industry-year report over the quotes doubled with synthetic rows."""
     quotes, n = _quotes_and_size(spark, folder)
     return industry.industry_year_report_from_quotes(augment.augment_quotes(quotes, n, AUGMENT_SEED))
+
+
+def submit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The command-line entry run in-process for the industry-year report."""
+    from stockyard.cli import submit
+
+    return submit(spark, ["industry_year_report", "--input", folder, "--output", work_path(spark, "submitted")])
