@@ -78,17 +78,36 @@ def _significant(x: float, digits: int = FIT_DIGITS) -> float:
     return float(f"{x:.{digits - 1}e}")
 
 
-def _fitted(quotes: DataFrame, columns) -> dict[str, tuple[float, float]]:
-    # One aggregate row: six (mean, deviation) pairs, a bounded result.  Sums of
-    # doubles depend on the order partitions are combined in; rounding the fit
-    # to FIT_DIGITS significant digits removes that noise, so the draws do
-    # not depend on the partitioning of the source.
-    fitted = {}
-    for row in column_moments(quotes, columns).collect():
-        if row["mean"] is None:
-            raise ValueError(f"column {row['column']} has no values to fit")
-        fitted[row["column"]] = (_significant(row["mean"]), _significant(row["stddev"] or 0.0))
-    return fitted
+class SourceFit:
+    """Row count and fitted (mean, deviation) per numeric column of a source table."""
+
+    def __init__(self, total: int, moments: dict[str, tuple[float | None, float | None]]):
+        self.total = total
+        self.moments = moments
+
+    def normal(self, column: str) -> tuple[float, float]:
+        mean, std = self.moments[column]
+        if mean is None:
+            raise ValueError(f"column {column} has no values to fit")
+        return _significant(mean), _significant(std or 0.0)
+
+
+def fit_source(quotes: DataFrame, columns=NUMERIC_COLUMNS) -> SourceFit:
+    """Count the rows and fit every numeric column in one aggregate pass.
+
+    The result is one row (a bounded collect).  Sums of doubles depend on
+    the order partitions are combined in; the fit is rounded to FIT_DIGITS
+    significant digits, so draws do not depend on the source partitioning.
+    """
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for c in columns:
+        aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__std")]
+    row = quotes.agg(*aggs).first()
+    return SourceFit(row["__rows"], {c: (row[f"{c}__mean"], row[f"{c}__std"]) for c in columns})
+
+
+def _fitted(fit: SourceFit, columns) -> dict[str, tuple[float, float]]:
+    return {c: fit.normal(c) for c in columns}
 
 
 def gaussian_columns(spark: SparkSession, fitted: dict[str, tuple[float, float]], n: int, seed: int) -> DataFrame:
@@ -98,12 +117,12 @@ def gaussian_columns(spark: SparkSession, fitted: dict[str, tuple[float, float]]
     return ids.select("id", *[v.alias(c) for c, v in draws.items()])
 
 
-def gaussian_numeric_draws(quotes: DataFrame, n: int, seed: int) -> DataFrame:
+def gaussian_numeric_draws(quotes: DataFrame, n: int, seed: int, fit: SourceFit | None = None) -> DataFrame:
     """``n`` rows of the six numeric columns, each normal with that column's mean and deviation."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    spark = quotes.sparkSession
-    return gaussian_columns(spark, _fitted(quotes, NUMERIC_COLUMNS), n, seed).select(*NUMERIC_COLUMNS)
+    fit = fit or fit_source(quotes)
+    return gaussian_columns(quotes.sparkSession, _fitted(fit, NUMERIC_COLUMNS), n, seed).select(*NUMERIC_COLUMNS)
 
 
 def dense_index(rows: DataFrame, columns: list[str], total: int) -> DataFrame:
@@ -124,15 +143,16 @@ def _draw_index(seed: int, total: int) -> Column:
     return F.least(F.floor(u * F.lit(total)).cast("bigint"), F.lit(total - 1))
 
 
-def bootstrap_categorical_rows(quotes: DataFrame, n: int, seed: int) -> DataFrame:
+def bootstrap_categorical_rows(quotes: DataFrame, n: int, seed: int, total: int | None = None) -> DataFrame:
     """Exactly ``n`` categorical tuples drawn uniformly with replacement from the source rows."""
-    return _bootstrap(quotes, n, seed, _row_ids(quotes.sparkSession, n)).select(*CATEGORICAL_COLUMNS)
+    ids = _row_ids(quotes.sparkSession, n)
+    return _bootstrap(quotes, n, seed, ids, total).select(*CATEGORICAL_COLUMNS)
 
 
-def _bootstrap(quotes: DataFrame, n: int, seed: int, ids: DataFrame) -> DataFrame:
+def _bootstrap(quotes: DataFrame, n: int, seed: int, ids: DataFrame, total: int | None = None) -> DataFrame:
     if n < 1:
         raise ValueError("n must be at least 1")
-    total = quotes.count()
+    total = quotes.count() if total is None else total
     if total == 0:
         raise ValueError("cannot resample an empty table")
     indexed = dense_index(quotes, CATEGORICAL_COLUMNS, total)
@@ -140,20 +160,22 @@ def _bootstrap(quotes: DataFrame, n: int, seed: int, ids: DataFrame) -> DataFram
     return drawn.join(indexed, "idx", "inner").drop("idx")
 
 
-def synthesize_quotes(quotes: DataFrame, n: int, seed: int) -> DataFrame:
+def synthesize_quotes(quotes: DataFrame, n: int, seed: int, fit: SourceFit | None = None) -> DataFrame:
     """``n`` synthetic quotes rows: resampled categorical tuples beside Gaussian numeric columns."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    spark = quotes.sparkSession
-    numeric = gaussian_columns(spark, _fitted(quotes, NUMERIC_COLUMNS), n, seed)
-    rows = _bootstrap(quotes, n, seed, numeric)
+    fit = fit or fit_source(quotes)
+    if fit.total == 0:
+        raise ValueError("cannot resample an empty table")
+    numeric = gaussian_columns(quotes.sparkSession, _fitted(fit, NUMERIC_COLUMNS), n, seed)
+    rows = _bootstrap(quotes, n, seed, numeric, fit.total)
     text = {c: fill_missing_text(c) for c in ("exchange", "name", "sector", "industry")}
     return rows.withColumns(text).select(*QUOTE_COLUMNS)
 
 
-def augment_quotes(quotes: DataFrame, n: int, seed: int) -> DataFrame:
+def augment_quotes(quotes: DataFrame, n: int, seed: int, fit: SourceFit | None = None) -> DataFrame:
     """The source quotes, unchanged, followed by ``n`` synthetic rows."""
-    return quotes.select(*QUOTE_COLUMNS).unionByName(synthesize_quotes(quotes, n, seed))
+    return quotes.select(*QUOTE_COLUMNS).unionByName(synthesize_quotes(quotes, n, seed, fit))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.

@@ -11,7 +11,7 @@ maximum reaches it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions import daily_gain, normalize_category, pct_change, round_half_even, year_of
@@ -134,33 +134,36 @@ def industry_all_years_leaders(prices: DataFrame, stocks: DataFrame) -> DataFram
 def industry_report_all_years(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """Rounded yearly industry change with the industry's all-years leaders on every row.
 
-    Both sides come from the same ticker-year partials; the join is between
-    two small aggregates keyed by sector and industry.
+    One aggregation per industry-year carries both the yearly change and that
+    year's best ticker-year (by rounded first-row gain and by total volume);
+    the all-years leader is the best of those yearly bests, found by a
+    window over each industry's few yearly rows.  The smallest ticker
+    reaching the all-years maximum is the smallest of the yearly winners
+    reaching it, so ties resolve as over all ticker-years.
     """
-    partials = industry_partials(prices, stocks)
-    yearly = industry_year_stats(partials).select(
-        *INDUSTRY_KEYS, round_half_even("percentage", 2).alias("percentage")
-    )
-    activity = partials.select(
-        "sector",
-        "industry",
-        "ticker",
-        F.col("sum_volume").alias("total_volume"),
-        round_half_even("first_gain", 2).alias("first_gain"),
-    )
-    leaders = all_years_leaders(activity)
-    return (
-        yearly.join(leaders, ["sector", "industry"], "inner")
-        .select(
-            *INDUSTRY_KEYS,
-            "percentage",
-            "max_ticker_percentage",
-            "max_percentage",
-            "max_ticker_volume",
-            "max_volume",
-        )
-        .orderBy("sector", "industry", F.desc_nulls_last("percentage"), "year")
+    partials = industry_partials(prices, stocks).withColumn("first_gain", round_half_even("first_gain", 2))
+    yearly = partials.groupBy(*INDUSTRY_KEYS).agg(
+        F.sum("sum_open").alias("total_open"),
+        F.sum("sum_close").alias("total_close"),
+        F.max("first_gain").alias("year_gain"),
+        _leader("first_gain").alias("year_gain_ticker"),
+        F.max("sum_volume").alias("year_volume"),
+        _leader("sum_volume").alias("year_volume_ticker"),
     )
+    industry_window = Window.partitionBy("sector", "industry")
+
+    def best(value: str, ticker: str) -> Column:
+        v = F.col(value)
+        return F.min_by(ticker, F.when(v.isNotNull(), F.struct(-v, F.col(ticker)))).over(industry_window)
+
+    return yearly.select(
+        *INDUSTRY_KEYS,
+        round_half_even(pct_change("total_open", "total_close"), 2).alias("percentage"),
+        best("year_gain", "year_gain_ticker").alias("max_ticker_percentage"),
+        F.max("year_gain").over(industry_window).alias("max_percentage"),
+        best("year_volume", "year_volume_ticker").alias("max_ticker_volume"),
+        F.max("year_volume").over(industry_window).alias("max_volume"),
+    ).orderBy("sector", "industry", F.desc_nulls_last("percentage"), "year")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.

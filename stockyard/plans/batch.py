@@ -238,52 +238,54 @@ def quote_column_moments(spark: SparkSession, folder: str) -> DataFrame:
     return augment.column_moments(prepare.prepare_quotes(prices, stocks))
 
 
-def _quotes_and_size(spark: SparkSession, folder: str):
+def _quotes_and_fit(spark: SparkSession, folder: str):
+    """Quotes, their fit (one aggregate pass) and a synthetic size growing with them."""
     prices, stocks = _raw(spark, folder)
     quotes = prepare.prepare_quotes(prices, stocks)
-    return quotes, max(1, AUGMENT_FACTOR * quotes.count())
+    fit = augment.fit_source(quotes)
+    return quotes, fit, max(1, AUGMENT_FACTOR * fit.total)
 
 
 def gaussian_numeric_draws(spark: SparkSession, folder: str) -> DataFrame:
     """As many Gaussian rows as there are quotes rows."""
-    quotes, n = _quotes_and_size(spark, folder)
-    return augment.gaussian_numeric_draws(quotes, n, AUGMENT_SEED)
+    quotes, fit, n = _quotes_and_fit(spark, folder)
+    return augment.gaussian_numeric_draws(quotes, n, AUGMENT_SEED, fit)
 
 
 def bootstrap_categorical_rows(spark: SparkSession, folder: str) -> DataFrame:
     """As many resampled categorical tuples as there are quotes rows."""
-    quotes, n = _quotes_and_size(spark, folder)
-    return augment.bootstrap_categorical_rows(quotes, n, AUGMENT_SEED)
+    quotes, fit, n = _quotes_and_fit(spark, folder)
+    return augment.bootstrap_categorical_rows(quotes, n, AUGMENT_SEED, fit.total)
 
 
 def synthesize_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """As many synthetic quotes rows as there are real ones, written as their own table."""
-    quotes, n = _quotes_and_size(spark, folder)
+    quotes, fit, n = _quotes_and_fit(spark, folder)
     path = work_path(spark, "synthetic-quotes")
     from stockyard.sources import sinks
 
-    sinks.write_parquet(augment.synthesize_quotes(quotes, n, AUGMENT_SEED), path)
+    sinks.write_parquet(augment.synthesize_quotes(quotes, n, AUGMENT_SEED, fit), path)
     return sinks.read_committed_parquet(spark, path)
 
 
 def augment_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes plus as many synthetic rows; combined CSV and synthetic table written."""
-    quotes, n = _quotes_and_size(spark, folder)
     return jobs.run_augment_quotes(
-        spark, folder, n, AUGMENT_SEED, work_path(spark, "augmented-csv"), work_path(spark, "augmented-synthetic")
+        spark, folder, None, AUGMENT_SEED, work_path(spark, "augmented-csv"), work_path(spark, "augmented-synthetic"),
+        factor=AUGMENT_FACTOR,
     )
 
 
 def augmented_ticker_year_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The ticker-year report over the quotes doubled with synthetic rows."""
-    quotes, n = _quotes_and_size(spark, folder)
-    return ticker_year.ticker_year_stats_from_quotes(augment.augment_quotes(quotes, n, AUGMENT_SEED))
+    quotes, fit, n = _quotes_and_fit(spark, folder)
+    return ticker_year.ticker_year_stats_from_quotes(augment.augment_quotes(quotes, n, AUGMENT_SEED, fit))
 
 
 def augmented_industry_year_report(spark: SparkSession, folder: str) -> DataFrame:
     """The industry-year report over the quotes doubled with synthetic rows."""
-    quotes, n = _quotes_and_size(spark, folder)
-    return industry.industry_year_report_from_quotes(augment.augment_quotes(quotes, n, AUGMENT_SEED))
+    quotes, fit, n = _quotes_and_fit(spark, folder)
+    return industry.industry_year_report_from_quotes(augment.augment_quotes(quotes, n, AUGMENT_SEED, fit))
 
 
 def submit_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,13 +144,18 @@ def run_load_quote_table(
 
 
 def run_augment_quotes(
-    spark: SparkSession, folder: str, n: int, seed: int, combined: str, synthetic: str
+    spark: SparkSession, folder: str, n: int | None, seed: int, combined: str, synthetic: str, factor: int = 1
 ) -> DataFrame:
-    """Write ``n`` synthetic rows as their own table and the combined table as CSV with a header."""
+    """Write synthetic rows as their own table and the combined table as CSV with a header.
+
+    ``n`` synthetic rows, or ``factor`` times the quotes row count when ``n`` is None.
+    """
     prices, stocks = read_prices(spark, folder), read_stocks(spark, folder)
     prepare.assert_single_listing(prices, stocks)
     quotes = prepare.prepare_quotes(prices, stocks)
-    sinks.write_parquet(augment.synthesize_quotes(quotes, n, seed), synthetic)
+    fit = augment.fit_source(quotes)
+    n = n if n is not None else max(1, factor * fit.total)
+    sinks.write_parquet(augment.synthesize_quotes(quotes, n, seed, fit), synthetic)
     generated = sinks.read_committed_parquet(spark, synthetic)
     sinks.write_csv(quotes.unionByName(generated), combined, header=True)
     return sinks.read_committed_csv(spark, combined, QUOTES, header=True)
