@@ -17,17 +17,18 @@ COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
 
 # CSV options under which text survives a write and read back unchanged:
 # fields are quoted when needed with inner quotes doubled, surrounding white
-# space is kept, NULL is an empty field and an empty string is "".
+# space is kept, NULL is an empty field and an empty string is "" (a quoted
+# empty field, which the reader turns back into an empty string).
 CSV_ROUND_TRIP = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
 }
+CSV_WRITE_ONLY = {"emptyValue": '""'}
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> None:
@@ -36,6 +37,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") ->
         df.write.mode("overwrite")
         .options(**COMMIT_OPTIONS)
         .options(**CSV_ROUND_TRIP)
+        .options(**CSV_WRITE_ONLY)
         .option("header", header)
         .option("sep", sep)
         .csv(path)
