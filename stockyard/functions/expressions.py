@@ -59,3 +59,19 @@ def year_of(c="date") -> Column:
 def round_half_even(c, places: int) -> Column:
     """Round to ``places`` decimals, ties to even (banker's rounding)."""
     return F.bround(_col(c), places)
+
+
+def split_field(c, sep: str, index: int) -> Column:
+    """The zero-based field ``index`` of ``c`` split on the literal ``sep`` (NULL past the end)."""
+    return F.split_part(_col(c), F.lit(sep), F.lit(index + 1))
+
+
+def parse_date(c) -> Column:
+    """A ``yyyy-MM-dd`` string as a DATE; NULL when it is not a real calendar date."""
+    return F.try_to_date(_col(c), "yyyy-MM-dd")
+
+
+def cast_columns(df, types: dict[str, str], lenient: bool = False):
+    """Cast the named columns; with ``lenient`` a bad value becomes NULL instead of failing."""
+    cast = {name: (F.col(name).try_cast(t) if lenient else F.col(name).cast(t)) for name, t in types.items()}
+    return df.withColumns(cast)

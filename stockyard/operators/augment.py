@@ -127,7 +127,8 @@ def gaussian_numeric_draws(quotes: DataFrame, n: int, seed: int, fit: SourceFit
 
 def dense_index(rows: DataFrame, columns: list[str], total: int) -> DataFrame:
     """``rows`` projected on ``columns`` with ``idx`` numbering them densely ``0..total-1``."""
-    buckets = max(1, math.ceil(total / ROWS_PER_BUCKET))
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    buckets = max(parallelism, math.ceil(total / ROWS_PER_BUCKET))
     bucketed = rows.select(*columns).withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
     within = Window.partitionBy("_bucket").orderBy(*columns)
     numbered = bucketed.withColumn("_within", F.row_number().over(within) - 1)

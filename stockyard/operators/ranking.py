@@ -78,6 +78,37 @@ def rank_daily_volumes(prices: DataFrame, stocks: DataFrame, partitions: int | N
     return ranked.select(*INDUSTRY_KEYS, "ticker", "date", "volume", "position")
 
 
+def top_per_group(ranked: DataFrame) -> DataFrame:
+    """The rows at position 1: exactly one best row per group."""
+    return ranked.where(F.col("position") == 1)
+
+
+def attach_leaders(stats: DataFrame, gainers: DataFrame, traders: DataFrame, keys=INDUSTRY_KEYS) -> DataFrame:
+    """Join per-group figures to the top gainer and the top trader of each group (inner, on ``keys``)."""
+    return stats.join(gainers, list(keys), "inner").join(traders, list(keys), "inner")
+
+
+def industry_year_report_ranked(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The industry-year report built from the full rankings: a cross-check of the aggregate form.
+
+    It ranks every row twice and joins the winners back, so it costs far
+    more than ``industry.industry_year_report``; both must give the same rows.
+    """
+    from stockyard.operators.industry import industry_partials, industry_year_stats
+
+    stats = industry_year_stats(industry_partials(prices, stocks)).select(*INDUSTRY_KEYS, "percentage")
+    gainers = top_per_group(rank_daily_gains(prices, stocks)).select(
+        *INDUSTRY_KEYS, F.col("gain").alias("max_percentage"), F.col("ticker").alias("max_ticker_percentage")
+    )
+    traders = top_per_group(rank_daily_volumes(prices, stocks)).select(
+        *INDUSTRY_KEYS, F.col("volume").alias("max_volume"), F.col("ticker").alias("max_ticker_volume")
+    )
+    report = attach_leaders(stats, gainers, traders)
+    return report.select(
+        *INDUSTRY_KEYS, "percentage", "max_percentage", "max_ticker_percentage", "max_volume", "max_ticker_volume"
+    ).orderBy(F.desc_nulls_last("percentage"), *INDUSTRY_KEYS)
+
+
 def _rank_sql(measure: str, expr: str) -> str:
     from stockyard.operators.prepare import QUOTES_SQL
 

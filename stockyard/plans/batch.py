@@ -177,6 +177,12 @@ def rank_daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.rank_daily_volumes(prices, stocks)
 
 
+def industry_year_report_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """The industry-year report rebuilt from the full daily rankings (a cross-check)."""
+    prices, stocks = _raw(spark, folder)
+    return ranking.industry_year_report_ranked(prices, stocks)
+
+
 # ------------------------------------------------------------------ export
 
 def parse_quote_lines(spark: SparkSession, folder: str) -> DataFrame:

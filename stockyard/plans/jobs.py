@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import augment, cleaning, industry, prepare, ticker_year
 from stockyard.schema import INDUSTRY_YEAR_REPORT, QUOTES, TICKER_YEAR_REPORT
-from stockyard.sources import export, sinks
+from stockyard.sources import export, files, sinks
 from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
 
 TICKER_YEAR_TEMPLATE = "%s\t%s\t%d\t%s\t%s\t%s\t%s"
@@ -131,15 +131,14 @@ def run_load_quote_table(
     Every file's first line must name the table's columns in order; header
     lines anywhere are skipped and malformed lines go to ``quarantine``.
     """
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in QUOTES.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{location}'")
+    files.create_external_table(spark, table, QUOTES, location)
     declared = spark.table(table).columns
     lines = read_quote_lines(spark, folder)
     bad = export.header_mismatches(lines, declared).limit(1).collect()
     if bad:
         raise ValueError(f"file {bad[0].file} has header {bad[0].header!r}, expected {','.join(declared)!r}")
     sinks.write_parquet(export.quarantine_quote_lines(lines), quarantine)
-    export.parse_quote_lines(lines).select(*declared).write.insertInto(table, overwrite=True)
+    files.load_overwrite(export.parse_quote_lines(lines), table)
     return spark.table(table)
 
 
