@@ -146,9 +146,8 @@ def industry_year_report_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_stats_on_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The ticker-year report over on-time bars; the late count is logged."""
-    report, late = jobs.run_ticker_year_report_on_time(spark, folder)
-    spark.sparkContext.setJobDescription(f"ticker_year_stats_on_time dropped {late} late bars")
+    """The ticker-year report over on-time bars, written and read back; the late count is logged."""
+    report, _ = jobs.run_ticker_year_report_on_time(spark, folder, work_path(spark, "ticker-year-on-time"))
     return report
 
 

@@ -7,6 +7,8 @@ so a caller sees exactly the delivered output.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import augment, cleaning, industry, prepare, ticker_year
@@ -14,6 +16,8 @@ from stockyard.schema import INDUSTRY_YEAR_REPORT, QUOTES, TICKER_YEAR_REPORT
 from stockyard.sources import export, files, sinks
 from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
 
+LOG = logging.getLogger("stockyard")
+
 TICKER_YEAR_TEMPLATE = "%s\t%s\t%d\t%s\t%s\t%s\t%s"
 INDUSTRY_LEADERS_TEMPLATE = "%s\t%s\t%d\t%s\t%s\t%s\t%s"
 
@@ -82,16 +86,17 @@ def run_invalid_price_rows(spark: SparkSession, folder: str, quarantine: str) ->
     return sinks.read_committed_parquet(spark, quarantine)
 
 
-def run_ticker_year_report_on_time(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """The ticker-year report over on-time bars, and the number of late bars dropped.
+def run_ticker_year_report_on_time(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, int]:
+    """Replace ``output`` with the ticker-year report over on-time bars; return it and the late count.
 
-    The report is cached (it has one row per ticker-year) so the late count,
-    observed while the report is computed, is read from the same run.
+    The late bars are counted while the report is written (an observation on
+    the same scan), so the count costs no extra pass; it is also logged.
     """
     on_time, observation = cleaning.on_time_bars(read_prices(spark, folder))
-    report = ticker_year.ticker_year_stats(on_time, read_stocks(spark, folder)).cache()
-    report.count()
-    return report, int(observation.get["late_bars"])
+    sinks.write_parquet(ticker_year.ticker_year_stats(on_time, read_stocks(spark, folder)), output)
+    late = int(observation.get["late_bars"])
+    LOG.info("ticker-year report over on-time bars: %d late bars dropped", late)
+    return sinks.read_committed_parquet(spark, output), late
 
 
 def parse_export(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
