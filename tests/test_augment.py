@@ -17,7 +17,9 @@ SEED = 11
 
 @pytest.fixture(scope="module")
 def quotes(spark, sf001):
-    return prepare.prepare_quotes(read_prices(spark, sf001), read_stocks(spark, sf001)).cache()
+    cached = prepare.prepare_quotes(read_prices(spark, sf001), read_stocks(spark, sf001)).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_gaussian_statistics(quotes):

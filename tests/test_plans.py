@@ -27,6 +27,7 @@ def plan_text(df) -> str:
 
 @pytest.fixture(scope="module")
 def frames(spark, sf001):
+    spark.catalog.clearCache()
     return read_prices(spark, sf001), read_stocks(spark, sf001)
 
 
