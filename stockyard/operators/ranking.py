@@ -8,8 +8,8 @@ across many partitions.  Each row's position is the number of rows of its
 group in earlier partitions plus its rank inside its own partition; the
 per-partition counts form a table no larger than partitions + groups.
 
-The sorted rows are checkpointed to the shared checkpoint folder before the
-partition ids are used twice, so a recomputation after a lost executor sees
+The sorted rows are checkpointed to the shared checkpoint folder before
+their partition ids are used, so a recomputation after a lost executor sees
 the same partitions.
 """
 
@@ -24,31 +24,39 @@ from stockyard.operators.prepare import enrich
 from stockyard.session import ensure_checkpoint_dir
 
 PART = "_range_part"
+ROW = "_row_id"
 
 
 def positions_within(df: DataFrame, keys: list[str], order: list[Column], partitions: int | None = None) -> DataFrame:
     """Add ``position`` (1, 2, ...) of each row within ``keys`` in ``order``.
 
     Rows tied on every ordering column take consecutive positions in any order.
-    The work per task is bounded by a range partition, not by a group.
+    One range shuffle sorts the rows; every later step touches only the
+    per-partition counts (at most partitions + groups rows), so the work per
+    task is bounded by a range partition, not by a group.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_key = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    # After the in-partition sort, monotonically_increasing_id grows along the
+    # order inside each partition.  A reliable checkpoint in the shared
+    # checkpoint folder fixes partitions and ids, so every later step (and any
+    # recomputation after a lost executor) sees the same ids.
     ranked = (
-        df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order)
-        .withColumn(PART, F.spark_partition_id())
+        df.repartitionByRange(n, *sort_key)
+        .sortWithinPartitions(*sort_key)
+        .withColumns({PART: F.spark_partition_id(), ROW: F.monotonically_increasing_id()})
         .checkpoint(eager=True)
     )
-    counts = ranked.groupBy(PART, *keys).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = ranked.groupBy(PART, *keys).agg(F.count(F.lit(1)).alias("_rows"), F.min(ROW).alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(PART, *keys, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(PART, *keys).orderBy(*order)
-    numbered = ranked.withColumn("_local", F.row_number().over(local))
-    joined = numbered.join(offsets, [PART, *keys], "inner", )
-    return joined.withColumn("position", (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        PART, "_offset", "_local"
+    starts = counts.select(
+        PART, *keys, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_base")
     )
+    joined = ranked.join(starts, [PART, *keys], "inner")
+    position = (F.col("_base") + F.col(ROW) + F.lit(1)).cast("int")
+    return joined.withColumn("position", position).drop(PART, ROW, "_base")
 
 
 def _daily_rows(prices: DataFrame, stocks: DataFrame, measure_name: str, measure: Column) -> DataFrame:
