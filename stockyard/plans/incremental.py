@@ -5,7 +5,11 @@ Each target is a folder with two parts:
 * ``data/run=<n>/``: the rows one run produced, written through the commit
   protocol (a stopped run leaves no visible rows there);
 * ``commits/run=<n>/``: a one-row record written after the data, naming the
-  highest ``seq`` (or batch) the run applied.
+  highest ``seq`` (or batch) the run applied;
+* ``base/upto=<n>/`` with ``compactions/upto=<n>/``: an optional compacted
+  snapshot of everything up to run ``n``; readers then take the latest
+  snapshot plus the runs after it, so reads stop growing with the number of
+  runs.  Older run folders are left in place but no longer read.
 
 Only runs with a commit record count.  A run stopped before its record is
 simply done again; a run repeated after its record finds nothing new.  Runs
@@ -58,12 +62,51 @@ def _commit(spark: SparkSession, root: str, run: int, previous: int) -> None:
     record.coalesce(1).write.mode("overwrite").options(**COMMIT_OPTIONS).json(f"{_commits(root)}/{RUN}={run}")
 
 
+def _latest_compaction(spark: SparkSession, root: str) -> int | None:
+    path = f"{root.rstrip('/')}/compactions"
+    if not path_exists(spark, path):
+        return None
+    marks = [r["upto"] for r in spark.read.json(path).select("upto").collect()]
+    return max(marks) if marks else None
+
+
 def read_runs(spark: SparkSession, root: str) -> DataFrame | None:
-    """Rows of all committed runs, with their ``run`` number; ``None`` before the first commit."""
+    """Rows of the latest snapshot and the committed runs after it, with their ``run`` number.
+
+    ``None`` before the first commit.  Snapshot rows carry the snapshot's run number.
+    """
+    runs = committed_runs(spark, root)
+    if not runs:
+        return None
+    upto = _latest_compaction(spark, root)
+    later = [r for r in runs if upto is None or r > upto]
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{root.rstrip('/')}/base/upto={upto}").withColumn(RUN, F.lit(upto)))
+    if later:
+        parts.append(spark.read.parquet(_data(root)).where(F.col(RUN).isin(later)))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows
+
+
+def compact(spark: SparkSession, root: str, resolve=None) -> int | None:
+    """Write everything committed so far as one snapshot; return the run it reaches.
+
+    ``resolve`` maps the rows (with ``run``) to the rows to keep, for keyed
+    tables their latest version per key; by default every row is kept.
+    """
     runs = committed_runs(spark, root)
     if not runs:
         return None
-    return spark.read.parquet(_data(root)).where(F.col(RUN).isin(runs))
+    upto = runs[-1]
+    rows = read_runs(spark, root)
+    kept = (resolve(rows) if resolve else rows).drop(RUN)
+    kept.write.mode("overwrite").options(**COMMIT_OPTIONS).parquet(f"{root.rstrip('/')}/base/upto={upto}")
+    record = spark.createDataFrame([(upto,)], "upto long")
+    record.coalesce(1).write.mode("overwrite").options(**COMMIT_OPTIONS).json(f"{root.rstrip('/')}/compactions/upto={upto}")
+    return upto
 
 
 def _new_bars(prices: DataFrame, after: int, upto: int | None) -> tuple[DataFrame, int | None]:
@@ -123,11 +166,20 @@ def _latest_per_key(rows: DataFrame, keys: list[str], columns: list[str], versio
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), version).alias("_row")).select("_row.*")
 
 
+def _resolve_ticker_years(rows: DataFrame) -> DataFrame:
+    return _latest_per_key(rows, ["ticker", "year"], TICKER_YEAR_REPORT.fieldNames(), F.col(RUN))
+
+
 def read_incremental_ticker_year_stats(spark: SparkSession, root: str) -> DataFrame:
     rows = read_runs(spark, root)
     if rows is None:
         raise FileNotFoundError(f"{root} has no committed run")
-    return _latest_per_key(rows, ["ticker", "year"], TICKER_YEAR_REPORT.fieldNames(), F.col(RUN))
+    return _resolve_ticker_years(rows)
+
+
+def compact_ticker_year_stats(spark: SparkSession, root: str) -> int | None:
+    """Snapshot the incrementally refreshed report: one row per ticker-year."""
+    return compact(spark, root, _resolve_ticker_years)
 
 
 # Calendar units a batch of arriving bars can span, as date_trunc units.
@@ -173,8 +225,17 @@ def upsert_daily_prices(
     return len(pending)
 
 
+def _resolve_prices(rows: DataFrame) -> DataFrame:
+    return _latest_per_key(rows, ["ticker", "date"], PRICE_COLUMNS, F.struct("loaded_at", "seq"))
+
+
 def read_curated_prices(spark: SparkSession, root: str) -> DataFrame:
     rows = read_runs(spark, root)
     if rows is None:
         raise FileNotFoundError(f"{root} has no committed batch")
-    return _latest_per_key(rows, ["ticker", "date"], PRICE_COLUMNS, F.struct("loaded_at", "seq"))
+    return _resolve_prices(rows)
+
+
+def compact_curated_prices(spark: SparkSession, root: str) -> int | None:
+    """Snapshot the curated table: one row per ``(ticker, date)``."""
+    return compact(spark, root, _resolve_prices)

@@ -136,3 +136,22 @@ def test_upsert_any_boundaries(spark, staged):
         if unit == "year":
             incremental.upsert_daily_prices(spark, prices, root, unit=unit)
             check_against_sql(incremental.read_curated_prices(spark, root), folder, cleaning.LATEST_PRICE_PER_DAY_SQL)
+
+
+def test_compaction_keeps_results(spark, staged):
+    folder, prices, cuts = staged
+    stocks = read_stocks(spark, folder)
+    curated, report, quotes = work_path(spark, "cc"), work_path(spark, "cr"), work_path(spark, "cq")
+    incremental.upsert_daily_prices(spark, prices, curated, unit="year", max_batches=4)
+    incremental.compact_curated_prices(spark, curated)
+    incremental.upsert_daily_prices(spark, prices, curated, unit="year")
+    check_against_sql(incremental.read_curated_prices(spark, curated), folder, cleaning.LATEST_PRICE_PER_DAY_SQL)
+    for cut in (cuts[2], None):
+        incremental.incremental_ticker_year_stats(spark, prices, stocks, report, upto_seq=cut)
+        incremental.compact_ticker_year_stats(spark, report)
+        incremental.incremental_prepare_quotes(spark, prices, stocks, quotes, upto_seq=cut)
+        incremental.compact(spark, quotes)
+    check_against_sql(
+        incremental.read_incremental_ticker_year_stats(spark, report), folder, ticker_year.TICKER_YEAR_STATS_SQL
+    )
+    check_against_sql(incremental.read_incremental_quotes(spark, quotes), folder, prepare.PREPARE_QUOTES_SQL)
