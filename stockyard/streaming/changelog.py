@@ -1,10 +1,14 @@
 """Keyed result tables kept up to date from micro-batches.
 
 A streaming aggregation in update mode emits, per micro-batch, the rows whose
-key changed.  Each batch is written to its own folder ``batch=<id>``
-(overwritten if the batch is replayed after a restart, so replay is
-idempotent); the current table is, per key, the row of the highest batch.
-Readers see only committed batch folders.
+key changed.  Each batch is written to its own folder
+``changes/batch=<id>`` (overwritten if the batch is replayed after a
+restart, so replay is idempotent); the current table is, per key, the row of
+the highest batch.  Readers see only committed batch folders.
+
+``compact`` writes the current table as a snapshot ``base/upto=<id>`` with a
+record under ``compactions/``; readers then take the latest snapshot and the
+batches after it, so reads stop growing with the number of batches.
 """
 
 from __future__ import annotations
@@ -12,13 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.sources.sinks import COMMIT_OPTIONS
+from stockyard.sources.sinks import COMMIT_OPTIONS, path_exists
 
 BATCH = "batch"
 
 
+def _changes(root: str) -> str:
+    return f"{root.rstrip('/')}/changes"
+
+
 def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{BATCH}={batch_id:012d}"
+    return f"{_changes(root)}/{BATCH}={batch_id:012d}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -35,8 +43,38 @@ def upsert_writer(root: str):
     return write
 
 
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    path = f"{root.rstrip('/')}/compactions"
+    if not path_exists(spark, path):
+        return None
+    marks = [r["upto"] for r in spark.read.json(path).select("upto").collect()]
+    return max(marks) if marks else None
+
+
+def _rows(spark: SparkSession, root: str) -> DataFrame:
+    upto = _latest_snapshot(spark, root)
+    changes = spark.read.parquet(_changes(root))
+    if upto is None:
+        return changes
+    base = spark.read.parquet(f"{root.rstrip('/')}/base/upto={upto}").withColumn(BATCH, F.lit(upto))
+    return base.unionByName(changes.where(F.col(BATCH) > upto))
+
+
 def read_current(spark: SparkSession, root: str, keys: list[str], columns: list[str]) -> DataFrame:
     """Per key, the ``columns`` of the row from the highest batch."""
-    changes = spark.read.parquet(root)
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col(BATCH)).alias("_row"))
+    latest = _rows(spark, root).groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col(BATCH)).alias("_row"))
     return latest.select("_row.*")
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], columns: list[str]) -> int | None:
+    """Write the current table as a snapshot of every batch so far; return the batch it reaches."""
+    if not path_exists(spark, _changes(root)):
+        return None
+    top = spark.read.parquet(_changes(root)).agg(F.max(BATCH)).first()[0]
+    if top is None:
+        return None
+    current = read_current(spark, root, keys, columns)
+    current.write.mode("overwrite").options(**COMMIT_OPTIONS).parquet(f"{root.rstrip('/')}/base/upto={top}")
+    record = spark.createDataFrame([(int(top),)], "upto long")
+    record.coalesce(1).write.mode("overwrite").options(**COMMIT_OPTIONS).json(f"{root.rstrip('/')}/compactions/upto={top}")
+    return int(top)

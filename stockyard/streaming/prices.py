@@ -101,6 +101,11 @@ def read_latest_price_per_day(spark: SparkSession, table: str) -> DataFrame:
     return changelog.read_current(spark, table, ["ticker", "date"], PRICE_COLUMNS)
 
 
+def compact_latest_price_per_day(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the maintained latest-bar table (run between stream batches or after a stop)."""
+    return changelog.compact(spark, table, ["ticker", "date"], PRICE_COLUMNS)
+
+
 def start_ticker_year_stats(
     spark: SparkSession, landing: str, stocks: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

@@ -155,3 +155,14 @@ def test_compaction_keeps_results(spark, staged):
         incremental.read_incremental_ticker_year_stats(spark, report), folder, ticker_year.TICKER_YEAR_STATS_SQL
     )
     check_against_sql(incremental.read_incremental_quotes(spark, quotes), folder, prepare.PREPARE_QUOTES_SQL)
+
+
+def test_changelog_compaction_between_restarts(spark, staged):
+    folder, prices, cuts = staged
+    landing, table, cp = work_path(spark, "land"), work_path(spark, "lt"), work_path(spark, "lcp")
+    for k in range(4):
+        land(prices, landing, cuts[k], cuts[k + 1], k)
+        price_stream.start_latest_price_per_day(spark, landing, table, cp).awaitTermination()
+        if k == 1:
+            price_stream.compact_latest_price_per_day(spark, table)
+    check_against_sql(price_stream.read_latest_price_per_day(spark, table), folder, cleaning.LATEST_PRICE_PER_DAY_SQL)
