@@ -179,7 +179,7 @@ def augment_quotes(quotes: DataFrame, n: int, seed: int, fit: SourceFit | None =
     return quotes.select(*QUOTE_COLUMNS).unionByName(synthesize_quotes(quotes, n, seed, fit))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results stated independently as DuckDB SQL over the raw tables; the tests compare.
 def _moments_sql() -> str:
     from stockyard.operators.prepare import QUOTES_SQL
 

@@ -75,7 +75,7 @@ def on_time_bars(prices: DataFrame, grace_days: int = 3) -> tuple[DataFrame, Obs
     return observed.where(is_on_time(grace_days)), observation
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results stated independently as DuckDB SQL over the raw tables; the tests compare.
 DEDUPE_PRICE_ROWS_SQL = "SELECT DISTINCT * FROM stock_prices"
 
 LATEST_PRICE_PER_DAY_SQL = """

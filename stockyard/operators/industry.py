@@ -166,7 +166,7 @@ def industry_report_all_years(prices: DataFrame, stocks: DataFrame) -> DataFrame
     ).orderBy("sector", "industry", F.desc_nulls_last("percentage"), "year")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results stated independently as DuckDB SQL over the raw tables; the tests compare.
 def _industry_rows_sql(quotes: str | None = None) -> str:
     from stockyard.operators.prepare import QUOTES_SQL
 

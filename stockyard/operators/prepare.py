@@ -192,8 +192,8 @@ def prepare_audit(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
-# check the operators above.  QUOTES_SQL is the quotes table as a CTE body.
+# The same results stated independently as DuckDB SQL over the raw tables; the tests compare
+# them with the operators above.  QUOTES_SQL is the quotes table as a subquery.
 def quotes_sql(bars: str = "stock_prices") -> str:
     """Quotes over ``bars`` (a table name or a parenthesised subquery with the price columns)."""
     return f"""

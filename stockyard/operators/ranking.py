@@ -133,6 +133,6 @@ FROM (
 """
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results stated independently as DuckDB SQL over the raw tables; the tests compare.
 RANK_DAILY_GAINS_SQL = _rank_sql("gain", "(close - open) / nullif(open, 0) * 100")
 RANK_DAILY_VOLUMES_SQL = _rank_sql("volume", "volume")

@@ -135,7 +135,7 @@ def compare_ticker_year_variants(prices: DataFrame, stocks: DataFrame) -> DataFr
     return out.withColumn("differs", all_present & ~same)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results stated independently as DuckDB SQL over the raw tables; the tests compare.
 def _ticker_year_sql(change: str, extra: str = "", quotes: str | None = None) -> str:
     from stockyard.operators.prepare import QUOTES_SQL
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with DuckDB on the same tables.
+"""Every query with an independent SQL statement of its result agrees with DuckDB on the same tables.
 
 Run over sf0.01 and over the odd tables (nulls, repeats, repeated keys) with
 one listing kept per ticker, since the odd company table repeats tickers

@@ -60,7 +60,7 @@ listings = [
 ]
 
 
-def oracle(bars_rows, sql):
+def duckdb_rows(bars_rows, sql):
     con = duckdb.connect()
     cols = PRICES.fieldNames()
     prices_pd = pd.DataFrame(bars_rows, columns=cols)
@@ -75,7 +75,7 @@ def oracle(bars_rows, sql):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(bar, min_size=1, max_size=25))
-def test_generated_bars_match_reference_sql(spark, generated):
+def test_generated_bars_match_sql(spark, generated):
     data = [
         (t, o, c, a, lo, hi, v, d, i, dt.datetime.combine(d, dt.time(21)) + dt.timedelta(days=1))
         for i, (t, o, c, a, lo, hi, v, d) in enumerate(generated)
@@ -92,7 +92,7 @@ def test_generated_bars_match_reference_sql(spark, generated):
     for df, sql, ordered in checks:
         if sql is None:
             # Rows tied on (gain, ticker, date) may swap positions; compare the multiset.
-            expected = oracle(data, ranking.RANK_DAILY_GAINS_SQL)
+            expected = duckdb_rows(data, ranking.RANK_DAILY_GAINS_SQL)
             assert sorted(map(str, rows(df))) == sorted(map(str, expected))
             continue
-        assert_rows_equal(rows(df), oracle(data, sql), ordered=ordered)
+        assert_rows_equal(rows(df), duckdb_rows(data, sql), ordered=ordered)
