@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions import fill_missing_text
+from stockyard.session import ensure_checkpoint_dir
 from stockyard.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, QUOTE_COLUMNS
 
 # Rows per hash bucket of the dense index, and per generated partition.
@@ -131,8 +132,11 @@ def dense_index(rows: DataFrame, columns: list[str], total: int) -> DataFrame:
     buckets = max(parallelism, math.ceil(total / ROWS_PER_BUCKET))
     bucketed = rows.select(*columns).withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
     within = Window.partitionBy("_bucket").orderBy(*columns)
-    numbered = bucketed.withColumn("_within", F.row_number().over(within) - 1)
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    # The numbered rows feed both the bucket counts and the final index; a
+    # reliable checkpoint computes the source, its shuffle and the numbering once.
+    ensure_checkpoint_dir(rows.sparkSession)
+    numbered = bucketed.withColumn("_within", F.row_number().over(within) - 1).checkpoint(eager=True)
+    counts = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket (total / ROWS_PER_BUCKET rows), so one task is enough.
     offsets = counts.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
