@@ -25,7 +25,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.plans import jobs
-from stockyard.session import build_session
+from stockyard.session import build_session, size_shuffles
 
 DEFAULT_SEED = 20180824
 
@@ -74,6 +74,7 @@ def submit(spark: SparkSession, argv: list[str]) -> DataFrame:
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     spark = build_session(app_name="stockyard")
+    size_shuffles(spark, parser().parse_args(argv).input)
     result = submit(spark, argv)
     print(f"{parser().parse_args(argv).job}: {result.count()} rows")
     return 0

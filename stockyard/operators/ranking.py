@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stockyard.functions import daily_gain, normalize_category, year_of
 from stockyard.operators.industry import INDUSTRY_KEYS
 from stockyard.operators.prepare import enrich
-from stockyard.session import ensure_checkpoint_dir
+from stockyard.session import ensure_checkpoint_dir, shuffle_partitions
 
 PART = "_range_part"
 ROW = "_row_id"
@@ -37,7 +37,7 @@ def positions_within(df: DataFrame, keys: list[str], order: list[Column], partit
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     sort_key = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     # After the in-partition sort, monotonically_increasing_id grows along the
     # order inside each partition.  A reliable checkpoint in the shared

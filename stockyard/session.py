@@ -18,11 +18,16 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+# Target bytes of input per initial shuffle partition, and the bounds kept.
+BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(app_name: str = "stockyard", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Get or create a session with the recommended settings applied."""
@@ -57,3 +62,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/stockyard/{name}-{uuid.uuid4().hex}"
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's summary (no data read)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(target).getLength())
+
+
+def size_shuffles(spark: SparkSession, path: str) -> int:
+    """Set the initial shuffle partition count from the input size and return it.
+
+    Adaptive execution starts from this many partitions and coalesces them
+    to the advisory size, so partitions stay small enough to sort and
+    aggregate in executor memory however large the input grows.
+    """
+    wanted = input_bytes(spark, path) // BYTES_PER_SHUFFLE_PARTITION
+    partitions = int(min(MAX_SHUFFLE_PARTITIONS, max(spark.sparkContext.defaultParallelism, wanted)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The shuffle partition count jobs should use for explicit repartitioning."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(initial) if initial else 0)

@@ -87,3 +87,17 @@ def test_ranked_form_equals_aggregate_form(spark, sf001):
     ranked = [tuple(r) for r in ranking.industry_year_report_ranked(prices, stocks).collect()]
     direct = [tuple(r) for r in industry.industry_year_report(prices, stocks).collect()]
     assert ranked == direct
+
+
+def test_shuffle_sizing_follows_input(spark, sf001):
+    from stockyard.session import input_bytes, shuffle_partitions, size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert input_bytes(spark, sf001) > 0
+        n = size_shuffles(spark, sf001)
+        assert n >= spark.sparkContext.defaultParallelism
+        assert shuffle_partitions(spark) == n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
