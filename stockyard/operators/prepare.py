@@ -52,8 +52,8 @@ def _single_listing_guard(witness: Column) -> Column:
     return F.when(F.col("listings") > 1, F.raise_error(message)).otherwise(F.lit(True))
 
 
-def enrich(facts: DataFrame, stocks: DataFrame, witness: str, columns=COMPANY_COLUMNS) -> DataFrame:
-    """Inner-join rows keyed by ``ticker`` to their company's ``columns``.
+def join_dimension(facts: DataFrame, dim: DataFrame, witness: str, columns=COMPANY_COLUMNS) -> DataFrame:
+    """Inner-join rows keyed by ``ticker`` to a ``company_dimension``'s ``columns``.
 
     Rows whose ticker has no listing are dropped; a row whose ticker has two or
     more listings fails the job.  ``witness`` names a non-key column of
@@ -61,15 +61,23 @@ def enrich(facts: DataFrame, stocks: DataFrame, witness: str, columns=COMPANY_CO
     when its measured size is under the broadcast threshold, otherwise both
     sides shuffle on ticker and adaptive execution splits a hot ticker.
     """
-    dim = company_dimension(stocks).select("ticker", "listings", *columns)
-    joined = facts.join(dim, "ticker", "inner")
+    joined = facts.join(dim.select("ticker", "listings", *columns), "ticker", "inner")
     return joined.where(_single_listing_guard(F.col(witness))).drop("listings")
 
 
-def quotes_from(prices: DataFrame, stocks: DataFrame, extra=()) -> DataFrame:
-    """The quotes rows (12 columns plus ``extra`` bar columns), lazily validated."""
+def enrich(facts: DataFrame, stocks: DataFrame, witness: str, columns=COMPANY_COLUMNS) -> DataFrame:
+    """``join_dimension`` against the company table ``stocks`` as listed."""
+    return join_dimension(facts, company_dimension(stocks), witness, columns)
+
+
+def quotes_from(prices: DataFrame, stocks: DataFrame, extra=(), dim: DataFrame | None = None) -> DataFrame:
+    """The quotes rows (12 columns plus ``extra`` bar columns), lazily validated.
+
+    ``dim`` is a prepared ``company_dimension``; without it one is built from ``stocks``.
+    """
     bars = prices.select(*BAR_COLUMNS, *extra)
-    return enrich(bars, stocks, witness="date").select(*QUOTE_COLUMNS, *extra)
+    dim = company_dimension(stocks) if dim is None else dim
+    return join_dimension(bars, dim, witness="date").select(*QUOTE_COLUMNS, *extra)
 
 
 def price_tickers(prices: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockyard.functions import daily_gain, normalize_category, pct_change, year_of
 from stockyard.operators.cleaning import PRICE_COLUMNS, failed_checks
-from stockyard.operators.prepare import quotes_from
+from stockyard.operators.prepare import company_dimension, quotes_from
+from stockyard.session import ensure_checkpoint_dir
 from stockyard.schema import PRICES, QUOTE_COLUMNS, TICKER_YEAR_REPORT
 from stockyard.streaming import changelog
 
@@ -32,6 +33,21 @@ from stockyard.streaming import changelog
 DEDUPE_DELAY = "1 day"
 
 
+def frozen_dimension(stocks: DataFrame) -> DataFrame:
+    """The company dimension computed once and checkpointed for a stream's lifetime.
+
+    A stream-static join re-runs its static side on every micro-batch; the
+    frozen dimension makes that a read of a prepared table.  Listings added
+    later are picked up when the stream restarts.
+    """
+    ensure_checkpoint_dir(stocks.sparkSession)
+    return company_dimension(stocks).checkpoint(eager=True)
+
+
+def _quotes(spark: SparkSession, landing: str, stocks: DataFrame) -> DataFrame:
+    return quotes_from(read_bar_stream(spark, landing), stocks, dim=frozen_dimension(stocks))
+
+
 def read_bar_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
     """Bars arriving as Parquet files under ``landing``, oldest file first."""
     return (
@@ -52,7 +68,7 @@ def start_prepare_quotes(
     spark: SparkSession, landing: str, stocks: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Enrich arriving bars with their company and append them to the quotes folder ``sink``."""
-    quotes = quotes_from(read_bar_stream(spark, landing), stocks).select(*QUOTE_COLUMNS)
+    quotes = _quotes(spark, landing, stocks).select(*QUOTE_COLUMNS)
     return _start(quotes.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
 
 
@@ -110,7 +126,7 @@ def start_ticker_year_stats(
     spark: SparkSession, landing: str, stocks: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the ticker-year report in ``table`` up to date; late bars update their ticker-year."""
-    quotes = quotes_from(read_bar_stream(spark, landing), stocks)
+    quotes = _quotes(spark, landing, stocks)
     close = F.col("close")
     has_close = close.isNotNull()
     stats = quotes.groupBy("ticker", year_of("date").alias("year")).agg(
@@ -143,7 +159,7 @@ def start_industry_year_report(
     spark: SparkSession, landing: str, stocks: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the industry-year report in ``table`` up to date as bars arrive."""
-    quotes = quotes_from(read_bar_stream(spark, landing), stocks)
+    quotes = _quotes(spark, landing, stocks)
     rows = quotes.select(
         normalize_category("sector").alias("sector"),
         normalize_category("industry").alias("industry"),

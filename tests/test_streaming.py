@@ -166,3 +166,14 @@ def test_changelog_compaction_between_restarts(spark, staged):
         if k == 1:
             price_stream.compact_latest_price_per_day(spark, table)
     check_against_sql(price_stream.read_latest_price_per_day(spark, table), folder, cleaning.LATEST_PRICE_PER_DAY_SQL)
+
+
+def test_streaming_refuses_repeated_listing(spark, odd):
+    from pyspark.errors import StreamingQueryException
+
+    prices, stocks = read_prices(spark, odd), read_stocks(spark, odd)
+    landing, sink, cp = work_path(spark, "odd-land"), work_path(spark, "odd-q"), work_path(spark, "odd-cp")
+    prices.orderBy("seq").coalesce(1).write.parquet(f"{landing}/arrival=0")
+    query = price_stream.start_prepare_quotes(spark, landing, stocks, sink, cp)
+    with pytest.raises(StreamingQueryException, match="company listings"):
+        query.awaitTermination()
