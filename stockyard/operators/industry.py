@@ -72,15 +72,22 @@ def industry_year_stats(partials: DataFrame) -> DataFrame:
     ).withColumn("percentage", pct_change("total_open", "total_close"))
 
 
+def order_report(report: DataFrame) -> DataFrame:
+    """Best industry change first (NULL last), then sector, industry and year."""
+    return report.orderBy(F.desc_nulls_last("percentage"), *INDUSTRY_KEYS)
+
+
 def _report(stats: DataFrame) -> DataFrame:
-    return stats.select(
-        *INDUSTRY_KEYS,
-        "percentage",
-        "max_percentage",
-        "max_ticker_percentage",
-        "max_volume",
-        "max_ticker_volume",
-    ).orderBy(F.desc_nulls_last("percentage"), *INDUSTRY_KEYS)
+    return order_report(
+        stats.select(
+            *INDUSTRY_KEYS,
+            "percentage",
+            "max_percentage",
+            "max_ticker_percentage",
+            "max_volume",
+            "max_ticker_volume",
+        )
+    )
 
 
 def industry_year_report(prices: DataFrame, stocks: DataFrame) -> DataFrame:

@@ -45,11 +45,13 @@ def run_industry_year_report(spark: SparkSession, folder: str, output: str) -> D
     """Replace ``output`` with the ordered industry-year report as headerless CSV.
 
     Rows are range-partitioned by the sort, so part files hold consecutive
-    slices of the order and reading them by name gives the report in order.
+    slices of the order.  A reader may pack files into splits in any order,
+    so the report read back is sorted again (it is small: one row per
+    industry-year).
     """
     report = industry.industry_year_report(read_prices(spark, folder), read_stocks(spark, folder))
     sinks.write_csv(report, output, header=False)
-    return sinks.read_committed_csv(spark, output, INDUSTRY_YEAR_REPORT, header=False)
+    return industry.order_report(sinks.read_committed_csv(spark, output, INDUSTRY_YEAR_REPORT, header=False))
 
 
 def run_ticker_year_report_rounded(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -117,7 +119,7 @@ def run_industry_year_report_from_export(spark: SparkSession, folder: str, outpu
     """Whole industry-year job over the raw export: parse, quarantine, report, write ordered."""
     quotes = parse_export(spark, folder, quarantine)
     sinks.write_csv(industry.industry_year_report_from_quotes(quotes), output, header=False)
-    return sinks.read_committed_csv(spark, output, INDUSTRY_YEAR_REPORT, header=False)
+    return industry.order_report(sinks.read_committed_csv(spark, output, INDUSTRY_YEAR_REPORT, header=False))
 
 
 def run_export_quotes_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
