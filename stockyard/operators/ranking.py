@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import daily_gain, normalize_category, year_of
 from stockyard.operators.industry import INDUSTRY_KEYS
-from stockyard.operators.prepare import enrich
+from stockyard.operators.prepare import join_all_bars
 from stockyard.session import ensure_checkpoint_dir, shuffle_partitions
 
 PART = "_range_part"
@@ -60,8 +60,8 @@ def positions_within(df: DataFrame, keys: list[str], order: list[Column], partit
 
 
 def _daily_rows(prices: DataFrame, stocks: DataFrame, measure_name: str, measure: Column) -> DataFrame:
-    bars = prices.select("ticker", "date", measure.alias(measure_name))
-    tagged = enrich(bars, stocks, witness="date", columns=["sector", "industry"])
+    bars = prices.select("ticker", "date", "seq", measure.alias(measure_name))
+    tagged = join_all_bars(bars, stocks, witness="date", columns=["sector", "industry"])
     return tagged.select(
         normalize_category("sector").alias("sector"),
         normalize_category("industry").alias("industry"),

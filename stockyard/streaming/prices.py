@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockyard.functions import daily_gain, normalize_category, pct_change, year_of
 from stockyard.operators.cleaning import PRICE_COLUMNS, failed_checks
-from stockyard.operators.prepare import company_dimension, quotes_from
+from stockyard.operators.prepare import company_dimension, join_dimension
 from stockyard.session import ensure_checkpoint_dir
-from stockyard.schema import PRICES, QUOTE_COLUMNS, TICKER_YEAR_REPORT
+from stockyard.schema import BAR_COLUMNS, PRICES, QUOTE_COLUMNS, TICKER_YEAR_REPORT
 from stockyard.streaming import changelog
 
 # How far behind the newest arrival a copy of a bar may still be matched in state.
@@ -45,7 +45,10 @@ def frozen_dimension(stocks: DataFrame) -> DataFrame:
 
 
 def _quotes(spark: SparkSession, landing: str, stocks: DataFrame) -> DataFrame:
-    return quotes_from(read_bar_stream(spark, landing), stocks, dim=frozen_dimension(stocks))
+    # Each micro-batch holds at most max_files of bars, which bounds the rows
+    # one ticker can bring to a task; the join needs no salting.
+    bars = read_bar_stream(spark, landing).select(*BAR_COLUMNS)
+    return join_dimension(bars, frozen_dimension(stocks), witness="date").select(*QUOTE_COLUMNS)
 
 
 def read_bar_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:

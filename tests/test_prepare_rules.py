@@ -67,3 +67,20 @@ def test_clean_names_keeps_length(spark, odd):
     cleaned = prepare.clean_company_names(stocks)
     pairs = stocks.select(F.length("name").alias("a")).collect(), cleaned.select(F.length("name").alias("a")).collect()
     assert sorted(map(str, pairs[0])) == sorted(map(str, pairs[1]))
+
+
+def test_salted_join_equals_plain_join(spark, sf001):
+    prices, stocks = read_prices(spark, sf001), read_stocks(spark, sf001)
+    plain = prepare.quotes_from(prices, stocks)
+    # Force the large-table path and treat every ticker above 500 bars as hot.
+    salted = prepare.quotes_from(prices, stocks, rows_per_task=500, broadcast_listings=0)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    hot = prepare.hot_tickers(prices, rows_per_task=500, fraction=0.2).collect()
+    assert hot and all(r._salts >= 2 for r in hot)
+
+
+def test_salted_join_still_refuses_repeated_listing(spark, odd):
+    prices, stocks = read_prices(spark, odd), read_stocks(spark, odd)
+    with pytest.raises(PySparkException, match="company listings"):
+        prepare.quotes_from(prices, stocks, rows_per_task=500, broadcast_listings=0).collect()
