@@ -97,14 +97,16 @@ def join_dimension_salted(facts: DataFrame, dim: DataFrame, hot: DataFrame, witn
                           columns=COMPANY_COLUMNS) -> DataFrame:
     """``join_dimension`` with each hot ticker's rows spread over its salts.
 
-    A fact row of a hot ticker gets a salt from a hash of its own values
-    (deterministic, so a recomputed task gets the same rows); the ticker's
-    listing is repeated once per salt.  Other tickers keep salt 0.
+    A fact row of a hot ticker gets a salt from a hash of its values and its
+    position in its input split (so even exact copies of one bar spread out,
+    and a recomputed task assigns the same salts); the ticker's listing is
+    repeated once per salt.  Other tickers keep salt 0.
     """
     hot = F.broadcast(hot)
+    spread = F.xxhash64(*facts.columns, F.monotonically_increasing_id())
     salted_facts = facts.join(hot, "ticker", "left").withColumn(
         "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))),
+        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(spread, F.col("_salts"))),
     ).drop("_salts")
     salted_dim = (
         dim.select("ticker", "listings", *columns)

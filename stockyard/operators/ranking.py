@@ -59,8 +59,13 @@ def positions_within(df: DataFrame, keys: list[str], order: list[Column], partit
     return joined.withColumn("position", position).drop(PART, ROW, "_base")
 
 
+TIE = "_copy"
+
+
 def _daily_rows(prices: DataFrame, stocks: DataFrame, measure_name: str, measure: Column) -> DataFrame:
-    bars = prices.select("ticker", "date", "seq", measure.alias(measure_name))
+    # TIE tells exact copies of a bar apart (their position in the input
+    # split), so the range shuffle can split even a huge group of copies.
+    bars = prices.select("ticker", "date", measure.alias(measure_name), F.monotonically_increasing_id().alias(TIE))
     tagged = join_all_bars(bars, stocks, witness="date", columns=["sector", "industry"])
     return tagged.select(
         normalize_category("sector").alias("sector"),
@@ -69,20 +74,23 @@ def _daily_rows(prices: DataFrame, stocks: DataFrame, measure_name: str, measure
         "ticker",
         "date",
         measure_name,
+        TIE,
     )
 
 
 def rank_daily_gains(prices: DataFrame, stocks: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every quotes row with its position by gain (descending, NULL last), then ticker, then date."""
     rows = _daily_rows(prices, stocks, "gain", daily_gain())
-    ranked = positions_within(rows, INDUSTRY_KEYS, [F.desc_nulls_last("gain"), F.asc("ticker"), F.asc("date")], partitions)
+    order = [F.desc_nulls_last("gain"), F.asc("ticker"), F.asc("date"), F.asc(TIE)]
+    ranked = positions_within(rows, INDUSTRY_KEYS, order, partitions)
     return ranked.select(*INDUSTRY_KEYS, "ticker", "date", "gain", "position")
 
 
 def rank_daily_volumes(prices: DataFrame, stocks: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every quotes row with its position by volume (descending, NULL last), then ticker, then date."""
     rows = _daily_rows(prices, stocks, "volume", F.col("volume"))
-    ranked = positions_within(rows, INDUSTRY_KEYS, [F.desc_nulls_last("volume"), F.asc("ticker"), F.asc("date")], partitions)
+    order = [F.desc_nulls_last("volume"), F.asc("ticker"), F.asc("date"), F.asc(TIE)]
+    ranked = positions_within(rows, INDUSTRY_KEYS, order, partitions)
     return ranked.select(*INDUSTRY_KEYS, "ticker", "date", "volume", "position")
 
 
