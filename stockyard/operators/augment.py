@@ -10,10 +10,11 @@ same ``n``, ``seed`` and input give the same rows on any cluster layout.
 Normal draws use the Box-Muller transform on two hashed uniforms.
 
 Exact-size resampling needs a dense index ``0..N-1`` over the source rows.
-It is built without a global sort: rows are spread over hash buckets by
-their content, numbered inside each bucket, and offset by the counts of the
-buckets before them (a table with one row per bucket).  Identical rows are
-interchangeable, so the index is deterministic as a multiset of tuples.
+It is built without a global sort: copies are counted per distinct tuple,
+the distinct tuples are numbered inside hash buckets and offset by the
+counts of the buckets before them (a table with one row per bucket), and
+each tuple's range of indices is expanded in bounded chunks.  Identical rows
+are interchangeable, so the index is deterministic as a multiset of tuples.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from stockyard.functions import fill_missing_text
 from stockyard.session import ensure_checkpoint_dir
 from stockyard.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, QUOTE_COLUMNS
 
-# Rows per hash bucket of the dense index, and per generated partition.
+# Rows per hash bucket of the dense index, per expanded chunk of one tuple's
+# copies, and per generated partition.
 ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_CHUNK = 1_000_000
 ROWS_PER_PARTITION = 2_000_000
 _MASK_52 = (1 << 52) - 1
 # Significant digits kept of a fitted mean or deviation.
@@ -127,20 +130,42 @@ def gaussian_numeric_draws(quotes: DataFrame, n: int, seed: int, fit: SourceFit
 
 
 def dense_index(rows: DataFrame, columns: list[str], total: int) -> DataFrame:
-    """``rows`` projected on ``columns`` with ``idx`` numbering them densely ``0..total-1``."""
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    """``rows`` projected on ``columns`` with ``idx`` numbering them densely ``0..total-1``.
+
+    Copies are counted per distinct tuple first (combined map-side), so no
+    step ever holds all copies of one tuple: distinct tuples are numbered
+    inside hash buckets with the running sum of their counts, each tuple's
+    index range is cut into chunks of at most ROWS_PER_CHUNK, and the chunks,
+    spread by hash, expand into their index rows in parallel.
+    """
+    spark = rows.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     buckets = max(parallelism, math.ceil(total / ROWS_PER_BUCKET))
-    bucketed = rows.select(*columns).withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
-    within = Window.partitionBy("_bucket").orderBy(*columns)
-    # The numbered rows feed both the bucket counts and the final index; a
+    bucketed = distinct.withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
+    within = Window.partitionBy("_bucket").orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
+    # The numbered tuples feed both the bucket totals and the chunks; a
     # reliable checkpoint computes the source, its shuffle and the numbering once.
-    ensure_checkpoint_dir(rows.sparkSession)
-    numbered = bucketed.withColumn("_within", F.row_number().over(within) - 1).checkpoint(eager=True)
-    counts = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ensure_checkpoint_dir(spark)
+    numbered = bucketed.withColumn(
+        "_before", F.coalesce(F.sum("_copies").over(within), F.lit(0))
+    ).checkpoint(eager=True)
+    sizes = numbered.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket (total / ROWS_PER_BUCKET rows), so one task is enough.
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return numbered.join(offsets, "_bucket").select(*columns, (F.col("_offset") + F.col("_within")).alias("idx"))
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    starts = numbered.join(offsets, "_bucket").select(
+        *columns, (F.col("_offset") + F.col("_before")).alias("_start"), "_copies"
+    )
+    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(ROWS_PER_CHUNK)).cast("long")))
+    chunks = starts.select(*columns, "_start", "_copies", chunk.alias("_chunk")).select(
+        *columns,
+        (F.col("_start") + F.col("_chunk") * F.lit(ROWS_PER_CHUNK)).alias("_from"),
+        F.least(F.lit(ROWS_PER_CHUNK), F.col("_copies") - F.col("_chunk") * F.lit(ROWS_PER_CHUNK)).alias("_len"),
+    )
+    spread = chunks.repartition(max(parallelism, math.ceil(total / ROWS_PER_CHUNK)), "_from")
+    idx = F.explode(F.sequence(F.col("_from"), F.col("_from") + F.col("_len") - 1))
+    return spread.select(*columns, idx.alias("idx"))
 
 
 def _draw_index(seed: int, total: int) -> Column:

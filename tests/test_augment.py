@@ -70,3 +70,21 @@ def test_augment_row_count_and_source_kept(quotes):
 def test_empty_source_fails(quotes):
     with pytest.raises(ValueError):
         augment.bootstrap_categorical_rows(quotes.where("false"), 10, SEED)
+
+
+def test_dense_index_splits_copies(spark, monkeypatch):
+    # Made-up source: one tuple copied 1,000 times beside 50 other tuples.
+    import datetime as dt
+
+    from pyspark.sql import Row
+
+    monkeypatch.setattr(augment, "ROWS_PER_CHUNK", 7)
+    day = dt.date(2010, 1, 4)
+    rows = [Row(ticker="HOT", date=day, exchange="NYSE", name="Hot", sector="S", industry="I")] * 1000
+    rows += [Row(ticker=f"T{i}", date=day, exchange="NYSE", name=f"N{i}", sector="S", industry="I") for i in range(50)]
+    source = spark.createDataFrame(rows).repartition(5)
+    indexed = augment.dense_index(source, CATEGORICAL_COLUMNS, len(rows)).collect()
+    assert sorted(r.idx for r in indexed) == list(range(len(rows)))
+    assert sum(1 for r in indexed if r.ticker == "HOT") == 1000
+    again = augment.dense_index(source.repartition(3), CATEGORICAL_COLUMNS, len(rows)).collect()
+    assert sorted((r.idx, r.ticker) for r in again) == sorted((r.idx, r.ticker) for r in indexed)
