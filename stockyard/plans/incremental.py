@@ -140,24 +140,38 @@ def read_incremental_quotes(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(*QUOTE_COLUMNS)
 
 
+def _in_years(years: list[int]):
+    """Date-range predicate for whole calendar years (pushed into the Parquet scan)."""
+    import datetime as dt
+
+    condition = F.lit(False)
+    for y in years:
+        condition = condition | (
+            (F.col("date") >= F.lit(dt.date(y, 1, 1))) & (F.col("date") < F.lit(dt.date(y + 1, 1, 1)))
+        )
+    return condition
+
+
 def incremental_ticker_year_stats(
     spark: SparkSession, prices: DataFrame, stocks: DataFrame, root: str, upto_seq: int | None = None
 ) -> int | None:
     """Recompute the report rows of the ticker-years touched by bars newer than the last run.
 
-    The touched ticker-years are recomputed from every bar up to the new
-    mark, late bars included; untouched rows stay as earlier runs left them.
+    Only the calendar years holding touched ticker-years are read again (a
+    date-range filter on the scan), aggregated map-side per ticker-year, and
+    the touched ticker-years kept; late bars are included.  Untouched rows
+    stay as earlier runs left them.
     """
     after = last_applied(spark, root)
     new, high = _new_bars(prices, after, upto_seq)
     if high is None:
         return None
     touched = new.select("ticker", year_of("date").alias("year")).distinct()
-    upto = prices.where(F.col("seq") <= high).withColumn("_year", year_of("date"))
-    affected = upto.join(
-        touched.withColumnRenamed("year", "_year"), ["ticker", "_year"], "left_semi"
-    ).drop("_year")
-    _write_run(ticker_year.ticker_year_stats(affected, stocks), root, high)
+    # Bounded by the calendar: a few years per run.
+    years = sorted(r.year for r in touched.select("year").distinct().collect())
+    bars = prices.where((F.col("seq") <= high) & _in_years(years))
+    report = ticker_year.ticker_year_stats(bars, stocks)
+    _write_run(report.join(touched, ["ticker", "year"], "left_semi"), root, high)
     _commit(spark, root, high, after)
     return high
 
