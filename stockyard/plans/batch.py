@@ -1,18 +1,21 @@
 """Batch queries over a folder of raw tables.
 
-Each function takes ``(spark, folder)``, reads the raw Parquet tables under
-``folder`` with their declared schemas and returns the result DataFrame
-without running it; ``stockyard.plans.jobs`` adds the writing steps.
+Each function takes ``(spark, folder)`` and reads the raw Parquet tables
+under ``folder`` with their declared schemas.  Where the result is a
+delivered output (a report folder, a table, a quarantine), the function runs
+the job from ``stockyard.plans.jobs`` into a fresh folder under the shared
+checkpoint folder and returns what was written, read back; otherwise it
+returns the DataFrame without running it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockyard.cli import submit
 from stockyard.operators import approx, augment, cleaning, industry, prepare, ranking, ticker_year
 from stockyard.plans import jobs
 from stockyard.session import work_path
-from stockyard.cli import submit
 from stockyard.sources import export, sinks
 from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
 
