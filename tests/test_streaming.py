@@ -177,3 +177,21 @@ def test_streaming_refuses_repeated_listing(spark, odd):
     query = price_stream.start_prepare_quotes(spark, landing, stocks, sink, cp)
     with pytest.raises(StreamingQueryException, match="company listings"):
         query.awaitTermination()
+
+
+def test_streams_over_odd_copies(spark, odd):
+    prices = read_prices(spark, odd)
+    top = prices.agg(F.max("seq")).first()[0]
+    landing = work_path(spark, "odd-copies")
+    clean, cp1 = work_path(spark, "oc"), work_path(spark, "ocp")
+    bad, good, cp2 = work_path(spark, "ob"), work_path(spark, "og"), work_path(spark, "obcp")
+    latest, cp3 = work_path(spark, "ol"), work_path(spark, "olcp")
+    for k, (lo, hi) in enumerate(((-1, top // 3), (top // 3, 2 * top // 3), (2 * top // 3, top))):
+        land(prices, landing, lo, hi, k)
+        price_stream.start_dedupe_prices(spark, landing, clean, cp1).awaitTermination()
+        for q in price_stream.start_invalid_price_rows(spark, landing, bad, good, cp2):
+            q.awaitTermination()
+        price_stream.start_latest_price_per_day(spark, landing, latest, cp3).awaitTermination()
+    check_against_sql(spark.read.parquet(clean), odd, cleaning.DEDUPE_PRICE_ROWS_SQL)
+    check_against_sql(spark.read.parquet(bad), odd, cleaning.INVALID_PRICE_ROWS_SQL)
+    check_against_sql(price_stream.read_latest_price_per_day(spark, latest), odd, cleaning.LATEST_PRICE_PER_DAY_SQL)
