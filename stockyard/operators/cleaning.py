@@ -100,3 +100,50 @@ SELECT seq, ticker, date, reasons FROM (
 ) t
 WHERE len(reasons) > 0
 """
+
+
+def weekdays_between(first: Column, last: Column) -> Column:
+    """Monday-to-Friday days from ``first`` to ``last`` inclusive (0 when ``last`` precedes ``first``)."""
+    span = F.datediff(last, first) + 1
+    full_weeks = F.floor(span / 7)
+    rest = span % 7
+    start_dow = F.dayofweek(first) - 1  # 0 = Sunday ... 6 = Saturday
+    # The days after the full weeks: offsets 0..rest-1 from the first day.
+    offsets = F.sequence(F.lit(0), F.lit(6))
+    rest_weekdays = F.size(F.filter(offsets, lambda k: (k < rest) & ~F.pmod(start_dow + k, F.lit(7)).isin(0, 6)))
+    return F.when(span > 0, full_weeks * 5 + rest_weekdays).otherwise(F.lit(0)).cast("int")
+
+
+def ticker_year_missing_days(prices: DataFrame) -> DataFrame:
+    """Per ticker and year: trading days with a bar, and weekdays in the covered span without one.
+
+    The span runs from the year's first to its last bar; market holidays
+    count as missing weekdays.  Copies and restatements of a day count once.
+    """
+    days = prices.select("ticker", "date").distinct()
+    per_year = days.groupBy("ticker", F.year("date").cast("int").alias("year")).agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("trading_days")
+    )
+    weekdays = weekdays_between(F.col("first_date"), F.col("last_date"))
+    return per_year.select(
+        "ticker", "year", "first_date", "last_date", "trading_days",
+        weekdays.alias("weekdays"),
+        (weekdays - F.col("trading_days")).cast("int").alias("missing_weekdays"),
+    )
+
+
+TICKER_YEAR_MISSING_DAYS_SQL = """
+SELECT ticker, year, first_date, last_date, trading_days, weekdays,
+       CAST(weekdays - trading_days AS INTEGER) AS missing_weekdays
+FROM (
+  SELECT ticker, year, first_date, last_date, trading_days,
+         CAST((SELECT count(*) FROM generate_series(first_date, last_date, INTERVAL 1 DAY) AS g(d)
+               WHERE dayofweek(d) NOT IN (0, 6)) AS INTEGER) AS weekdays
+  FROM (
+    SELECT ticker, CAST(year(date) AS INTEGER) AS year, min(date) AS first_date, max(date) AS last_date,
+           count(DISTINCT date) AS trading_days
+    FROM stock_prices
+    GROUP BY ticker, year(date)
+  ) y
+) w
+"""

@@ -130,6 +130,11 @@ def dedupe_price_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedupe_price_rows(read_prices(spark, folder))
 
 
+def ticker_year_missing_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed coverage per ticker and year: weekdays in the covered span without a bar."""
+    return cleaning.ticker_year_missing_days(read_prices(spark, folder))
+
+
 def latest_price_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.latest_price_per_day(read_prices(spark, folder))
 

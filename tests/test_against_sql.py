@@ -57,6 +57,7 @@ CASES = {
     "export_quotes_csv": prepare.PREPARE_QUOTES_SQL,
     "quote_column_moments": augment.QUOTE_COLUMN_MOMENTS_SQL,
     "submit_report": industry.INDUSTRY_YEAR_REPORT_SQL,
+    "ticker_year_missing_days": cleaning.TICKER_YEAR_MISSING_DAYS_SQL,
 }
 
 

@@ -96,3 +96,18 @@ def test_generated_bars_match_sql(spark, generated):
             assert sorted(map(str, rows(df))) == sorted(map(str, expected))
             continue
         assert_rows_equal(rows(df), duckdb_rows(data, sql), ordered=ordered)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.dates(dt.date(1990, 1, 1), dt.date(2030, 1, 1)), st.integers(-3, 800)), min_size=1, max_size=40))
+def test_weekdays_between_matches_day_by_day_count(spark, pairs):
+    from stockyard.operators.cleaning import weekdays_between
+
+    data = [(first, first + dt.timedelta(days=span)) for first, span in pairs]
+    df = spark.createDataFrame(data, "first date, last date")
+    got = [r.w for r in df.select(weekdays_between(F.col("first"), F.col("last")).alias("w")).collect()]
+    expected = [
+        sum(1 for k in range((last - first).days + 1) if (first + dt.timedelta(days=k)).weekday() < 5)
+        for first, last in data
+    ]
+    assert got == expected
