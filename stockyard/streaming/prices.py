@@ -18,14 +18,17 @@ and the per-batch changelog both make replayed batches harmless.
 
 from __future__ import annotations
 
+import math
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockyard.functions import daily_gain, normalize_category, pct_change, year_of
 from stockyard.operators.cleaning import PRICE_COLUMNS, failed_checks
-from stockyard.operators.prepare import company_dimension, join_dimension
-from stockyard.session import ensure_checkpoint_dir
+from stockyard.operators.prepare import BROADCAST_LISTINGS, company_dimension, join_dimension
+from stockyard.session import ensure_checkpoint_dir, work_path
 from stockyard.schema import BAR_COLUMNS, PRICES, QUOTE_COLUMNS, TICKER_YEAR_REPORT
 from stockyard.streaming import changelog
 
@@ -33,22 +36,42 @@ from stockyard.streaming import changelog
 DEDUPE_DELAY = "1 day"
 
 
-def frozen_dimension(stocks: DataFrame) -> DataFrame:
-    """The company dimension computed once and checkpointed for a stream's lifetime.
+# Buckets of a frozen company dimension too large to broadcast, per listing.
+LISTINGS_PER_BUCKET = 1_000_000
+
+
+def frozen_dimension(stocks: DataFrame, broadcast_listings: int = BROADCAST_LISTINGS) -> DataFrame:
+    """The company dimension computed once for a stream's lifetime.
 
     A stream-static join re-runs its static side on every micro-batch; the
-    frozen dimension makes that a read of a prepared table.  Listings added
-    later are picked up when the stream restarts.
+    frozen dimension makes that a read of a prepared table.  A small one is
+    checkpointed (and broadcast by Spark); a larger one is saved as a table
+    bucketed by ticker, so each micro-batch shuffles only its own bars to
+    meet it.  Listings added later are picked up when the stream restarts.
     """
-    ensure_checkpoint_dir(stocks.sparkSession)
-    return company_dimension(stocks).checkpoint(eager=True)
+    spark = stocks.sparkSession
+    listings = stocks.count()
+    if listings <= broadcast_listings:
+        ensure_checkpoint_dir(spark)
+        return company_dimension(stocks).checkpoint(eager=True)
+    name = f"stockyard_companies_{uuid.uuid4().hex}"
+    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(listings / LISTINGS_PER_BUCKET))
+    (
+        company_dimension(stocks)
+        .write.bucketBy(buckets, "ticker")
+        .sortBy("ticker")
+        .option("path", work_path(spark, "frozen-companies"))
+        .saveAsTable(name)
+    )
+    return spark.table(name)
 
 
-def _quotes(spark: SparkSession, landing: str, stocks: DataFrame) -> DataFrame:
+def _quotes(spark: SparkSession, landing: str, stocks: DataFrame, broadcast_listings: int = BROADCAST_LISTINGS) -> DataFrame:
     # Each micro-batch holds at most max_files of bars, which bounds the rows
     # one ticker can bring to a task; the join needs no salting.
     bars = read_bar_stream(spark, landing).select(*BAR_COLUMNS)
-    return join_dimension(bars, frozen_dimension(stocks), witness="date").select(*QUOTE_COLUMNS)
+    dim = frozen_dimension(stocks, broadcast_listings)
+    return join_dimension(bars, dim, witness="date").select(*QUOTE_COLUMNS)
 
 
 def read_bar_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
@@ -68,10 +91,11 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def start_prepare_quotes(
-    spark: SparkSession, landing: str, stocks: DataFrame, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, stocks: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+    broadcast_listings: int = BROADCAST_LISTINGS,
 ) -> StreamingQuery:
     """Enrich arriving bars with their company and append them to the quotes folder ``sink``."""
-    quotes = _quotes(spark, landing, stocks).select(*QUOTE_COLUMNS)
+    quotes = _quotes(spark, landing, stocks, broadcast_listings).select(*QUOTE_COLUMNS)
     return _start(quotes.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
 
 

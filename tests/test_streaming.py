@@ -195,3 +195,14 @@ def test_streams_over_odd_copies(spark, odd):
     check_against_sql(spark.read.parquet(clean), odd, cleaning.DEDUPE_PRICE_ROWS_SQL)
     check_against_sql(spark.read.parquet(bad), odd, cleaning.INVALID_PRICE_ROWS_SQL)
     check_against_sql(price_stream.read_latest_price_per_day(spark, latest), odd, cleaning.LATEST_PRICE_PER_DAY_SQL)
+
+
+def test_streaming_prepare_with_bucketed_companies(spark, staged):
+    folder = staged[0]
+    stocks = read_stocks(spark, folder)
+    sink, cp = work_path(spark, "bq"), work_path(spark, "bcp")
+    run_in_two_waves(
+        spark, staged,
+        lambda l: [price_stream.start_prepare_quotes(spark, l, stocks, sink, cp, broadcast_listings=0)],
+    )
+    check_against_sql(spark.read.parquet(sink), folder, prepare.PREPARE_QUOTES_SQL)
