@@ -101,3 +101,15 @@ def test_shuffle_sizing_follows_input(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+def test_incomplete_output_is_refused(spark, quotes_rows):
+    path = work_path(spark, "incomplete")
+    # Uncommitted task output, as a stopped run leaves it.
+    spark.createDataFrame(quotes_rows, QUOTES).write.csv(f"{path}/_temporary/0/task_0")
+    assert not sinks.is_committed(spark, path)
+    with pytest.raises(FileNotFoundError):
+        sinks.read_committed_csv(spark, path, QUOTES, header=False)
+    sinks.write_csv(spark.createDataFrame(quotes_rows, QUOTES), path, header=True)
+    assert sinks.is_committed(spark, path)
+    assert sinks.read_committed_csv(spark, path, QUOTES).count() == len(quotes_rows)
