@@ -214,6 +214,23 @@ def _batch_of(unit: str):
     return F.date_format(F.date_trunc(unit, "loaded_at"), "yyyyMMdd").cast("int")
 
 
+def _batch_range(batch: int, unit: str):
+    """``loaded_at`` bounds of one batch, as a range the Parquet scan can use to skip row groups."""
+    import datetime as dt
+
+    start = dt.date(batch // 10000, batch // 100 % 100, batch % 100)
+    if unit == "day":
+        end = start + dt.timedelta(days=1)
+    elif unit == "month":
+        end = start.replace(year=start.year + start.month // 12, month=start.month % 12 + 1)
+    else:
+        end = start.replace(year=start.year + 1)
+    # Both bounds are read in the session time zone, as the batch numbers are.
+    low = F.to_timestamp(F.lit(start.isoformat()), "yyyy-MM-dd")
+    high = F.to_timestamp(F.lit(end.isoformat()), "yyyy-MM-dd")
+    return (F.col("loaded_at") >= low) & (F.col("loaded_at") < high)
+
+
 def upsert_daily_prices(
     spark: SparkSession, prices: DataFrame, root: str, unit: str = "day", max_batches: int | None = None
 ) -> int:
@@ -231,7 +248,7 @@ def upsert_daily_prices(
         pending = pending[:max_batches]
     previous = after
     for batch in pending:
-        rows = prices.where(_batch_of(unit) == batch)
+        rows = prices.where(_batch_range(batch, unit))
         winners = _latest_per_key(rows, ["ticker", "date"], PRICE_COLUMNS, F.struct("loaded_at", "seq"))
         _write_run(winners, root, batch)
         _commit(spark, root, batch, previous)
