@@ -43,15 +43,12 @@ def build_session(app_name: str = "stockyard", master: str | None = None, conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: state written to a machine-local
-    folder would not survive the loss of that machine.
+    A session that names none keeps job state beside its tables, in the
+    warehouse folder: state in a machine-local folder would not survive the loss
+    of that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
