@@ -117,20 +117,19 @@ def connected(links: DataFrame) -> DataFrame:
     Links are rewired to ever smaller neighbours, alternating between larger and
     smaller ones, until every id hangs on the smallest of its component.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct(), "edges")
-    state = None
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        edges = stored(edges, "edges")
+        roots = edges.select("b").distinct()
+        # Done when every id hangs on one root and no root hangs on another.
+        if edges.select("a").unionAll(roots).groupBy("a").count().filter("count > 1").isEmpty():
+            return edges.toDF("id", "component").unionAll(roots.select("b", "b"))
+        both = edges.unionAll(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).filter("a <> b").distinct()
-        edges = stored(smaller, "edges")
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            )
+        smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        edges = smaller.filter("a <> b").distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -156,7 +155,7 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     sets = stored(shingle_arrays(chosen, words).dropDuplicates(["id"]), "shingle-sets")
     limit = most_differing_bits(LEAST_ESTIMATE)
 
-    links, groups = None, ids.withColumn("component", F.col("id"))
+    groups = ids.withColumn("component", F.col("id"))
     for step in range(LEADER_ROUNDS + 1):
         grouped = members.join(groups, "id")
         parted = grouped.groupBy("band").agg(
@@ -164,7 +163,9 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
             F.min("component").alias("least"),
             F.max("component").alias("most"),
         )
-        open_bands = grouped.join(parted.filter("least <> most"), "band").select("band", "id", "component", "leader")
+        open_bands = stored(grouped.join(parted.filter("least <> most"), "band").select("band", "id", "component", "leader"), "open-bands")
+        if open_bands.isEmpty():
+            break
         if step < LEADER_ROUNDS:
             met = open_bands.filter("component <> leader.component").select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
             bits = (
@@ -175,16 +176,22 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
             )
             pairs = bits.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
         else:
-            rows = stored(open_bands.drop("leader").join(sketches, "id"), "open-bands")
+            rows = open_bands.select("band", "id", "component").join(sketches, "id")
             left = rows.toDF("a", "band", "left_component", "left")
             right = rows.toDF("b", "band", "right_component", "right")
             crossing = left.join(right, "band").filter(F.col("left_component") < F.col("right_component"))
             pairs = crossing.filter(differing_bits("left", "right") <= limit).select("a", "b").distinct()
-        new = stored(confirmed(pairs, sets), "links")
-        links = new if links is None else links.unionByName(new)
-        found = connected(links)
-        groups = ids.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
-        groups = stored(groups, "groups")
+        # Links join whole components, so only components take part in the search.
+        linked = (
+            confirmed(pairs, sets)
+            .join(groups.toDF("a", "left"), "a")
+            .join(groups.toDF("b", "right"), "b")
+            .select(F.col("left").alias("a"), F.col("right").alias("b"))
+        )
+        joined = connected(linked).toDF("component", "smallest")
+        groups = stored(
+            groups.join(joined, "component", "left").select("id", F.coalesce("smallest", "component").alias("component")), "groups"
+        )
     return groups
 
 
