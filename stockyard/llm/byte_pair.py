@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # White space before a space: the only places where a match may reach across a cut before a space.
 SPACE_AFTER_SPACE = r"[\t\n\v\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 # Bytes of text whose words are encoded together.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 7_000_000
 
 _splits = regex.compile(SPLIT_PATTERN)
 _NONE = np.int32(2**31 - 1)
@@ -147,8 +147,10 @@ def replay_merges(text: bytes, lengths: np.ndarray, vocabulary: Vocabulary) -> t
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs of ``values`` given by ``starts`` and ``lengths``, one after the other."""
-    shift = starts - (np.cumsum(lengths) - lengths)
-    return values[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
+    shift = (starts - (np.cumsum(lengths) - lengths)).astype(np.int32)
+    places = np.repeat(shift, lengths)
+    places += np.arange(len(places), dtype=np.int32)
+    return values[places]
 
 
 def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -176,9 +178,11 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
     # The byte where each character starts turns lengths in characters into places in bytes.
     characters = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
     cuts = characters[np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))]
-    ids, starts = replay_merges(data, np.diff(np.append(0, cuts)), vocabulary)
     lengths = np.fromiter(map(len, [*spaced, *alone]), np.int64, len(spaced) + len(alone))
-    lengths[: len(spaced)] += 1
+    n_spaced = len(spaced)
+    del pieces, spaced, joined, alone, words, coded  # the replay needs the room
+    ids, starts = replay_merges(data, np.diff(np.append(0, cuts)), vocabulary)
+    lengths[:n_spaced] += 1
     ends = np.searchsorted(starts, characters[np.cumsum(lengths)])
     counts = np.diff(np.append(0, ends))
     each = counts[codes]
