@@ -31,8 +31,8 @@ EDGE = TOKENS  # stands beside the first and the last token of a text
 REACH = (-2, -1, 1, 2)
 WIDTH = 16
 ROUNDS = 2
-STEP = 4096
-RATE = 0.5
+STEP = 1024
+RATE = 2.0
 BLOCK_BYTES = 8_000_000
 
 
