@@ -141,7 +141,8 @@ def dense_index(rows: DataFrame, columns: list[str], total: int) -> DataFrame:
     spark = rows.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    buckets = max(parallelism, math.ceil(total / ROWS_PER_BUCKET))
+    # From the row count alone, so that any cluster numbers the rows alike.
+    buckets = max(1, math.ceil(total / ROWS_PER_BUCKET))
     bucketed = distinct.withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
     within = Window.partitionBy("_bucket").orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
     # The numbered tuples feed both the bucket totals and the chunks; a

@@ -14,21 +14,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import clean_name, fill_missing_text
 from stockyard.schema import BAR_COLUMNS, COMPANY_COLUMNS, QUOTE_COLUMNS, STOCKS
-
-# Above this many repeated tickers the eager check uses a semi join instead of
-# an IN list pushed to the Parquet scan.
-INLINE_TICKER_LIMIT = 10_000
-
-# Joining every bar to the companies: when the company table has more rows than
-# BROADCAST_LISTINGS it is not broadcast, and a ticker expected to hold more
-# than ROWS_PER_TASK bars is split over several join tasks (salted).  Hot
-# tickers are found in a SAMPLE_FRACTION sample of the ticker column; at most
-# MAX_HOT_TICKERS of the largest are salted, a bounded table.
-BROADCAST_LISTINGS = 2_000_000
-ROWS_PER_TASK = 5_000_000
-SAMPLE_FRACTION = 1e-4
-MAX_HOT_TICKERS = 10_000
-
+from stockyard.session import work_path
 
 class RepeatedCompanyError(ValueError):
     """A ticker that has bars is listed more than once in the company table."""
@@ -80,69 +66,27 @@ def enrich(facts: DataFrame, stocks: DataFrame, witness: str, columns=COMPANY_CO
     return join_dimension(facts, company_dimension(stocks), witness, columns)
 
 
-def hot_tickers(facts: DataFrame, rows_per_task: int = ROWS_PER_TASK, fraction: float = SAMPLE_FRACTION,
-                seed: int = 17) -> DataFrame:
-    """Tickers expected to hold more than ``rows_per_task`` rows, with a salt count each.
-
-    Estimated from a Bernoulli sample of the ticker column; at most
-    ``MAX_HOT_TICKERS`` rows (the largest), so the result is safe to broadcast.
-    """
-    sampled = facts.select("ticker").sample(fraction=fraction, seed=seed)
-    counts = sampled.groupBy("ticker").agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > rows_per_task).orderBy(F.desc("_rows")).limit(MAX_HOT_TICKERS)
-    return hot.select("ticker", F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts"))
-
-
-def join_dimension_salted(facts: DataFrame, dim: DataFrame, hot: DataFrame, witness: str,
-                          columns=COMPANY_COLUMNS) -> DataFrame:
-    """``join_dimension`` with each hot ticker's rows spread over its salts.
-
-    A fact row of a hot ticker gets a salt from a hash of its values and its
-    position in its input split (so even exact copies of one bar spread out,
-    and a recomputed task assigns the same salts); the ticker's listing is
-    repeated once per salt.  Other tickers keep salt 0.
-    """
-    hot = F.broadcast(hot)
-    spread = F.xxhash64(*facts.columns, F.monotonically_increasing_id())
-    salted_facts = facts.join(hot, "ticker", "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(spread, F.col("_salts"))),
-    ).drop("_salts")
-    salted_dim = (
-        dim.select("ticker", "listings", *columns)
-        .join(hot, "ticker", "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-        .drop("_salts")
-    )
-    joined = salted_facts.join(salted_dim, ["ticker", "_salt"], "inner")
-    return joined.where(_single_listing_guard(F.col(witness))).drop("listings", "_salt")
+def settled(dim: DataFrame) -> DataFrame:
+    """The company dimension as stored rows, whose exact size Spark knows when it plans a join."""
+    path = work_path(dim.sparkSession, "companies")
+    dim.write.parquet(path)
+    return dim.sparkSession.read.schema(dim.schema).parquet(path)
 
 
-def join_all_bars(facts: DataFrame, stocks: DataFrame, witness: str, columns=COMPANY_COLUMNS,
-                  dim: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK,
-                  broadcast_listings: int = BROADCAST_LISTINGS) -> DataFrame:
+def join_all_bars(facts: DataFrame, stocks: DataFrame, witness: str, columns=COMPANY_COLUMNS) -> DataFrame:
     """Join every bar (not pre-aggregated rows) to its company, safe against a hot ticker.
 
-    A company table of at most ``broadcast_listings`` rows is left to Spark,
-    which broadcasts it (no shuffle of the bars, no skew).  A larger one
-    would be joined by a shuffle on ticker, where one ticker's bars would
-    meet in one task, so hot tickers are salted first.
+    Spark broadcasts the dimension when its stored size is under the broadcast
+    threshold.  Otherwise both sides shuffle on ticker, and adaptive execution
+    splits a hot ticker's bars over several tasks.
     """
-    dim = company_dimension(stocks) if dim is None else dim
-    if stocks.count() <= broadcast_listings:
-        return join_dimension(facts, dim, witness, columns)
-    return join_dimension_salted(facts, dim, hot_tickers(facts, rows_per_task), witness, columns)
-
+    return join_dimension(facts, settled(company_dimension(stocks)), witness, columns)
 
-def quotes_from(prices: DataFrame, stocks: DataFrame, extra=(), dim: DataFrame | None = None, **skew) -> DataFrame:
-    """The quotes rows (12 columns plus ``extra`` bar columns), lazily validated.
 
-    ``dim`` is a prepared ``company_dimension``; without it one is built from
-    ``stocks``.  ``skew`` passes ``rows_per_task``/``broadcast_listings`` to
-    ``join_all_bars``.
-    """
+def quotes_from(prices: DataFrame, stocks: DataFrame, extra=()) -> DataFrame:
+    """The quotes rows (12 columns plus ``extra`` bar columns), lazily validated."""
     bars = prices.select(*BAR_COLUMNS, *extra)
-    return join_all_bars(bars, stocks, "date", dim=dim, **skew).select(*QUOTE_COLUMNS, *extra)
+    return join_all_bars(bars, stocks, "date").select(*QUOTE_COLUMNS, *extra)
 
 
 def price_tickers(prices: DataFrame) -> DataFrame:
@@ -158,17 +102,8 @@ def assert_single_listing(prices: DataFrame, stocks: DataFrame) -> None:
     """Raise ``RepeatedCompanyError`` if a ticker with bars has several listings.
 
     Used before a job writes, so a failing job leaves earlier output alone.
-    Repeated tickers are few; when they fit an IN list the check is a filter
-    pushed into the Parquet scan (row groups and dictionaries skip the rest).
     """
-    repeated = repeated_tickers(stocks)
-    sample = repeated.limit(INLINE_TICKER_LIMIT + 1).collect()
-    if not sample:
-        return
-    if len(sample) <= INLINE_TICKER_LIMIT:
-        hits = prices.where(F.col("ticker").isin([r.ticker for r in sample])).select("ticker")
-    else:
-        hits = prices.select("ticker").join(repeated, "ticker", "left_semi")
+    hits = prices.select("ticker").join(repeated_tickers(stocks), "ticker", "left_semi")
     found = hits.limit(1).collect()
     if found:
         raise RepeatedCompanyError(f"ticker {found[0].ticker!r} has bars but several company listings")

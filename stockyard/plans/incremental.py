@@ -5,7 +5,7 @@ Each target is a folder with two parts:
 * ``data/run=<n>/``: the rows one run produced, written through the commit
   protocol (a stopped run leaves no visible rows there);
 * ``commits/run=<n>/``: a one-row record written after the data, naming the
-  highest ``seq`` (or batch) the run applied;
+  highest ``seq`` the run applied;
 * ``base/upto=<n>/`` with ``compactions/upto=<n>/``: an optional compacted
   snapshot of everything up to run ``n``; readers then take the latest
   snapshot plus the runs after it, so reads stop growing with the number of
@@ -13,7 +13,7 @@ Each target is a folder with two parts:
 
 Only runs with a commit record count.  A run stopped before its record is
 simply done again; a run repeated after its record finds nothing new.  Runs
-are numbered by the highest ``seq`` (or batch) they applied, so a replay
+are numbered by the highest ``seq`` they applied, so a replay
 writes the same folder.  Keyed tables resolve to the row of the highest
 committed run per key.
 """
@@ -45,7 +45,8 @@ def committed_runs(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the committed runs (one small record each)."""
     if not path_exists(spark, _commits(root)):
         return []
-    return sorted(r[RUN] for r in spark.read.json(_commits(root)).select(RUN).collect())
+    records = spark.read.schema(f"applied long, {RUN} long").json(_commits(root))
+    return sorted(r[RUN] for r in records.where("applied IS NOT NULL").select(RUN).collect())
 
 
 def last_applied(spark: SparkSession, root: str) -> int:
@@ -66,7 +67,7 @@ def _latest_compaction(spark: SparkSession, root: str) -> int | None:
     path = f"{root.rstrip('/')}/compactions"
     if not path_exists(spark, path):
         return None
-    marks = [r["upto"] for r in spark.read.json(path).select("upto").collect()]
+    marks = [r["upto"] for r in spark.read.schema("upto long").json(path).select("upto").collect()]
     return max(marks) if marks else None
 
 
@@ -101,6 +102,8 @@ def compact(spark: SparkSession, root: str, resolve=None) -> int | None:
     if not runs:
         return None
     upto = runs[-1]
+    if upto == _latest_compaction(spark, root):
+        return upto  # nothing new: the snapshot in use stays as it is
     rows = read_runs(spark, root)
     kept = (resolve(rows) if resolve else rows).drop(RUN)
     kept.write.mode("overwrite").options(**COMMIT_OPTIONS).parquet(f"{root.rstrip('/')}/base/upto={upto}")
@@ -158,8 +161,8 @@ def incremental_ticker_year_stats(
     """Recompute the report rows of the ticker-years touched by bars newer than the last run.
 
     Only the calendar years holding touched ticker-years are read again (a
-    date-range filter on the scan), aggregated map-side per ticker-year, and
-    the touched ticker-years kept; late bars are included.  Untouched rows
+    date-range filter on the scan), and of those only the bars of touched
+    ticker-years are aggregated; late bars are included.  Untouched rows
     stay as earlier runs left them.
     """
     after = last_applied(spark, root)
@@ -170,8 +173,9 @@ def incremental_ticker_year_stats(
     # Bounded by the calendar: a few years per run.
     years = sorted(r.year for r in touched.select("year").distinct().collect())
     bars = prices.where((F.col("seq") <= high) & _in_years(years))
-    report = ticker_year.ticker_year_stats(bars, stocks)
-    _write_run(report.join(touched, ["ticker", "year"], "left_semi"), root, high)
+    keys = touched.toDF("_ticker", "_year")
+    again = bars.join(keys, (F.col("ticker") == F.col("_ticker")) & (year_of("date") == F.col("_year")), "left_semi")
+    _write_run(ticker_year.ticker_year_stats(again, stocks), root, high)
     _commit(spark, root, high, after)
     return high
 
@@ -200,14 +204,15 @@ def compact_ticker_year_stats(spark: SparkSession, root: str) -> int | None:
 BATCH_UNITS = ("day", "month", "year")
 
 
-def arrival_batches(prices: DataFrame, unit: str = "day") -> list[int]:
-    """Batch numbers (``yyyymmdd`` of the unit's first day) present in the bars, in order.
+def arrival_batches(prices: DataFrame, unit: str = "day") -> list[tuple[int, int]]:
+    """Batches present in the bars, in order: ``yyyymmdd`` of the unit's first day and the highest ``seq``.
 
     The list is bounded by the calendar span, not by the data size.
     """
     if unit not in BATCH_UNITS:
         raise ValueError(f"unit must be one of {BATCH_UNITS}")
-    return sorted(r[0] for r in prices.select(_batch_of(unit).alias("b")).distinct().collect())
+    found = prices.groupBy(_batch_of(unit).alias("batch")).agg(F.max("seq").alias("high")).collect()
+    return sorted((r.batch, r.high) for r in found)
 
 
 def _batch_of(unit: str):
@@ -234,25 +239,25 @@ def _batch_range(batch: int, unit: str):
 def upsert_daily_prices(
     spark: SparkSession, prices: DataFrame, root: str, unit: str = "day", max_batches: int | None = None
 ) -> int:
-    """Merge the arrival batches not yet applied into the curated table keyed by ``(ticker, date)``.
-
-    Batches are applied in order; each keeps, per key, its version with the
-    greatest ``(loaded_at, seq)``, and the table resolves a key to the
-    greatest version over all applied batches, which is what replacing a
-    stored row by a newer one yields.  Applying a batch twice writes the same
-    rows to the same run folder.  Returns the number of batches applied.
+    """Merge bars not yet applied into the curated table keyed by ``(ticker, date)``.
+
+    Progress is the highest applied ``seq``, so bars that arrive later in a day,
+    month or year already merged are merged by the next run.  Batches are applied
+    in order; each keeps, per key, its version with the greatest
+    ``(loaded_at, seq)``, and the table resolves a key to the greatest version
+    over all applied batches, which is what replacing a stored row by a newer one
+    yields.  Applying a batch twice writes the same rows to the same run folder.
+    Returns the number of batches applied.
     """
     after = last_applied(spark, root)
-    pending = [b for b in arrival_batches(prices, unit) if b > after]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    previous = after
-    for batch in pending:
-        rows = prices.where(_batch_range(batch, unit))
+    new = prices.where(F.col("seq") > after)
+    pending = arrival_batches(new, unit)[:max_batches]
+    for batch, high in pending:
+        rows = new.where(_batch_range(batch, unit) & (F.col("seq") <= high))
         winners = _latest_per_key(rows, ["ticker", "date"], PRICE_COLUMNS, F.struct("loaded_at", "seq"))
-        _write_run(winners, root, batch)
-        _commit(spark, root, batch, previous)
-        previous = batch
+        _write_run(winners, root, high)
+        _commit(spark, root, high, after)
+        after = high
     return len(pending)
 
 

@@ -1,8 +1,8 @@
 """Whole jobs: read the raw tables, compute, and write the result folder.
 
 Each job writes through ``stockyard.sources.sinks`` (committed folders,
-replaced on rerun) and returns the DataFrame read back from what it wrote,
-so a caller sees exactly the delivered output.
+replaced on rerun) and returns its result: tables and CSV reports read back
+from what was written, reports in text lines as the rows that were written.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import augment, cleaning, industry, prepare, ticker_year
 from stockyard.schema import INDUSTRY_YEAR_REPORT, QUOTES, TICKER_YEAR_REPORT
+from stockyard.session import ensure_checkpoint_dir
 from stockyard.sources import export, files, sinks
 from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
 
@@ -22,6 +23,12 @@ TICKER_YEAR_TEMPLATE = "%s\t%s\t%d\t%s\t%s\t%s\t%s"
 INDUSTRY_LEADERS_TEMPLATE = "%s\t%s\t%d\t%s\t%s\t%s\t%s"
 
 
+def _computed(report: DataFrame) -> DataFrame:
+    """The report computed once, in its order, for writing it and for returning it."""
+    ensure_checkpoint_dir(report.sparkSession)
+    return report.checkpoint(eager=True)
+
+
 def run_prepare_quotes(spark: SparkSession, folder: str, output: str, clean_names: bool = False) -> DataFrame:
     """Validate listings, then replace ``output`` with the quotes table (Parquet).
 
@@ -56,28 +63,28 @@ def run_industry_year_report(spark: SparkSession, folder: str, output: str) -> D
 
 def run_ticker_year_report_rounded(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Replace ``output`` with the rounded ticker-year report as tab-separated lines."""
-    report = ticker_year.ticker_year_stats_rounded(read_prices(spark, folder), read_stocks(spark, folder))
+    report = _computed(ticker_year.ticker_year_stats_rounded(read_prices(spark, folder), read_stocks(spark, folder)))
     sinks.write_tsv(report, output)
     return report
 
 
 def run_ticker_year_report_two_places(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write the two-place ticker-year report as one formatted line per row to a new folder."""
-    report = ticker_year.ticker_year_stats_two_places(read_prices(spark, folder), read_stocks(spark, folder))
+    report = _computed(ticker_year.ticker_year_stats_two_places(read_prices(spark, folder), read_stocks(spark, folder)))
     sinks.write_text_lines(report, output, TICKER_YEAR_TEMPLATE, list(report.columns))
     return report
 
 
 def run_industry_year_leaders(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write the daily leaders as one formatted line per row to a new folder."""
-    report = industry.industry_year_leaders(read_prices(spark, folder), read_stocks(spark, folder))
+    report = _computed(industry.industry_year_leaders(read_prices(spark, folder), read_stocks(spark, folder)))
     sinks.write_text_lines(report, output, INDUSTRY_LEADERS_TEMPLATE, list(report.columns))
     return report
 
 
 def run_industry_report_all_years(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Replace ``output`` with the all-years industry report as tab-separated lines."""
-    report = industry.industry_report_all_years(read_prices(spark, folder), read_stocks(spark, folder))
+    report = _computed(industry.industry_report_all_years(read_prices(spark, folder), read_stocks(spark, folder)))
     sinks.write_tsv(report, output)
     return report
 

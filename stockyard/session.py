@@ -25,9 +25,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# Target bytes of input per initial shuffle partition, and the bounds kept.
+# Target bytes of input per initial shuffle partition.
 BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def build_session(app_name: str = "stockyard", master: str | None = None, conf: dict | None = None) -> SparkSession:
@@ -78,7 +77,7 @@ def size_shuffles(spark: SparkSession, path: str) -> int:
     aggregate in executor memory however large the input grows.
     """
     wanted = input_bytes(spark, path) // BYTES_PER_SHUFFLE_PARTITION
-    partitions = int(min(MAX_SHUFFLE_PARTITIONS, max(spark.sparkContext.defaultParallelism, wanted)))
+    partitions = max(spark.sparkContext.defaultParallelism, wanted)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return partitions

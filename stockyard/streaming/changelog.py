@@ -13,7 +13,7 @@ batches after it, so reads stop growing with the number of batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.sources.sinks import COMMIT_OPTIONS, path_exists
@@ -43,11 +43,36 @@ def upsert_writer(root: str):
     return write
 
 
+def first_copy_writer(sink: str):
+    """A ``foreachBatch`` function that appends each bar's first copy to ``sink``.
+
+    A bar is new when no other batch wrote its ``seq``.  Only the range of
+    ``seq`` that the batch covers is looked up, however late its files arrive.
+    A replayed batch replaces its own folder.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark, new = df.sparkSession, df.dropDuplicates(["seq"])
+        if path_exists(spark, sink):
+            low, high = df.agg(F.min("seq"), F.max("seq")).first()
+            written = spark.read.schema(f"seq long, {BATCH} long").parquet(sink)
+            seen = written.where(F.col("seq").between(low, high) & (F.col(BATCH) != batch_id)).select("seq")
+            new = new.join(seen, "seq", "left_anti").select(*df.columns)
+        new.write.mode("overwrite").options(**COMMIT_OPTIONS).parquet(f"{sink}/{BATCH}={batch_id:012d}")
+
+    return write
+
+
+def read_appended(spark: SparkSession, sink: str) -> DataFrame:
+    """All rows that ``first_copy_writer`` appended."""
+    return spark.read.parquet(sink).drop(BATCH)
+
+
 def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
     path = f"{root.rstrip('/')}/compactions"
     if not path_exists(spark, path):
         return None
-    marks = [r["upto"] for r in spark.read.json(path).select("upto").collect()]
+    marks = [r["upto"] for r in spark.read.schema("upto long").json(path).select("upto").collect()]
     return max(marks) if marks else None
 
 
@@ -60,20 +85,23 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return base.unionByName(changes.where(F.col(BATCH) > upto))
 
 
-def read_current(spark: SparkSession, root: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Per key, the ``columns`` of the row from the highest batch."""
-    latest = _rows(spark, root).groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col(BATCH)).alias("_row"))
+def read_current(spark: SparkSession, root: str, keys: list[str], columns: list[str], version: Column | None = None) -> DataFrame:
+    """Per key, the ``columns`` of the row with the greatest ``version``, by default the highest batch."""
+    newest = F.col(BATCH) if version is None else version
+    latest = _rows(spark, root).groupBy(*keys).agg(F.max_by(F.struct(*columns), newest).alias("_row"))
     return latest.select("_row.*")
 
 
-def compact(spark: SparkSession, root: str, keys: list[str], columns: list[str]) -> int | None:
+def compact(spark: SparkSession, root: str, keys: list[str], columns: list[str], version: Column | None = None) -> int | None:
     """Write the current table as a snapshot of every batch so far; return the batch it reaches."""
     if not path_exists(spark, _changes(root)):
         return None
     top = spark.read.parquet(_changes(root)).agg(F.max(BATCH)).first()[0]
     if top is None:
         return None
-    current = read_current(spark, root, keys, columns)
+    if top == _latest_snapshot(spark, root):
+        return int(top)  # nothing new: the snapshot in use stays as it is
+    current = read_current(spark, root, keys, columns, version)
     current.write.mode("overwrite").options(**COMMIT_OPTIONS).parquet(f"{root.rstrip('/')}/base/upto={top}")
     record = spark.createDataFrame([(int(top),)], "upto long")
     record.coalesce(1).write.mode("overwrite").options(**COMMIT_OPTIONS).json(f"{root.rstrip('/')}/compactions/upto={top}")

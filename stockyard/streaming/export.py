@@ -15,7 +15,7 @@ from stockyard.schema import QUOTE_LINES
 from stockyard.sources.export import parse_quote_lines, quarantine_quote_lines
 
 
-def read_line_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, landing: str, max_files: int = 100) -> DataFrame:
     return (
         spark.readStream.schema(QUOTE_LINES)
         .option("maxFilesPerTrigger", max_files)
@@ -25,10 +25,11 @@ def read_line_stream(spark: SparkSession, landing: str, max_files: int = 1) -> D
 
 
 def start_parse_quote_lines(
-    spark: SparkSession, landing: str, quotes: str, quarantine: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, quotes: str, quarantine: str, checkpoint: str, available_now: bool = True,
+    max_files: int = 100,
 ) -> list[StreamingQuery]:
     """Two queries over the arriving lines: parsed rows to ``quotes``, rejected lines to ``quarantine``."""
-    lines = read_line_stream(spark, landing)
+    lines = read_line_stream(spark, landing, max_files)
     started = []
     for df, path, name in (
         (parse_quote_lines(lines), quotes, "quotes"),

@@ -5,15 +5,13 @@ order, ``max_files`` per micro-batch), keeps its progress in
 ``checkpoint`` and can be stopped and restarted at any point: the file sink
 and the per-batch changelog both make replayed batches harmless.
 
-* Append-only results (enriched bars, first copies, quarantine) use the
-  Parquet file sink, whose metadata log makes each micro-batch exactly-once.
-* Keyed results (reports, latest bar per day) run a stateful aggregation in
-  update mode and write changed keys through ``changelog``.
-* Copies of a bar share its ``seq`` and ``loaded_at``; bars arrive in
-  ``seq`` order with non-decreasing ``loaded_at``.  Deduplication therefore
-  keeps state only within a watermark on ``loaded_at``: a copy arriving
-  later than that is older than the watermark and dropped as late, which is
-  the same outcome.
+* Enriched bars use the Parquet file sink, whose metadata log makes each
+  micro-batch exactly-once.
+* First copies and quarantined bars are looked up by ``seq`` in what earlier
+  batches wrote, so files may land in any order and no state is kept.
+* The latest bar per day is resolved by version when its table is read; the
+  reports run a stateful aggregation in update mode and write changed keys
+  through ``changelog``.
 """
 
 from __future__ import annotations
@@ -21,41 +19,35 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockyard.functions import daily_gain, normalize_category, pct_change, year_of
 from stockyard.operators.cleaning import PRICE_COLUMNS, failed_checks
-from stockyard.operators.prepare import BROADCAST_LISTINGS, company_dimension, join_dimension
-from stockyard.session import ensure_checkpoint_dir, work_path
+from stockyard.operators.prepare import company_dimension, join_dimension
+from stockyard.session import work_path
 from stockyard.schema import BAR_COLUMNS, PRICES, QUOTE_COLUMNS, TICKER_YEAR_REPORT
 from stockyard.streaming import changelog
 
-# How far behind the newest arrival a copy of a bar may still be matched in state.
-DEDUPE_DELAY = "1 day"
-
+# Landed files that one micro-batch takes, unless the caller asks otherwise.
+MAX_FILES = 100
 
 # Buckets of a frozen company dimension too large to broadcast, per listing.
 LISTINGS_PER_BUCKET = 1_000_000
 
 
-def frozen_dimension(stocks: DataFrame, broadcast_listings: int = BROADCAST_LISTINGS) -> DataFrame:
+def frozen_dimension(stocks: DataFrame) -> DataFrame:
     """The company dimension computed once for a stream's lifetime.
 
     A stream-static join re-runs its static side on every micro-batch; the
-    frozen dimension makes that a read of a prepared table.  A small one is
-    checkpointed (and broadcast by Spark); a larger one is saved as a table
-    bucketed by ticker, so each micro-batch shuffles only its own bars to
-    meet it.  Listings added later are picked up when the stream restarts.
+    frozen dimension makes that a read of a table bucketed by ticker.  Spark
+    broadcasts a small one; to meet a larger one, each micro-batch shuffles only
+    its own bars.  Listings added later are picked up when the stream restarts.
     """
     spark = stocks.sparkSession
-    listings = stocks.count()
-    if listings <= broadcast_listings:
-        ensure_checkpoint_dir(spark)
-        return company_dimension(stocks).checkpoint(eager=True)
     name = f"stockyard_companies_{uuid.uuid4().hex}"
-    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(listings / LISTINGS_PER_BUCKET))
+    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(stocks.count() / LISTINGS_PER_BUCKET))
     (
         company_dimension(stocks)
         .write.bucketBy(buckets, "ticker")
@@ -66,15 +58,13 @@ def frozen_dimension(stocks: DataFrame, broadcast_listings: int = BROADCAST_LIST
     return spark.table(name)
 
 
-def _quotes(spark: SparkSession, landing: str, stocks: DataFrame, broadcast_listings: int = BROADCAST_LISTINGS) -> DataFrame:
-    # Each micro-batch holds at most max_files of bars, which bounds the rows
-    # one ticker can bring to a task; the join needs no salting.
-    bars = read_bar_stream(spark, landing).select(*BAR_COLUMNS)
-    dim = frozen_dimension(stocks, broadcast_listings)
-    return join_dimension(bars, dim, witness="date").select(*QUOTE_COLUMNS)
+def _quotes(spark: SparkSession, landing: str, stocks: DataFrame, max_files: int) -> DataFrame:
+    # A micro-batch's files bound the rows one ticker can bring to a task.
+    bars = read_bar_stream(spark, landing, max_files).select(*BAR_COLUMNS)
+    return join_dimension(bars, frozen_dimension(stocks), witness="date").select(*QUOTE_COLUMNS)
 
 
-def read_bar_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
+def read_bar_stream(spark: SparkSession, landing: str, max_files: int = MAX_FILES) -> DataFrame:
     """Bars arriving as Parquet files under ``landing``, oldest file first."""
     return (
         spark.readStream.schema(PRICES)
@@ -92,68 +82,72 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def start_prepare_quotes(
     spark: SparkSession, landing: str, stocks: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-    broadcast_listings: int = BROADCAST_LISTINGS,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Enrich arriving bars with their company and append them to the quotes folder ``sink``."""
-    quotes = _quotes(spark, landing, stocks, broadcast_listings).select(*QUOTE_COLUMNS)
+    quotes = _quotes(spark, landing, stocks, max_files)
     return _start(quotes.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
 
 
-def first_copies(bars: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Each bar once: later copies (same ``seq``) are dropped with state bounded by ``delay``."""
-    return bars.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["seq"])
-
-
 def start_dedupe_prices(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Append the first copy of every arriving bar to the clean folder ``sink``."""
-    clean = first_copies(read_bar_stream(spark, landing)).select(*PRICE_COLUMNS)
-    return _start(clean.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
+    bars = read_bar_stream(spark, landing, max_files).select(*PRICE_COLUMNS)
+    return _start(bars.writeStream.foreachBatch(changelog.first_copy_writer(sink)), checkpoint, available_now)
 
 
 def start_invalid_price_rows(
-    spark: SparkSession, landing: str, quarantine: str, clean: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, quarantine: str, clean: str, checkpoint: str, available_now: bool = True,
+    max_files: int = MAX_FILES,
 ) -> list[StreamingQuery]:
     """Send failing bars (once each, with their reasons) to ``quarantine`` and the rest to ``clean``.
 
     Two queries share the source, each with its own progress under ``checkpoint``.
     """
-    bars = first_copies(read_bar_stream(spark, landing)).withColumn("reasons", failed_checks())
+    bars = read_bar_stream(spark, landing, max_files).withColumn("reasons", failed_checks())
     bad = bars.where(F.size("reasons") > 0).select("seq", "ticker", "date", "reasons")
     good = bars.where(F.size("reasons") == 0).select(*PRICE_COLUMNS)
     return [
-        _start(bad.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine", available_now),
-        _start(good.writeStream.format("parquet").option("path", clean), f"{checkpoint}/clean", available_now),
+        _start(rows.writeStream.foreachBatch(changelog.first_copy_writer(sink)), f"{checkpoint}/{name}", available_now)
+        for rows, sink, name in ((bad, quarantine, "quarantine"), (good, clean, "clean"))
     ]
 
 
 def start_latest_price_per_day(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Maintain, per ``(ticker, date)``, the bar with the greatest ``(loaded_at, seq)`` in ``table``."""
-    bars = read_bar_stream(spark, landing)
-    latest = bars.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*PRICE_COLUMNS), F.struct("loaded_at", "seq")).alias("bar")
-    ).select("bar.*")
-    writer = latest.writeStream.outputMode("update").foreachBatch(changelog.upsert_writer(table))
-    return _start(writer, checkpoint, available_now)
+    keep = changelog.upsert_writer(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.groupBy("ticker", "date").agg(F.max_by(F.struct(*PRICE_COLUMNS), _version()).alias("bar"))
+        keep(latest.select("bar.*"), batch_id)
+
+    return _start(read_bar_stream(spark, landing, max_files).writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def _version() -> Column:
+    return F.struct("loaded_at", "seq")
 
 
 def read_latest_price_per_day(spark: SparkSession, table: str) -> DataFrame:
-    return changelog.read_current(spark, table, ["ticker", "date"], PRICE_COLUMNS)
+    return changelog.read_current(spark, table, ["ticker", "date"], PRICE_COLUMNS, _version())
 
 
 def compact_latest_price_per_day(spark: SparkSession, table: str) -> int | None:
     """Snapshot the maintained latest-bar table (run between stream batches or after a stop)."""
-    return changelog.compact(spark, table, ["ticker", "date"], PRICE_COLUMNS)
+    return changelog.compact(spark, table, ["ticker", "date"], PRICE_COLUMNS, _version())
 
 
 def start_ticker_year_stats(
-    spark: SparkSession, landing: str, stocks: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, stocks: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Keep the ticker-year report in ``table`` up to date; late bars update their ticker-year."""
-    quotes = _quotes(spark, landing, stocks)
+    quotes = _quotes(spark, landing, stocks, max_files)
     close = F.col("close")
     has_close = close.isNotNull()
     stats = quotes.groupBy("ticker", year_of("date").alias("year")).agg(
@@ -183,10 +177,11 @@ INDUSTRY_COLUMNS = [
 
 
 def start_industry_year_report(
-    spark: SparkSession, landing: str, stocks: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, stocks: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Keep the industry-year report in ``table`` up to date as bars arrive."""
-    quotes = _quotes(spark, landing, stocks)
+    quotes = _quotes(spark, landing, stocks, max_files)
     rows = quotes.select(
         normalize_category("sector").alias("sector"),
         normalize_category("industry").alias("industry"),

@@ -23,18 +23,18 @@ def scale_folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="stockyard-test-")
+    # A session without a checkpoint folder keeps job state in its warehouse.
+    warehouse = tempfile.mkdtemp(prefix="stockyard-test-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("stockyard-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", warehouse)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

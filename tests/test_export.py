@@ -121,3 +121,27 @@ def test_csv_round_trip_keeps_text(spark):
     sinks.write_csv(df, path, header=True)
     back = sinks.read_committed_csv(spark, path, QUOTES, header=True)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_empty_ticker_and_very_long_name_parse(spark):
+    name = 'a "quoted", name ' * 6000
+    texts = [
+        ",1,2,3,4,5,6,2017-03-01,NYSE,Name,Tech,Software",
+        'ABC,1,2,3,4,5,6,2017-03-01,NYSE,"' + name.replace('"', '""') + '",,',
+        '"",1,2,3,4,5,6,2017-03-01,NYSE,,"",N/A',
+    ]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file string, line_no long, line string")
+    rows = export.parse_quote_lines(lines).orderBy("line_no").collect()
+    assert [(r["ticker"], r["name"], r["sector"]) for r in rows] == [(None, "Name", "Tech"), ("ABC", name, None), (None, None, None)]
+
+
+def test_each_line_is_split_once(spark, sf0001):
+    plan = export.parse_quote_lines(read_quote_lines(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_inferred_types_are_those_of_valid_lines(spark, sf001):
+    inferred = export.read_export_inferred(spark, read_quote_lines(spark, sf001), work_path(spark, "inferred-types"))
+    types = dict(inferred.dtypes)
+    assert {types[c] for c in ("open", "close", "adj_close", "low", "high", "volume")} == {"double"}
+    assert types["date"] == "date"

@@ -59,13 +59,6 @@ def test_caller_filter_reaches_the_scan(frames):
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date," in plan
 
 
-def test_large_company_table_joins_on_salted_keys(spark, frames):
-    prices, stocks = frames
-    quotes = prepare.quotes_from(prices, stocks, rows_per_task=500, broadcast_listings=0)
-    plan = quotes._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan and "Join Inner" in plan
-
-
 def test_bucketed_companies_are_not_shuffled(spark, frames):
     from stockyard.streaming.prices import frozen_dimension
 
@@ -73,7 +66,7 @@ def test_bucketed_companies_are_not_shuffled(spark, frames):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        dim = frozen_dimension(stocks, broadcast_listings=0)
+        dim = frozen_dimension(stocks)
         joined = prepare.join_dimension(prices.select("ticker", "date", "close"), dim, "date")
         plan = joined._jdf.queryExecution().executedPlan().toString()
         # Only the bars are shuffled to meet the bucketed table.

@@ -69,18 +69,29 @@ def test_clean_names_keeps_length(spark, odd):
     assert sorted(map(str, pairs[0])) == sorted(map(str, pairs[1]))
 
 
-def test_salted_join_equals_plain_join(spark, sf001):
+def test_dominant_ticker_is_split_over_tasks(spark, sf001):
+    """Without a broadcast, one ticker's bars must not meet in one join task."""
     prices, stocks = read_prices(spark, sf001), read_stocks(spark, sf001)
-    plain = prepare.quotes_from(prices, stocks)
-    # Force the large-table path and treat every ticker above 500 bars as hot.
-    salted = prepare.quotes_from(prices, stocks, rows_per_task=500, broadcast_listings=0)
-    assert salted.count() == plain.count()
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    hot = prepare.hot_tickers(prices, rows_per_task=500, fraction=0.2).collect()
-    assert hot and all(r._salts >= 2 for r in hot)
-
-
-def test_salted_join_still_refuses_repeated_listing(spark, odd):
-    prices, stocks = read_prices(spark, odd), read_stocks(spark, odd)
-    with pytest.raises(PySparkException, match="company listings"):
-        prepare.quotes_from(prices, stocks, rows_per_task=500, broadcast_listings=0).collect()
+    ticker = stocks.join(prices, "ticker", "left_semi").first()["ticker"]
+    hot = prices.withColumn("ticker", F.when(F.col("seq") % 10 < 9, ticker).otherwise(F.col("ticker"))).repartition(8)
+    listed = stocks.dropDuplicates(["ticker"])
+    plain = prepare.quotes_from(hot, listed)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        path = work_path(spark, "split-join")
+        prepare.quotes_from(hot, listed).withColumn("task", F.spark_partition_id()).write.parquet(path)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    tasks = spark.read.parquet(path).where(F.col("ticker") == ticker).groupBy("task").count().collect()
+    assert len(tasks) > 1
+    assert sum(t["count"] for t in tasks) == plain.where(F.col("ticker") == ticker).count()

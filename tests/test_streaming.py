@@ -9,6 +9,7 @@ from stockyard.operators import cleaning, industry, prepare, ticker_year
 from stockyard.plans import incremental
 from stockyard.session import work_path
 from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
+from stockyard.streaming import changelog
 from stockyard.streaming import export as export_stream
 from stockyard.streaming import prices as price_stream
 from tests.conftest import check_against_sql
@@ -54,14 +55,14 @@ def test_streaming_dedupe(spark, staged):
     folder = staged[0]
     sink, cp = work_path(spark, "d"), work_path(spark, "cp")
     run_in_two_waves(spark, staged, lambda l: [price_stream.start_dedupe_prices(spark, l, sink, cp)])
-    check_against_sql(spark.read.parquet(sink), folder, cleaning.DEDUPE_PRICE_ROWS_SQL)
+    check_against_sql(changelog.read_appended(spark, sink), folder, cleaning.DEDUPE_PRICE_ROWS_SQL)
 
 
 def test_streaming_invalid_rows(spark, staged):
     folder = staged[0]
     bad, good, cp = work_path(spark, "b"), work_path(spark, "g"), work_path(spark, "cp")
     run_in_two_waves(spark, staged, lambda l: price_stream.start_invalid_price_rows(spark, l, bad, good, cp))
-    check_against_sql(spark.read.parquet(bad), folder, cleaning.INVALID_PRICE_ROWS_SQL)
+    check_against_sql(changelog.read_appended(spark, bad), folder, cleaning.INVALID_PRICE_ROWS_SQL)
     total = read_prices(spark, folder).dropDuplicates(["seq"]).count()
     assert spark.read.parquet(bad).count() + spark.read.parquet(good).count() == total
 
@@ -99,7 +100,7 @@ def test_streaming_parse_lines(spark, sf0001):
         for q in export_stream.start_parse_quote_lines(spark, landing, quotes, bad, cp):
             q.awaitTermination()
     check_against_sql(spark.read.parquet(quotes), sf0001, export.PARSE_QUOTE_LINES_SQL)
-    check_against_sql(spark.read.parquet(bad), sf0001, export.QUARANTINE_QUOTE_LINES_SQL)
+    check_against_sql(changelog.read_appended(spark, bad), sf0001, export.QUARANTINE_QUOTE_LINES_SQL)
 
 
 def test_incremental_runs_repeated_and_split(spark, staged):
@@ -192,17 +193,34 @@ def test_streams_over_odd_copies(spark, odd):
         for q in price_stream.start_invalid_price_rows(spark, landing, bad, good, cp2):
             q.awaitTermination()
         price_stream.start_latest_price_per_day(spark, landing, latest, cp3).awaitTermination()
-    check_against_sql(spark.read.parquet(clean), odd, cleaning.DEDUPE_PRICE_ROWS_SQL)
-    check_against_sql(spark.read.parquet(bad), odd, cleaning.INVALID_PRICE_ROWS_SQL)
+    check_against_sql(changelog.read_appended(spark, clean), odd, cleaning.DEDUPE_PRICE_ROWS_SQL)
+    check_against_sql(changelog.read_appended(spark, bad), odd, cleaning.INVALID_PRICE_ROWS_SQL)
     check_against_sql(price_stream.read_latest_price_per_day(spark, latest), odd, cleaning.LATEST_PRICE_PER_DAY_SQL)
 
 
-def test_streaming_prepare_with_bucketed_companies(spark, staged):
-    folder = staged[0]
-    stocks = read_stocks(spark, folder)
-    sink, cp = work_path(spark, "bq"), work_path(spark, "bcp")
-    run_in_two_waves(
-        spark, staged,
-        lambda l: [price_stream.start_prepare_quotes(spark, l, stocks, sink, cp, broadcast_listings=0)],
-    )
-    check_against_sql(spark.read.parquet(sink), folder, prepare.PREPARE_QUOTES_SQL)
+def test_files_landing_out_of_order_lose_no_bar(spark, staged):
+    folder, prices, cuts = staged
+    landing, clean, cp = work_path(spark, "late"), work_path(spark, "late-clean"), work_path(spark, "late-cp")
+    for k in (1, 2, 3, 0):
+        land(prices, landing, cuts[k], cuts[k + 1], k)
+        price_stream.start_dedupe_prices(spark, landing, clean, cp).awaitTermination()
+    check_against_sql(changelog.read_appended(spark, clean), folder, cleaning.DEDUPE_PRICE_ROWS_SQL)
+
+
+def test_upsert_takes_bars_that_arrive_later_in_a_merged_year(spark, staged):
+    folder, prices, cuts = staged
+    root = work_path(spark, "mid-year")
+    incremental.upsert_daily_prices(spark, prices.where(F.col("seq") <= cuts[2]), root, unit="year")
+    incremental.upsert_daily_prices(spark, prices, root, unit="year")
+    check_against_sql(incremental.read_curated_prices(spark, root), folder, cleaning.LATEST_PRICE_PER_DAY_SQL)
+
+
+def test_stop_before_the_first_record_and_second_compaction(spark, staged):
+    folder, prices, _ = staged
+    stocks, root = read_stocks(spark, folder), work_path(spark, "first-stop")
+    # A first run that stopped while writing its commit record leaves an empty folder.
+    spark.createDataFrame([], "value string").write.text(f"{root}/commits")
+    incremental.incremental_prepare_quotes(spark, prices, stocks, root)
+    for _ in range(2):
+        incremental.compact(spark, root)
+    check_against_sql(incremental.read_incremental_quotes(spark, root), folder, prepare.PREPARE_QUOTES_SQL)
