@@ -111,6 +111,10 @@ def differing_bits(left: str, right: str) -> Column:
     return sum((F.bit_count(F.col(left)[k].bitwiseXOR(F.col(right)[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
 
 
+def first_shared_band(left: str, right: str) -> Column:
+    return F.coalesce(*(F.when(F.col(left)[k] == F.col(right)[k], F.col(left)[k]) for k in range(BANDS)))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, its smallest reachable id, for every id in ``links(a, b)``.
 
@@ -176,11 +180,13 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
             )
             pairs = bits.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
         else:
-            rows = open_bands.select("band", "id", "component").join(sketches, "id")
-            left = rows.toDF("a", "band", "left_component", "left")
-            right = rows.toDF("b", "band", "right_component", "right")
+            rows = open_bands.select("band", "id", "component").join(sketches, "id").join(classes.select("id", "bands"), "id")
+            left = rows.toDF("a", "band", "left_component", "left", "left_bands")
+            right = rows.toDF("b", "band", "right_component", "right", "right_bands")
             crossing = left.join(right, "band").filter(F.col("left_component") < F.col("right_component"))
-            pairs = crossing.filter(differing_bits("left", "right") <= limit).select("a", "b").distinct()
+            alike = crossing.filter(differing_bits("left", "right") <= limit)
+            # Two documents meet in every band they share; only the first counts.
+            pairs = alike.filter(F.col("band") == first_shared_band("left_bands", "right_bands")).select("a", "b")
         # Links join whole components, so only components take part in the search.
         linked = (
             confirmed(pairs, sets)
