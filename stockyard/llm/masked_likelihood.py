@@ -63,19 +63,25 @@ class Network:
         values = values.astype(np.float32)
         return cls(values[:a].reshape(len(REACH), TOKENS + 1, WIDTH).copy(), values[a : a + b].reshape(WIDTH, TOKENS).copy(), values[a + b :].copy())
 
-    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values, and the log-probability of every token, given the neighbours."""
+    def predict(self, around: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hidden values, the weight of every token, and the log-probability of the real ones.
+
+        A token's probability is its share of the weights in its row.
+        """
         hidden = np.tanh(sum(self.neighbours[k][around[k]] for k in range(len(REACH))))
-        scores = hidden @ self.output + self.bias
+        scores = hidden @ self.output
+        scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        real = scores[np.arange(len(tokens)), tokens]
+        np.exp(scores, out=scores)
+        total = scores.sum(axis=1)
+        return hidden, scores, real - np.log(total)
 
     def learn(self, around: np.ndarray, tokens: np.ndarray) -> None:
         """One gradient step on a batch."""
-        hidden, logs = self.predict(around)
-        error = np.exp(logs)
-        error[np.arange(len(tokens)), tokens] -= 1
-        error *= RATE / len(tokens)
+        hidden, error, _ = self.predict(around, tokens)
+        error *= (RATE / len(tokens)) / error.sum(axis=1, keepdims=True)
+        error[np.arange(len(tokens)), tokens] -= RATE / len(tokens)
         back = (error @ self.output.T) * (1 - hidden**2)
         self.output -= hidden.T @ error
         self.bias -= error.sum(axis=0)
@@ -167,7 +173,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             logs = np.empty(len(tokens))
             for at in range(0, len(tokens), STEP):
                 part = tokens[at : at + STEP]
-                logs[at : at + STEP] = network.predict(around[:, at : at + STEP])[1][np.arange(len(part)), part]
+                logs[at : at + STEP] = network.predict(around[:, at : at + STEP], part)[2]
             sums = np.bincount(np.repeat(np.arange(len(counts)), counts), weights=logs, minlength=len(counts))
             yield pa.record_batch([block[0], pa.array(counts, pa.int64()), sums], names=["doc_id", "n_tokens", "log_likelihood"])
 
