@@ -10,7 +10,9 @@ Documents with equal sets form one class and are compared once.  A band shared
 by many documents is not expanded into pairs: in each round every document meets
 a few elected leaders and is compared with the most similar one, and bands that
 lie within one group drop out.  What remains parted after the rounds is compared
-across groups in full, so no link is given up.
+across groups in full, so no link is given up.  There a second bitmap, the parity
+of the whole set, rules pairs out with certainty: two sets differ in at least as
+many shingles as their bitmaps do in bits.
 """
 
 from __future__ import annotations
@@ -63,13 +65,19 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
 
 
+def set_parity(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles that hash to each bit, as 64-bit words."""
+    bits = (shingles >> np.uint64(64 - int(math.log2(SKETCH_BITS)))).astype(np.int64)
+    return np.packbits((np.bincount(bits, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def most_differing_bits(similarity: float) -> int:
     """Bits in which the sketches of two sets of that similarity are expected to differ."""
     return int(SKETCH_BITS / 2 * (1 - math.exp(-4 * SAMPLES * (1 - similarity) / SKETCH_BITS)))
 
 
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, content, bands, sketch``.
+    """One row per document: ``doc_id, n_shingles, content, bands, sketch, parity``.
 
     ``content`` is a digest of the set of shingles.  Documents without words have
     an empty set and no bands.
@@ -82,16 +90,16 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
                 shingles = shingle_set(text, words)
                 samples = minhash(shingles)
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                rows.append((len(shingles), digest, band_keys(samples) if len(shingles) else [], odd_sketch(samples)))
-            sizes, digests, bands, sketches = zip(*rows, strict=True) if rows else ([], [], [], [])
+                rows.append((len(shingles), digest, band_keys(samples) if len(shingles) else [], odd_sketch(samples), set_parity(shingles)))
+            sizes, digests, *arrays = zip(*rows, strict=True) if rows else ([], [], [], [], [])
             numbers = pa.list_(pa.int64())
             yield pa.record_batch(
-                [batch[0], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, numbers), pa.array(sketches, numbers)],
-                names=["doc_id", "n_shingles", "content", "bands", "sketch"],
+                [batch[0], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *(pa.array(a, numbers) for a in arrays)],
+                names=["doc_id", "n_shingles", "content", "bands", "sketch", "parity"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, content binary, bands array<long>, sketch array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, content binary, bands array<long>, sketch array<long>, parity array<long>")
 
 
 def shingle_arrays(docs: DataFrame, words: int) -> DataFrame:
@@ -148,7 +156,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def link_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     """``id`` and ``component`` of every class that has a link to another.
 
-    ``classes`` has ``id, bands, sketch``, one row per distinct set.
+    ``classes`` has ``id, n_shingles, bands, sketch, parity``, one row per distinct set.
     """
     banded = classes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").count().filter("count > 1").select("band")
@@ -163,7 +171,7 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     for step in range(LEADER_ROUNDS + 1):
         grouped = members.join(groups, "id")
         parted = grouped.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("id", "band", F.lit(step)), "id", "component")).alias("leader"),
+            F.min(F.struct(F.xxhash64("id", F.lit(step)), "id", "component")).alias("leader"),
             F.min("component").alias("least"),
             F.max("component").alias("most"),
         )
@@ -180,11 +188,14 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
             )
             pairs = bits.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
         else:
-            rows = open_bands.select("band", "id", "component").join(sketches, "id").join(classes.select("id", "bands"), "id")
-            left = rows.toDF("a", "band", "left_component", "left", "left_bands")
-            right = rows.toDF("b", "band", "right_component", "right", "right_bands")
+            rows = open_bands.select("band", "id", "component").join(classes, "id").select("id", "band", "component", "sketch", "bands", "parity", "n_shingles")
+            left = rows.toDF("a", "band", "left_component", "left", "left_bands", "left_parity", "left_size")
+            right = rows.toDF("b", "band", "right_component", "right", "right_bands", "right_parity", "right_size")
             crossing = left.join(right, "band").filter(F.col("left_component") < F.col("right_component"))
-            alike = crossing.filter(differing_bits("left", "right") <= limit)
+            # Sets at the least similarity differ in (1 - s) / (1 + s) of their summed sizes.
+            most = (100 - SIMILARITY_PERCENT) * (F.col("left_size") + F.col("right_size"))
+            possible = crossing.filter((100 + SIMILARITY_PERCENT) * differing_bits("left_parity", "right_parity") <= most)
+            alike = possible.filter(differing_bits("left", "right") <= limit)
             # Two documents meet in every band they share; only the first counts.
             pairs = alike.filter(F.col("band") == first_shared_band("left_bands", "right_bands")).select("a", "b")
         # Links join whole components, so only components take part in the search.
@@ -212,9 +223,9 @@ def group_documents(docs: DataFrame, words: int = 5) -> DataFrame:
     """
     sketched = stored(sketch_documents(docs, words), "sketches")
     linkable = sketched.filter("n_shingles > 0 and doc_id is not null")
-    first = F.min(F.struct("doc_id", "bands", "sketch")).alias("first")
+    first = F.min(F.struct("doc_id", "n_shingles", "bands", "sketch", "parity")).alias("first")
     classes = stored(
-        linkable.groupBy("content").agg(first).select("content", F.col("first.doc_id").alias("id"), "first.bands", "first.sketch"), "classes"
+        linkable.groupBy("content").agg(first).select("content", "first.*").withColumnRenamed("doc_id", "id"), "classes"
     )
     groups = link_classes(docs, classes, words)
     components = classes.select("content", "id").join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
