@@ -60,6 +60,12 @@ def positions_within(df: DataFrame, keys: list[str], order: list[Column], partit
 
 
 TIE = "_copy"
+ROWS_PER_PARTITION = 2_000_000
+
+
+def _partitions_for(prices: DataFrame) -> int:
+    """Enough range partitions for the bars; Parquet answers the count from its file footers."""
+    return max(shuffle_partitions(prices.sparkSession), prices.count() // ROWS_PER_PARTITION)
 
 
 def _daily_rows(prices: DataFrame, stocks: DataFrame, measure_name: str, measure: Column) -> DataFrame:
@@ -82,7 +88,7 @@ def rank_daily_gains(prices: DataFrame, stocks: DataFrame, partitions: int | Non
     """Every quotes row with its position by gain (descending, NULL last), then ticker, then date."""
     rows = _daily_rows(prices, stocks, "gain", daily_gain())
     order = [F.desc_nulls_last("gain"), F.asc("ticker"), F.asc("date"), F.asc(TIE)]
-    ranked = positions_within(rows, INDUSTRY_KEYS, order, partitions)
+    ranked = positions_within(rows, INDUSTRY_KEYS, order, partitions or _partitions_for(prices))
     return ranked.select(*INDUSTRY_KEYS, "ticker", "date", "gain", "position")
 
 
@@ -90,7 +96,7 @@ def rank_daily_volumes(prices: DataFrame, stocks: DataFrame, partitions: int | N
     """Every quotes row with its position by volume (descending, NULL last), then ticker, then date."""
     rows = _daily_rows(prices, stocks, "volume", F.col("volume"))
     order = [F.desc_nulls_last("volume"), F.asc("ticker"), F.asc("date"), F.asc(TIE)]
-    ranked = positions_within(rows, INDUSTRY_KEYS, order, partitions)
+    ranked = positions_within(rows, INDUSTRY_KEYS, order, partitions or _partitions_for(prices))
     return ranked.select(*INDUSTRY_KEYS, "ticker", "date", "volume", "position")
 
 

@@ -38,6 +38,7 @@ def ticker_year_summary(rows: DataFrame, *, by_arrival: bool = False, with_name:
         F.min("low").alias("low"),
         F.max("high").alias("high"),
         F.avg("volume").alias("average_volume"),
+        F.sum("volume").alias("total_volume"),
         F.min_by(close, F.when(has_close, F.struct("date", close))).alias("first_close"),
         F.max_by(close, F.when(has_close, F.struct("date", -close))).alias("last_close"),
         F.min(close).alias("min_close"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.cli import submit
-from stockyard.operators import approx, augment, cleaning, industry, prepare, ranking, ticker_year
+from stockyard.operators import approx, augment, cleaning, history, industry, prepare, ranking, ticker_year
 from stockyard.plans import jobs
 from stockyard.session import work_path
 from stockyard.sources import export, sinks
@@ -191,6 +191,20 @@ def industry_year_report_ranked(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.industry_year_report_ranked(prices, stocks)
 
 
+def monthly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return history.monthly_price_bars(read_prices(spark, folder))
+
+
+def rising_year_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return history.rising_year_streaks(prices, stocks)
+
+
+def industry_company_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return history.industry_company_ranking(prices, stocks)
+
+
 # ------------------------------------------------------------------ export
 
 def parse_quote_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from stockyard.operators import augment, cleaning, industry, prepare, ranking, ticker_year
+from stockyard.operators import augment, cleaning, history, industry, prepare, ranking, ticker_year
 from stockyard.plans import batch
 from stockyard.sources import export
 from tests.conftest import check_against_sql
@@ -58,6 +58,9 @@ CASES = {
     "quote_column_moments": augment.QUOTE_COLUMN_MOMENTS_SQL,
     "submit_report": industry.INDUSTRY_YEAR_REPORT_SQL,
     "ticker_year_missing_days": cleaning.TICKER_YEAR_MISSING_DAYS_SQL,
+    "monthly_price_bars": history.MONTHLY_PRICE_BARS_SQL,
+    "rising_year_streaks": history.RISING_YEAR_STREAKS_SQL,
+    "industry_company_ranking": history.INDUSTRY_COMPANY_RANKING_SQL,
 }
 
 
