@@ -14,6 +14,11 @@ Jobs:
   industry_report_all_years    tab-separated lines
   ticker_year_report_from_export    the ticker-year job over the raw CSV export lines
   industry_year_report_from_export  the industry-year job over the raw CSV export lines
+  ticker_year_report_arrival   the ticker-year report with the change taken by arrival order
+  ticker_year_report_range     the ticker-year report with the change from lowest to highest close
+  ticker_year_report_from_csv    the ticker-year report; --input names quotes CSV files with a header
+  industry_year_report_from_csv  the industry-year report; --input as above
+  augment_csv                  as augment; --input as above
   invalid_price_rows           quarantine table (Parquet) of bars failing validity checks
 """
 
@@ -24,8 +29,11 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockyard.operators import ticker_year
 from stockyard.plans import jobs
+from stockyard.schema import QUOTES
 from stockyard.session import build_session, size_shuffles
+from stockyard.sources import files
 
 DEFAULT_SEED = 20180824
 
@@ -36,6 +44,12 @@ def _augment(spark, folder, output, n, seed):
     return jobs.run_augment_quotes(spark, folder, n, seed, f"{output}/combined", f"{output}/synthetic")
 
 
+def _augment_csv(spark, path, output, n, seed):
+    if n is None:
+        raise SystemExit("augment_csv needs --n")
+    return jobs.write_augmented(files.read_csv(spark, path, QUOTES), n, seed, f"{output}/combined", f"{output}/synthetic")
+
+
 JOBS = {
     "prepare": lambda spark, i, o, n, s: jobs.run_prepare_quotes(spark, i, o),
     "augment": _augment,
@@ -51,6 +65,15 @@ JOBS = {
     "industry_year_report_from_export": lambda spark, i, o, n, s: jobs.run_industry_year_report_from_export(
         spark, i, f"{o}/report", f"{o}/quarantine"
     ),
+    "ticker_year_report_arrival": lambda spark, i, o, n, s: jobs.run_ticker_year_report(
+        spark, i, o, ticker_year.ticker_year_stats_arrival
+    ),
+    "ticker_year_report_range": lambda spark, i, o, n, s: jobs.run_ticker_year_report(
+        spark, i, o, ticker_year.ticker_year_stats_range
+    ),
+    "ticker_year_report_from_csv": lambda spark, i, o, n, s: jobs.run_ticker_year_report_from_csv(spark, i, o),
+    "industry_year_report_from_csv": lambda spark, i, o, n, s: jobs.run_industry_year_report_from_csv(spark, i, o),
+    "augment_csv": _augment_csv,
     "invalid_price_rows": lambda spark, i, o, n, s: jobs.run_invalid_price_rows(spark, i, o),
 }
 
@@ -58,7 +81,7 @@ JOBS = {
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="stockyard", description="Run a stockyard job.")
     p.add_argument("job", choices=sorted(JOBS))
-    p.add_argument("--input", required=True, help="folder holding the raw tables")
+    p.add_argument("--input", required=True, help="folder holding the raw tables, or quotes CSV files")
     p.add_argument("--output", required=True, help="output folder (replaced, or created new)")
     p.add_argument("--n", type=int, default=None, help="synthetic rows to add (augment)")
     p.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the synthetic rows (augment)")

@@ -41,9 +41,12 @@ def run_prepare_quotes(spark: SparkSession, folder: str, output: str, clean_name
     return sinks.read_committed_parquet(spark, output)
 
 
-def run_ticker_year_report(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Replace ``output`` with the ticker-year report as headerless CSV."""
-    report = ticker_year.ticker_year_stats(read_prices(spark, folder), read_stocks(spark, folder))
+def run_ticker_year_report(spark: SparkSession, folder: str, output: str, report_of=ticker_year.ticker_year_stats) -> DataFrame:
+    """Replace ``output`` with the ticker-year report as headerless CSV.
+
+    ``report_of`` chooses how the yearly change is taken: by date, by arrival or over the range.
+    """
+    report = report_of(read_prices(spark, folder), read_stocks(spark, folder))
     sinks.write_csv(report, output, header=False)
     return sinks.read_committed_csv(spark, output, TICKER_YEAR_REPORT, header=False)
 
@@ -129,6 +132,20 @@ def run_industry_year_report_from_export(spark: SparkSession, folder: str, outpu
     return industry.order_report(sinks.read_committed_csv(spark, output, INDUSTRY_YEAR_REPORT, header=False))
 
 
+def run_ticker_year_report_from_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """The ticker-year report over quotes CSV files with a header; replaces ``output``."""
+    report = ticker_year.ticker_year_stats_from_quotes(files.read_csv(spark, path, QUOTES))
+    sinks.write_csv(report, output, header=False)
+    return sinks.read_committed_csv(spark, output, TICKER_YEAR_REPORT, header=False)
+
+
+def run_industry_year_report_from_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """The ordered industry-year report over quotes CSV files with a header; replaces ``output``."""
+    report = industry.industry_year_report_from_quotes(files.read_csv(spark, path, QUOTES))
+    sinks.write_csv(report, output, header=False)
+    return industry.order_report(sinks.read_committed_csv(spark, output, INDUSTRY_YEAR_REPORT, header=False))
+
+
 def run_export_quotes_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Replace ``output`` with the quotes table as CSV with a header; return it read back."""
     prices, stocks = read_prices(spark, folder), read_stocks(spark, folder)
@@ -165,7 +182,12 @@ def run_augment_quotes(
     """
     prices, stocks = read_prices(spark, folder), read_stocks(spark, folder)
     prepare.assert_single_listing(prices, stocks)
-    quotes = prepare.prepare_quotes(prices, stocks)
+    return write_augmented(prepare.prepare_quotes(prices, stocks), n, seed, combined, synthetic, factor)
+
+
+def write_augmented(quotes: DataFrame, n: int | None, seed: int, combined: str, synthetic: str, factor: int = 1) -> DataFrame:
+    """Write ``quotes`` with synthetic rows fitted to them, as ``run_augment_quotes`` does."""
+    spark = quotes.sparkSession
     fit = augment.fit_source(quotes)
     n = n if n is not None else max(1, factor * fit.total)
     sinks.write_parquet(augment.synthesize_quotes(quotes, n, seed, fit), synthetic)
