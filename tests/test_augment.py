@@ -7,9 +7,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from stockyard.operators import augment, prepare
+from stockyard.operators import augment, industry, prepare, ticker_year
+from stockyard.plans import batch
 from stockyard.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, QUOTE_COLUMNS
+from stockyard.session import work_path
 from stockyard.sources.tables import read_prices, read_stocks
+from tests.conftest import check_against_sql
 
 N = 20_000
 SEED = 11
@@ -88,3 +91,13 @@ def test_dense_index_splits_copies(spark, monkeypatch):
     assert sum(1 for r in indexed if r.ticker == "HOT") == 1000
     again = augment.dense_index(source.repartition(3), CATEGORICAL_COLUMNS, len(rows)).collect()
     assert sorted((r.idx, r.ticker) for r in again) == sorted((r.idx, r.ticker) for r in indexed)
+
+
+def test_augmented_reports_equal_sql_over_the_same_rows(spark, sf0001):
+    quotes, fit, n = batch._quotes_and_fit(spark, sf0001)
+    path = work_path(spark, "augmented-rows")
+    augment.augment_quotes(quotes, n, batch.AUGMENT_SEED, fit).write.parquet(path)
+    rows = f"SELECT *, NULL AS seq FROM read_parquet('{path.removeprefix('file:')}/*.parquet')"
+    change = "(last_close - first_close) / nullif(first_close, 0) * 100"
+    check_against_sql(batch.augmented_ticker_year_stats(spark, sf0001), sf0001, ticker_year._ticker_year_sql(change, quotes=rows))
+    check_against_sql(batch.augmented_industry_year_report(spark, sf0001), sf0001, industry._industry_report_sql(rows), rel=1e-6)
