@@ -6,8 +6,11 @@ tells running text from noise.  The model is trained on all documents: each task
 of a round trains a copy on its own documents, and the copies are averaged by
 the number of tokens they saw.
 
-The most frequent words of the corpus are tokens of their own.  All other words
-share tokens by their length and their outer letters.
+Every distinct word of the corpus can be predicted, in two steps.  The network
+predicts a token: the most frequent words are tokens of their own, all others
+share tokens by their length and their outer letters.  A word's share of its token
+then comes from counts over all documents, in a table that grows with the corpus.
+The product of both is the word's probability, and those of all words sum to one.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm.byte_pair import blocks
-from stockyard.llm.common import SPACE, read_table
+from stockyard.llm.common import SPACE, read_table, stored
 
 FREQUENT_WORDS = 192
 SHAPES = 64
@@ -102,28 +106,70 @@ def windows(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return around
 
 
-def tokenise(texts: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Token of every word of all texts, and the number of words of each text."""
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of all texts, one after the other, and the number of words of each text."""
     words = pc.split_pattern_regex(pc.utf8_trim(pc.ascii_lower(texts), " \t\n\v\f\r"), f"[{SPACE}]+")
     flat, counts = words.flatten(), np.diff(words.offsets.to_numpy())
     counts = np.where(pc.equal(pc.list_element(words, 0), "").to_numpy(zero_copy_only=False), 0, counts)
-    flat = flat.filter(pc.not_equal(flat, ""))
-    known = pc.fill_null(pc.index_in(flat, value_set=frequent), -1).to_numpy().astype(np.int32)
-    edges = np.frombuffer(flat.buffers()[1], np.int32)[flat.offset : flat.offset + len(flat) + 1]
-    data = np.frombuffer(flat.buffers()[2], np.uint8) if len(flat) else np.empty(0, np.uint8)
+    return flat.filter(pc.not_equal(flat, "")), counts
+
+
+def word_shapes(words: pa.Array) -> np.ndarray:
+    """A number below ``SHAPES`` for each word, from its length and its outer letters."""
+    if not len(words):
+        return np.empty(0, np.int32)
+    edges = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2], np.uint8)
     first, last = data[edges[:-1]].astype(np.int32), data[edges[1:] - 1].astype(np.int32)
-    shape = (np.minimum(np.diff(edges), 12) * 31 + first * 7 + last * 13) % SHAPES
-    return np.where(known >= 0, known, FREQUENT_WORDS + shape), counts
+    return (np.minimum(np.diff(edges), 12) * 31 + first * 7 + last * 13) % SHAPES
+
+
+def number_words(docs: DataFrame) -> DataFrame:
+    """The documents in blocks, each with its distinct ``words`` and, in ``codes``, their places in the texts."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for at, block in enumerate(blocks(batches, BLOCK_BYTES)):
+            flat, counts = split_words(block[1])
+            coded = flat.dictionary_encode()
+            codes, words = coded.indices.to_numpy().astype(np.int32), coded.dictionary
+            lists = (block[0], words, pa.array(word_shapes(words), pa.int32()), pa.array(np.bincount(codes, minlength=len(words)), pa.int64()))
+            yield pa.record_batch(
+                [
+                    pa.array([first + at], pa.int64()),
+                    pa.array([counts.astype(np.int32).tobytes()], pa.binary()),
+                    pa.array([codes.tobytes()], pa.binary()),
+                    *(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists),
+                ],
+                names=["block", "counts", "codes", "doc_ids", "words", "shapes", "times"],
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(
+        number, "block long, counts binary, codes binary, doc_ids array<long>, words array<string>, shapes array<int>, times array<long>"
+    )
 
 
-def frequent_words(docs: DataFrame) -> list[str]:
-    """The corpus's most frequent words, from counts over all documents."""
-    words = docs.select(F.explode(F.split(F.lower("text"), f"[{SPACE}]+")).alias("word")).filter("word <> ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS)
-    return [row["word"] for row in top.collect()]
+def count_words(numbered: DataFrame) -> DataFrame:
+    """``word, shape, times`` for every distinct word, counted over all documents."""
+    words = numbered.select(F.inline(F.arrays_zip("words", "shapes", "times"))).toDF("word", "shape", "times")
+    return words.groupBy("word", "shape").agg(F.sum("times").alias("times"))
 
 
-def train(docs: DataFrame, words: list[str]) -> Network:
+def frequent_words(counted: DataFrame) -> list[str]:
+    """The corpus's most frequent words."""
+    return [row["word"] for row in counted.orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS).collect()]
+
+
+def word_shares(counted: DataFrame, frequent: list[str]) -> DataFrame:
+    """``word, token, log_share`` for every distinct word: its token, and the log of its share of the token's words."""
+    ranks = counted.sparkSession.createDataFrame(list(zip(frequent, range(len(frequent)), strict=True)), "word string, rank int")
+    token = F.coalesce("rank", F.col("shape") + FREQUENT_WORDS).alias("token")
+    known = counted.join(F.broadcast(ranks), "word", "left").select("word", token, "times")
+    totals = known.groupBy("token").agg(F.sum("times").alias("total"))
+    return known.join(F.broadcast(totals), "token").select("word", "token", F.log(F.col("times") / F.col("total")).alias("log_share"))
+
+
+def train(numbered: DataFrame, words: list[str]) -> Network:
     """Train on all documents, each in one of the rounds.
 
     Every task returns one copy of the network; the copies are averaged in a
@@ -134,19 +180,23 @@ def train(docs: DataFrame, words: list[str]) -> Network:
     for step in range(ROUNDS):
         start = network.flat()
 
-        def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
+        def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = start, step: int = step) -> Iterator[pa.RecordBatch]:
             copy, seen = Network.from_flat(start), 0
-            for block in blocks(batches, BLOCK_BYTES):
-                tokens, counts = tokenise(block[1], frequent)
-                around = windows(tokens, counts)
-                for at in range(0, len(tokens), STEP):
-                    copy.learn(around[:, at : at + STEP], tokens[at : at + STEP])
-                seen += len(tokens)
+            for batch in batches:
+                for row in range(len(batch)):
+                    counts, codes = (np.frombuffer(batch[k][row].as_py(), np.int32) for k in (0, 1))
+                    known = pc.fill_null(pc.index_in(batch[2][row].values, value_set=frequent), -1).to_numpy()
+                    token = np.where(known >= 0, known, FREQUENT_WORDS + batch[3][row].values.to_numpy()).astype(np.int32)
+                    chosen = np.arange(len(counts)) % ROUNDS == step
+                    tokens = token[codes[np.repeat(chosen, counts)]]
+                    around = windows(tokens, counts[chosen])
+                    for at in range(0, len(tokens), STEP):
+                        copy.learn(around[:, at : at + STEP], tokens[at : at + STEP])
+                    seen += len(tokens)
             if seen:
                 yield pa.record_batch([pa.array([seen], pa.int64()), pa.array([copy.flat()], pa.list_(pa.float32()))], names=["seen", "network"])
 
-        part = docs.filter(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == step).select(F.lit(0).alias("key"), "text")
-        copies = part.mapInArrow(learn, "seen long, network array<float>")
+        copies = numbered.select("counts", "codes", "words", "shapes").mapInArrow(learn, "seen long, network array<float>")
         values = copies.select("seen", F.posexplode("network").alias("at", "value"))
         mean = values.groupBy("at").agg((F.sum(F.col("seen") * F.col("value")) / F.sum("seen")).alias("value"))
         averaged = mean.toArrow().sort_by("at")["value"].to_numpy()
@@ -158,26 +208,38 @@ def train(docs: DataFrame, words: list[str]) -> Network:
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_tokens, log_likelihood, mean_log_likelihood``.
 
-    ``log_likelihood`` is the sum over the tokens, natural logarithms.  Texts
+    ``log_likelihood`` is the sum over the words, natural logarithms.  Texts
     without words, null ones too, have no tokens, a sum of 0 and a null mean.
     Repeated rows are scored alike.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    words = frequent_words(texts)
-    frequent, network = pa.array(words, pa.string()), train(texts, words)
+    numbered = stored(number_words(texts), "numbered-words")
+    counted = stored(count_words(numbered), "word-counts")
+    words = frequent_words(counted)
+    network = train(numbered, words)
+
+    # Each block looks its distinct words up once, however often they stand in it.
+    places = numbered.select("block", F.posexplode("words").alias("at", "word"))
+    looked = places.join(word_shares(counted, words), "word").groupBy("block").agg(F.collect_list(F.struct("at", "token", "log_share")).alias("known"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, BLOCK_BYTES):
-            tokens, counts = tokenise(block[1], frequent)
-            around = windows(tokens, counts)
-            logs = np.empty(len(tokens))
-            for at in range(0, len(tokens), STEP):
-                part = tokens[at : at + STEP]
-                logs[at : at + STEP] = network.predict(around[:, at : at + STEP], part)[2]
-            sums = np.bincount(np.repeat(np.arange(len(counts)), counts), weights=logs, minlength=len(counts))
-            yield pa.record_batch([block[0], pa.array(counts, pa.int64()), sums], names=["doc_id", "n_tokens", "log_likelihood"])
-
-    scored = texts.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+        for batch in batches:
+            for row in range(len(batch)):
+                ids = batch[0][row].values
+                counts, codes = (np.frombuffer(batch[k][row].as_py(), np.int32) for k in (1, 2))
+                logs = np.empty(len(codes))
+                if len(codes):
+                    at, token, share = (column.to_numpy() for column in batch[3][row].values.flatten())
+                    order = np.argsort(at)
+                    tokens, logs = token[order][codes], share[order][codes]
+                    around = windows(tokens, counts)
+                    for k in range(0, len(tokens), STEP):
+                        logs[k : k + STEP] += network.predict(around[:, k : k + STEP], tokens[k : k + STEP])[2]
+                sums = np.bincount(np.repeat(np.arange(len(counts)), counts), weights=logs, minlength=len(counts))
+                yield pa.record_batch([ids, pa.array(counts, pa.int64()), pa.array(sums, pa.float64())], names=["doc_id", "n_tokens", "log_likelihood"])
+
+    found = numbered.select("block", "doc_ids", "counts", "codes").join(looked, "block", "left").drop("block")
+    scored = found.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
 
 
