@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from stockyard.llm.common import BROADCAST_ROWS, SPACE, read_table, stored
 
 # A line is boilerplate when more documents of its host hold it than both limits.
-DOCUMENTS_LIMIT = 100
+# The share decides; the count only keeps chance repeats on small hosts apart.
+DOCUMENTS_LIMIT = 2
 HOST_SHARE_LIMIT = 0.01
 # The share of a document's letters that must lie outside boilerplate lines.
 LEAST_LEFT = 0.3
