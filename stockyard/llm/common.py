@@ -44,7 +44,12 @@ def sized(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not in the one column of ``rejected``; null ids match null ids."""
-    gone = sized(stored(rejected.toDF("gone"), "rejected"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row``, a number of its own for every row, and ``doc``, the row itself; stored, so the numbers stay."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` rows whose number is not in the one column of ``rejected``."""
+    gone = sized(stored(rejected.toDF("row"), "rejected"))
+    return rows.join(gone, "row", "left_anti").select("doc.*")

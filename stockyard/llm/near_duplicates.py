@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import read_table, sized, stored, without
+from stockyard.llm.common import numbered, read_table, sized, stored, without
 from stockyard.llm.shingles import shingle_set
 
 SIMILARITY_PERCENT = 80
@@ -239,8 +239,18 @@ def group_documents(docs: DataFrame, words: int = 5) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, with all its columns."""
-    return without(docs, group_documents(docs).filter(~F.col("kept")).select("doc_id"))
+    """One document of each group, the one with the smallest id, with all its columns.
+
+    Rows are told apart by numbers of their own, so documents that share an id,
+    or have none, are compared like all others.
+    """
+    rows = numbered(docs)
+    groups = group_documents(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    others = stored(groups.filter(~F.col("kept")).select(F.col("doc_id").alias("row"), "component_id"), "grouped-rows")
+    members = others.unionAll(others.select("component_id", "component_id").distinct())
+    named = rows.select("row", F.col("doc.doc_id").alias("doc_id")).join(members, "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    return without(rows, members.join(first, "row", "left_anti").select("row"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
