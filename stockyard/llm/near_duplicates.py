@@ -10,9 +10,10 @@ Documents with equal sets form one class and are compared once.  A band shared
 by many documents is not expanded into pairs: in each round every document meets
 a few elected leaders and is compared with the most similar one, and bands that
 lie within one group drop out.  What remains parted after the rounds is compared
-across groups in full, so no link is given up.  There a second bitmap, the parity
-of the whole set, rules pairs out with certainty: two sets differ in at least as
-many shingles as their bitmaps do in bits.
+across groups in full, so a link is only missed by the small chances that bands
+and sketches leave.  There a second bitmap, the parity of the whole set, rules
+pairs out with certainty: two sets differ in at least as many shingles as their
+bitmaps do in bits.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ SIMILARITY_PERCENT = 80
 BANDS, BAND_SAMPLES = 36, 6
 SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 1024
-# Pairs whose sketches tell a similarity below this are not compared: four standard errors under 0.8.
-LEAST_ESTIMATE = 0.69
+# Pairs whose sketches tell a similarity below this are not compared.
+# That misses a link at similarity 0.8 with a chance of 2 in a million, far less than the bands do.
+LEAST_ESTIMATE = 0.65
 LEADER_ROUNDS = 3
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(0, 1 << 32, (SAMPLES, 1), np.uint32) | np.uint32(1)).astype(np.uint32)
