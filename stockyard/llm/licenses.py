@@ -52,13 +52,72 @@ SENTENCES = {
         "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
         "disclaimer in the documentation and or other materials provided with the distribution"
     ),
+    "apache-2.0-address": "http www apache org licenses license 2 0",
+    "mpl-2.0-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "isc-grant": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies"
+    ),
     "all-rights-reserved": "all rights reserved",
 }
+# Other wordings of the same sentences.
+VARIANTS = (
+    ("apache-2.0-notice", SENTENCES["apache-2.0-notice"] + " the license"),
+    ("apache-2.0-address", "https www apache org licenses license 2 0"),
+    ("mpl-2.0-notice", "this source code form is subject to the terms of the mozilla public license version 2 0"),
+    ("isc-grant", SENTENCES["isc-grant"].replace("and or distribute", "and distribute")),
+    ("mit-inclusion", SENTENCES["mit-inclusion"].replace("this permission notice", "this permission notice including the next paragraph")),
+    ("bsd-binary", SENTENCES["bsd-binary"].replace("and or other", "and other")),
+)
+# Names of licences as notices give them.
+NAMES = {
+    "MIT": r"(?:mit|expat)(?: license)?",
+    "Apache-2.0": r"apache(?: software)?(?: license)?(?: version| v)? ?(?:2 0|2|v2|v2 0)(?: license)?(?: the license)?",
+    "BSD-2-Clause": r"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: license)?",
+    "BSD-3-Clause": r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)(?: license)?",
+    "ISC": r"isc(?: license)?",
+    "MPL-2.0": r"(?:mozilla public license|mpl)(?: version| v)? 2 0",
+    "GPL-2.0": r"(?:gnu general public license|gnu gpl|gpl)(?: version| v)? (?:2|v2)(?: 0)?",
+    "GPL-3.0": r"(?:gnu general public license|gnu gpl|gpl)(?: version| v)? (?:3|v3)(?: 0)?",
+    "LGPL-2.1": r"(?:gnu lesser general public license|gnu lgpl|lgpl)(?: version| v)? (?:2|v2) 1",
+    "LGPL-3.0": r"(?:gnu lesser general public license|gnu lgpl|lgpl)(?: version| v)? (?:3|v3)(?: 0)?",
+}
+_NOTICE = (
+    r"(?:(?:this|the|all) (?:\w+ ){1,4}(?:is|are) )?(?:licensed|released|distributed|published|available|made available|provided) "
+    r"under (?:the )?(?:terms of )?(?:the )?"
+)
+_FREE = (
+    r"(?:\w+ ){1,4}is free software you can redistribute it and or modify it under the terms of the gnu %sgeneral public license "
+    r"as published by the free software foundation(?: inc)? %s"
+)
+_FAMILIES = (("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "(?:lesser |library )", "2"), ("LGPL", "lesser ", "2 1"), ("LGPL", "lesser ", "3"), ("AGPL", "affero ", "3"))
+_GRANTS = {
+    f"{family}-{version.replace(' ', '.') if ' ' in version else version + '.0'}-{ending}": _FREE % (kind, form.format(version))
+    for family, kind, version in _FAMILIES
+    for ending, form in (
+        ("or-later", "(?:either )?version {}(?: 0)?(?: of the license)? or at your option any later version"),
+        ("only", "version {}(?: 0)?(?: of the license)?"),
+    )
+}
+# Identifier and form of sentences that name a work or its owner.
+FORMS = {
+    "bsd-endorsement": (
+        r"(?:neither )?the names? of (?:\w+ ){1,12}may (?:not )?be used to endorse or promote products derived from this software "
+        r"without (?:specific )?prior written permission"
+    ),
+    **{f"{name.lower()}-named": _NOTICE + f"(?:{form})" for name, form in NAMES.items()},
+    **{f"{name.lower()}-grant": form for name, form in _GRANTS.items()},
+}
 # Licence and the sentence identifiers that make it up, in their order.
 RULES = (
+    ("BSD-3-Clause", ("bsd-use", "bsd-source", "bsd-binary", "bsd-endorsement")),
     ("BSD-2-Clause", ("bsd-use", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-inclusion")),
+    ("Apache-2.0", ("apache-2.0-notice", "apache-2.0-compliance", "apache-2.0-address")),
+    ("Apache-2.0", ("apache-2.0-compliance", "apache-2.0-address")),
     ("Apache-2.0", ("apache-2.0-notice", "apache-2.0-compliance")),
+    # The compliance sentence alone also opens the headers of other licences.
+    ("Apache-2.0", ("apache-2.0-address",)),
     ("Apache-2.0", ("apache-2.0-notice",)),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-2",)),
@@ -67,15 +126,35 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-4-notice",)),
     ("CC-BY-4.0", ("cc-by-4-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-notice",)),
+    ("MPL-2.0", ("mpl-2.0-notice",)),
+    ("ISC", ("isc-grant",)),
     ("All-Rights-Reserved", ("all-rights-reserved",)),
+    *((name, (f"{name.lower()}-named",)) for name in NAMES),
+    *((name, (f"{name.lower()}-grant",)) for name in _GRANTS),
 )
 # A word of every known sentence: texts without one hold no licence.
-HINT = r"(?i)licen[sc]|permission|redistribut|rights reserved|free software|copyright"
+HINT = r"(?i)licen[sc]|permission|redistribut|rights reserved|free software|copyright|(?:released|distributed|published|available|provided)[^a-z]+under"
 _fragment = re.compile(r"[^\n]+?(?:[.;:!?](?=\s|$)|$)", re.MULTILINE)
-_by_text = {text: name for name, text in SENTENCES.items()}
+_by_text = {text: name for name, text in SENTENCES.items()} | {text: name for name, text in VARIANTS}
+_forms = [(name, re.compile(form)) for name, form in FORMS.items()]
+# How a sentence of one of the forms begins, and how many lines it may be wrapped over.
+_form_start = re.compile(r"(?:neither )?the names? of |(?:\w+ ){1,4}is free software|(?:(?:this|the|all) (?:\w+ ){1,4}(?:is|are)\b ?)?(?:licensed|released|distributed|published|available|made|provided|$)")
+MOST_LINES = 12
 _openings = {text[: m.start()] for text in _by_text for m in re.finditer(" ", text)}
 
 
+def match_form(fragments: list[tuple[str, int, int]], at: int) -> tuple[str, int] | None:
+    """Identifier of the longest sentence of a known form that starts at a fragment, and the fragment after it."""
+    if not _form_start.match(fragments[at][0]):
+        return None
+    found, sentence = None, ""
+    for upto in range(at, min(at + MOST_LINES, len(fragments))):
+        sentence = f"{sentence} {fragments[upto][0]}".lstrip()
+        name = next((name for name, form in _forms if form.fullmatch(sentence)), None)
+        found = (name, upto + 1) if name else found
+    return found
+
+
 def licence_sentences(text: str) -> list[tuple[str, int, int]]:
     """Identifier, start and end of every known licence sentence in a text, in order."""
     fragments = []
@@ -93,6 +172,9 @@ def licence_sentences(text: str) -> list[tuple[str, int, int]]:
         if sentence in _by_text:
             named.append((_by_text[sentence], start, end))
             at = upto
+        elif form := match_form(fragments, at):
+            named.append((form[0], start, fragments[form[1] - 1][2]))
+            at = form[1]
         else:
             at += 1
     return named
