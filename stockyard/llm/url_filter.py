@@ -23,6 +23,8 @@ RULES = (
 )
 LABELLED_URLS = 20_000
 TREES, DEPTH = 12, 4
+# A suffix's share of blocked URLs is mixed with so many at the overall share.
+PRIOR_URLS = 1000
 FEATURES = ["length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "suffix_blocked", "suffix_urls"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -69,10 +71,23 @@ def lexical_features(pages: DataFrame) -> DataFrame:
     )
 
 
-def suffix_statistics(labelled: DataFrame) -> DataFrame:
-    """Per host suffix, the smoothed share of labelled URLs that are blocked, and the log of their number."""
-    blocked = F.sum((F.col("verdict") == "block").cast("long"))
-    return labelled.groupBy("suffix").agg(((blocked + 1) / (F.count("*") + 2)).alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_urls"))
+def suffix_statistics(labelled: DataFrame, overall: float) -> DataFrame:
+    """Per host suffix, the share of labelled URLs that are blocked, and the log of their number.
+
+    Each rule's URLs are held out in turn, and the share without them is drawn
+    towards the ``overall`` one.  What counts is how far all these shares lie on
+    one side of it, so no single rule decides how a whole suffix is seen.
+    """
+    blocked = F.sum((F.col("verdict") == "block").cast("long")).alias("blocked")
+    ruled = labelled.groupBy("suffix", "rule").agg(blocked, F.count("*").alias("urls"))
+    sums = ruled.groupBy("suffix").agg(
+        F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls"), F.max("urls").alias("most"), F.collect_list(F.struct("blocked", "urls")).alias("rules")
+    )
+    prior = F.lit(float(overall))
+    without = F.transform("rules", lambda rule: (F.col("blocked") - rule["blocked"] + PRIOR_URLS * prior) / (F.col("urls") - rule["urls"] + PRIOR_URLS))
+    # A suffix with one rule has nothing left: the prior itself, not a rounded quotient.
+    share = F.when(F.size("rules") > 1, F.greatest(F.array_min(without), F.least(prior, F.array_max(without)))).otherwise(prior)
+    return sums.select("suffix", share.alias("suffix_blocked"), F.log1p(F.col("urls") - F.col("most")).alias("suffix_urls"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES, labelled_urls: int = LABELLED_URLS) -> DataFrame:
@@ -91,8 +106,9 @@ def judge_urls(pages: DataFrame, rules=RULES, labelled_urls: int = LABELLED_URLS
     judged = stored(ruled, "url-features")
 
     labelled = judged.filter(F.col("rule").isNotNull())
-    suffixes = stored(suffix_statistics(labelled), "url-suffixes")
-    described = judged.join(sized(suffixes), "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_urls": 0.0})
+    overall = labelled.select(F.avg((F.col("verdict") == "block").cast("double"))).first()[0] or 0.0
+    suffixes = stored(suffix_statistics(labelled, overall), "url-suffixes")
+    described = judged.join(sized(suffixes), "suffix", "left").fillna({"suffix_blocked": overall, "suffix_urls": 0.0})
     verdicts = sorted(r["verdict"] for r in labelled.select("verdict").distinct().collect())
     if len(verdicts) < 2:
         learned = F.lit(verdicts[0] if verdicts else "allow")
