@@ -7,11 +7,11 @@ phrases with their counts, a prefix's own count comes from the stripe one word
 shorter, and the largest count among the extensions of a phrase tells whether a
 longer one subsumes it.
 
-Phrases grow by one word per pass over the texts.  A phrase can only be frequent
-when both parts that lack its first or last word are, so a pass counts just the
-phrases whose parts were frequent in the pass before.  Those are looked up in a
-bitmap of their hashes: what a clash of hashes lets through is counted for
-nothing, and nothing is missed.
+Most phrases are rare, so stripes are kept only for those that can be frequent.
+Two earlier passes find them by counting hashes: first of words and pairs, then of
+longer phrases made of frequent pairs.  The hashes with high counts make up a
+bitmap.  What a clash of hashes lets through is counted for nothing, and nothing is
+missed.
 """
 
 from __future__ import annotations
@@ -36,8 +36,9 @@ BEST = 2000
 BLOCK_BYTES = 6_000_000
 # The bitmap has 16 bits per frequent phrase, and at most 64 MB.
 FEWEST_BITS, MOST_BITS = 1 << 20, 1 << 29
-_FACTOR = 1_000_003
 _BUCKET = 1 << 15
+_HASH_BITS = 48
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # Phrases do not reach across these characters; spaces and tabs part words.
 _BREAKS = ".,;:!?\n\v\f\r"
@@ -60,97 +61,120 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     yield from ((name, _BREAK.join(texts)) for name, texts in held.items())
 
 
-def count_block(language: str, text: bytes, length: int, frequent: np.ndarray | None) -> pa.RecordBatch | None:
-    """The stripes of one block, for phrases of ``length`` words: each prefix with its next words and their counts."""
-    tokens = text.translate(_LETTERS).replace(_BREAK, b" . ").split()
-    coded = pa.array([_BREAK, *tokens], pa.binary()).dictionary_encode()
-    words, codes = coded.dictionary, coded.indices.to_numpy()[1:].astype(np.int64)
-    places = len(codes) - length + 1
-    if places <= 0:
-        return None
-    # The break has code 0.
-    breaks = np.concatenate([[0], np.cumsum(codes == 0)])
-    kept = breaks[length:] == breaks[:places]
-    if frequent is not None:
-        checksums = np.array([zlib.crc32(word) for word in words.to_pylist()], np.int64)
-        hashes = np.full(places + 1, zlib.crc32(language.encode()), np.int64)
+class Block:
+    """The words of a text as codes, and a hash of every phrase that starts at each of them."""
+
+    def __init__(self, language: str, text: bytes, longest: int) -> None:
+        tokens = text.translate(_LETTERS).replace(_BREAK, b" . ").split()
+        # Breaks have code 0, and the last word is followed by enough of them.
+        coded = pa.array([_BREAK, *tokens, *[_BREAK] * longest], pa.binary()).dictionary_encode()
+        self.language, self.words = language, coded.dictionary
+        self.codes = coded.indices.to_numpy()[1:].astype(np.int64)
+        self.size = len(tokens)
+        checksums = np.array([zlib.crc32(word) for word in self.words.to_pylist()], np.uint64)[self.codes]
+        unbroken = self.codes != 0
+        held, whole = np.full(self.size, zlib.crc32(language.encode()), np.uint64), np.ones(self.size, bool)
+        self.hashes, self.whole = [], []
+        for k in range(longest):
+            held = (held + checksums[k : k + self.size] + np.uint64(1)) * _FACTOR
+            held ^= held >> np.uint64(29)
+            whole = whole & unbroken[k : k + self.size]
+            self.hashes.append((held >> np.uint64(64 - _HASH_BITS)).astype(np.int64))
+            self.whole.append(whole)
+
+    def known(self, length: int, bitmap: np.ndarray) -> np.ndarray:
+        """Whether the phrase of ``length`` words at each place is in the bitmap."""
+        place = self.hashes[length - 1] % (8 * len(bitmap))
+        return self.whole[length - 1] & (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+    def stripes(self, length: int, starts: np.ndarray) -> pa.RecordBatch:
+        """The phrases of ``length`` words at the given places: each prefix with its next words and their counts."""
+        prefix = np.zeros(len(starts), np.int64)
         for k in range(length - 1):
-            hashes = (hashes * _FACTOR + checksums[codes[k : k + places + 1]]) % (8 * len(frequent))
-        known = (frequent[hashes >> 3] >> (hashes & 7).astype(np.uint8) & 1).astype(bool)
-        kept &= known[:-1] & known[1:]
-    starts = np.flatnonzero(kept)
-    if not len(starts):
-        return None
-    prefix = np.zeros(len(starts), np.int64)
-    for k in range(length - 1):
-        prefix = np.unique(prefix * len(words) + codes[starts + k], return_inverse=True)[1]
-    entries, first, counts = np.unique(prefix * len(words) + codes[starts + length - 1], return_index=True, return_counts=True)
-    begins = np.flatnonzero(np.diff(entries // len(words), prepend=-1))
-    offsets = pa.array(np.append(begins, len(entries)).astype(np.int32))
-    at = starts[first]
-    parts = [words.take(pa.array(codes[at[begins] + k])) for k in range(length - 1)]
-    prefixes = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""], pa.binary())
-    following = words.take(pa.array(codes[at + length - 1]))
-    return pa.record_batch(
-        [
-            pa.array([language] * len(begins), pa.string()),
-            prefixes,
-            pa.ListArray.from_arrays(offsets, following),
-            pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int64))),
-        ],
-        names=["lang", "prefix", "next", "a"],
-    )
+            prefix = np.unique(prefix * len(self.words) + self.codes[starts + k], return_inverse=True)[1]
+        entries, first, counts = np.unique(prefix * len(self.words) + self.codes[starts + length - 1], return_index=True, return_counts=True)
+        begins = np.flatnonzero(np.diff(entries // len(self.words), prepend=-1))
+        offsets = pa.array(np.append(begins, len(entries)).astype(np.int32))
+        at = starts[first]
+        parts = [self.words.take(pa.array(self.codes[at[begins] + k])) for k in range(length - 1)]
+        prefixes = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""] * len(begins), pa.binary())
+        following = self.words.take(pa.array(self.codes[at + length - 1]))
+        return self.batch(length, prefixes, pa.ListArray.from_arrays(offsets, following), pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int64))))
+
+    def batch(self, length: int, prefixes: pa.Array, following: pa.Array, counts: pa.Array) -> pa.RecordBatch:
+        columns = [pa.array([self.language] * len(prefixes), pa.string()), pa.array([length] * len(prefixes), pa.int32()), prefixes, following, counts]
+        return pa.record_batch(columns, names=["lang", "length", "prefix", "next", "a"])
 
 
-def extensions(texts: DataFrame, length: int, frequent: np.ndarray | None) -> DataFrame:
-    """``lang, prefix, next, a``: how often each word follows each prefix of ``length - 1`` words.
+def frequent_hashes(texts: DataFrame, lengths: range, least: int, pairs: np.ndarray | None = None) -> DataFrame:
+    """The hashes that phrases of the given lengths have at least ``least`` times in all; stored.
 
-    The stripes of the tasks are added up by entry, so the many words that follow
-    a common prefix are spread over tasks.
+    With ``pairs``, only phrases count whose neighbouring words are all in that bitmap.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, text in blocks(batches):
-            if (stripes := count_block(language, text, length, frequent)) is not None:
-                yield stripes
-
-    stripes = texts.mapInArrow(count, "lang string, prefix binary, next array<binary>, a array<long>")
-    entries = stripes.select("lang", F.col("prefix").cast("string"), F.inline(F.arrays_zip("next", "a")))
-    return entries.groupBy("lang", "prefix", F.col("next").cast("string").alias("next")).agg(F.sum("a").alias("a"))
-
-
-def phrase_bitmap(phrases: DataFrame) -> np.ndarray:
-    """The hashes of the phrases as a bitmap; its size has an upper limit whatever their number."""
+            block = Block(language, text, lengths[-1])
+            paired = None if pairs is None else np.append(block.known(2, pairs), np.zeros(lengths[-1], bool))
+            found = []
+            for length in lengths:
+                kept = block.whole[length - 1]
+                for k in range(length - 1 if pairs is not None else 0):
+                    kept = kept & paired[k : k + block.size]
+                found.append(block.hashes[length - 1][kept])
+            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.record_batch([hashes, counts.astype(np.int64)], names=["hash", "a"])
+
+    counted = texts.mapInArrow(count, "hash long, a long").groupBy("hash").agg(F.sum("a").alias("a"))
+    return stored(counted.filter(F.col("a") >= least).select("hash"), "frequent-hashes")
+
+
+def bitmap_of(hashes: DataFrame) -> np.ndarray:
+    """The hashes as a bitmap; its size has an upper limit whatever their number."""
     bits = FEWEST_BITS
-    while bits < min(16 * phrases.count(), MOST_BITS):
+    while bits < min(16 * hashes.count(), MOST_BITS):
         bits *= 2
-    place = F.aggregate(F.split("phrase", " "), F.crc32(F.col("lang").cast("binary")), lambda h, word: (h * _FACTOR + F.crc32(word.cast("binary"))) % bits)
-    hashed = phrases.select(place.alias("place"))
-    rows = hashed.groupBy(F.floor(F.col("place") / _BUCKET).alias("bucket")).agg(F.bitmap_construct_agg(F.col("place") % _BUCKET).alias("bits"))
+    place = F.col("hash") % bits
+    rows = hashes.groupBy(F.floor(place / _BUCKET).alias("bucket")).agg(F.bitmap_construct_agg(place % _BUCKET).alias("bits"))
     bitmap = np.zeros((bits // _BUCKET, _BUCKET // 8), np.uint8)
     for bucket, held in rows.collect():
         bitmap[bucket] = np.frombuffer(held, np.uint8)
     return bitmap.ravel()
 
 
+def extensions(texts: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
+    """``lang, length, prefix, next, a``: how often each word follows each prefix of ``length - 1`` words.
+
+    Only phrases in the bitmap are listed.  Under the empty prefix, a null next word
+    stands for all words of the language.  The stripes of the tasks are added up by
+    entry, so the many words that follow a common prefix are spread over tasks.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, text in blocks(batches):
+            block = Block(language, text, longest)
+            yield block.batch(1, pa.array([b""]), pa.array([[None]], pa.list_(pa.binary())), pa.array([[int(block.whole[0].sum())]]))
+            for length in range(1, longest + 1):
+                yield block.stripes(length, np.flatnonzero(block.known(length, frequent)))
+
+    stripes = texts.mapInArrow(count, "lang string, length int, prefix binary, next array<binary>, a array<long>")
+    entries = stripes.select("lang", "length", F.col("prefix").cast("string"), F.inline(F.arrays_zip("next", "a")))
+    return entries.groupBy("lang", "length", "prefix", F.col("next").cast("string").alias("next")).agg(F.sum("a").alias("a"))
+
+
 def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """Every phrase that occurs at least ``least`` times, and the number of words of each language.
 
     The phrases have ``lang, length, phrase, prefix, a``.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).filter("text is not null")
-    words = stored(extensions(texts, 1, None), "word-counts")
-    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    found = []
-    for length in range(1, longest + 1):
-        counted = extensions(texts, length, phrase_bitmap(found[-1])) if found else words
-        phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-        frequent = counted.filter(F.col("a") >= least).select("lang", F.lit(length).alias("length"), phrase.alias("phrase"), "prefix", "a")
-        found.append(stored(frequent, "frequent-phrases"))
-    phrases = found[0]
-    for longer in found[1:]:
-        phrases = phrases.unionAll(longer)
-    return phrases, totals
+    frequent = frequent_hashes(texts, range(1, 3), least)
+    if longest > 2:
+        frequent = frequent.unionAll(frequent_hashes(texts, range(3, longest + 1), least, bitmap_of(frequent)))
+    counted = stored(extensions(texts, longest, bitmap_of(frequent)), "phrase-counts")
+    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
+    phrases = counted.filter((F.col("a") >= least) & F.col("next").isNotNull()).select("lang", "length", phrase.alias("phrase"), "prefix", "a")
+    return phrases, counted.filter("next is null and a > 0").select("lang", F.col("a").alias("n"))
 
 
 def joined(words: Column, start: Column | int, length: Column) -> Column:
