@@ -44,6 +44,12 @@ def _augment(spark, folder, output, n, seed):
     return jobs.run_augment_quotes(spark, folder, n, seed, f"{output}/combined", f"{output}/synthetic")
 
 
+def _augment_export(spark, folder, output, n, seed):
+    if n is None:
+        raise SystemExit("augment_export needs --n")
+    return jobs.run_augment_export(spark, folder, n, seed, f"{output}/combined", f"{output}/synthetic", f"{output}/quarantine")
+
+
 def _augment_csv(spark, path, output, n, seed):
     if n is None:
         raise SystemExit("augment_csv needs --n")
@@ -73,7 +79,11 @@ JOBS = {
     ),
     "ticker_year_report_from_csv": lambda spark, i, o, n, s: jobs.run_ticker_year_report_from_csv(spark, i, o),
     "industry_year_report_from_csv": lambda spark, i, o, n, s: jobs.run_industry_year_report_from_csv(spark, i, o),
+    "ticker_year_arrival_and_range_from_export": lambda spark, i, o, n, s: (
+        jobs.run_ticker_year_arrival_and_range_from_export(spark, i, o, f"{o}/quarantine")
+    ),
     "augment_csv": _augment_csv,
+    "augment_export": _augment_export,
     "invalid_price_rows": lambda spark, i, o, n, s: jobs.run_invalid_price_rows(spark, i, o),
 }
 

@@ -9,12 +9,12 @@ instead of ``rand``/``randn``, whose streams depend on the partitioning: the
 same ``n``, ``seed`` and input give the same rows on any cluster layout.
 Normal draws use the Box-Muller transform on two hashed uniforms.
 
-Exact-size resampling needs a dense index ``0..N-1`` over the source rows.
-It is built without a global sort: copies are counted per distinct tuple,
-the distinct tuples are numbered inside hash buckets and offset by the
-counts of the buckets before them (a table with one row per bucket), and
-each tuple's range of indices is expanded in bounded chunks.  Identical rows
-are interchangeable, so the index is deterministic as a multiset of tuples.
+Resampling gives each distinct tuple a range of positions as long as its number
+of copies.  The ranges are laid out without a global sort: distinct tuples are
+numbered inside hash buckets and offset by the counts of the buckets before them
+(a table with one row per bucket).  A draw is a position.  Ranges and draws are
+cut into blocks of positions and sorted there, and every draw takes the tuple
+whose range began last.
 """
 
 from __future__ import annotations
@@ -28,10 +28,10 @@ from stockyard.functions import fill_missing_text
 from stockyard.session import ensure_checkpoint_dir
 from stockyard.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, QUOTE_COLUMNS
 
-# Rows per hash bucket of the dense index, per expanded chunk of one tuple's
-# copies, and per generated partition.
+# Rows per hash bucket of the distinct tuples, per block of positions, and per
+# generated partition.
 ROWS_PER_BUCKET = 2_000_000
-ROWS_PER_CHUNK = 1_000_000
+ROWS_PER_BLOCK = 200_000
 ROWS_PER_PARTITION = 2_000_000
 _MASK_52 = (1 << 52) - 1
 # Significant digits kept of a fitted mean or deviation.
@@ -114,11 +114,14 @@ def _fitted(fit: SourceFit, columns) -> dict[str, tuple[float, float]]:
     return {c: fit.normal(c) for c in columns}
 
 
+def _normal_draws(fitted: dict[str, tuple[float, float]], seed: int) -> list[Column]:
+    """One normal draw per fitted column, from the row's ``id``."""
+    return [(F.lit(m) + F.lit(s) * hashed_normal(seed, f"num:{c}", F.col("id"))).alias(c) for c, (m, s) in fitted.items()]
+
+
 def gaussian_columns(spark: SparkSession, fitted: dict[str, tuple[float, float]], n: int, seed: int) -> DataFrame:
     """``n`` rows (with ``id``) of independent normal draws, one column per fitted column."""
-    ids = _row_ids(spark, n)
-    draws = {c: F.lit(m) + F.lit(s) * hashed_normal(seed, f"num:{c}", F.col("id")) for c, (m, s) in fitted.items()}
-    return ids.select("id", *[v.alias(c) for c, v in draws.items()])
+    return _row_ids(spark, n).select("id", *_normal_draws(fitted, seed))
 
 
 def gaussian_numeric_draws(quotes: DataFrame, n: int, seed: int, fit: SourceFit | None = None) -> DataFrame:
@@ -129,66 +132,62 @@ def gaussian_numeric_draws(quotes: DataFrame, n: int, seed: int, fit: SourceFit
     return gaussian_columns(quotes.sparkSession, _fitted(fit, NUMERIC_COLUMNS), n, seed).select(*NUMERIC_COLUMNS)
 
 
-def dense_index(rows: DataFrame, columns: list[str], total: int) -> DataFrame:
-    """``rows`` projected on ``columns`` with ``idx`` numbering them densely ``0..total-1``.
+def position_ranges(rows: DataFrame, columns: list[str], total: int) -> DataFrame:
+    """One row per distinct tuple of ``columns``: ``start`` and ``copies`` of its range within ``0..total-1``.
 
-    Copies are counted per distinct tuple first (combined map-side), so no
-    step ever holds all copies of one tuple: distinct tuples are numbered
-    inside hash buckets with the running sum of their counts, each tuple's
-    index range is cut into chunks of at most ROWS_PER_CHUNK, and the chunks,
-    spread by hash, expand into their index rows in parallel.
+    Copies are counted map-side first, so no step ever holds all copies of one
+    tuple.  The ranges follow from the rows alone, however they are partitioned.
     """
-    spark = rows.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     # From the row count alone, so that any cluster numbers the rows alike.
     buckets = max(1, math.ceil(total / ROWS_PER_BUCKET))
     bucketed = distinct.withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
     within = Window.partitionBy("_bucket").orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
-    # The numbered tuples feed both the bucket totals and the chunks; a
+    # The numbered tuples feed both the bucket totals and the ranges; a
     # reliable checkpoint computes the source, its shuffle and the numbering once.
-    ensure_checkpoint_dir(spark)
-    numbered = bucketed.withColumn(
-        "_before", F.coalesce(F.sum("_copies").over(within), F.lit(0))
-    ).checkpoint(eager=True)
-    sizes = numbered.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    numbered = bucketed.withColumn("_before", F.coalesce(F.sum("copies").over(within), F.lit(0))).checkpoint(eager=True)
+    sizes = numbered.groupBy("_bucket").agg(F.sum("copies").alias("_size"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket (total / ROWS_PER_BUCKET rows), so one task is enough.
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    starts = numbered.join(offsets, "_bucket").select(
-        *columns, (F.col("_offset") + F.col("_before")).alias("_start"), "_copies"
-    )
-    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(ROWS_PER_CHUNK)).cast("long")))
-    chunks = starts.select(*columns, "_start", "_copies", chunk.alias("_chunk")).select(
-        *columns,
-        (F.col("_start") + F.col("_chunk") * F.lit(ROWS_PER_CHUNK)).alias("_from"),
-        F.least(F.lit(ROWS_PER_CHUNK), F.col("_copies") - F.col("_chunk") * F.lit(ROWS_PER_CHUNK)).alias("_len"),
-    )
-    spread = chunks.repartition(max(parallelism, math.ceil(total / ROWS_PER_CHUNK)), "_from")
-    idx = F.explode(F.sequence(F.col("_from"), F.col("_from") + F.col("_len") - 1))
-    return spread.select(*columns, idx.alias("idx"))
+    return numbered.join(offsets, "_bucket").select(*columns, (F.col("_offset") + F.col("_before")).alias("start"), "copies")
 
 
-def _draw_index(seed: int, total: int) -> Column:
+def _draw_position(seed: int, total: int) -> Column:
     u = hashed_uniform(seed, "row", F.col("id"))
     return F.least(F.floor(u * F.lit(total)).cast("bigint"), F.lit(total - 1))
 
 
 def bootstrap_categorical_rows(quotes: DataFrame, n: int, seed: int, total: int | None = None) -> DataFrame:
     """Exactly ``n`` categorical tuples drawn uniformly with replacement from the source rows."""
-    ids = _row_ids(quotes.sparkSession, n)
-    return _bootstrap(quotes, n, seed, ids, total).select(*CATEGORICAL_COLUMNS)
+    return _bootstrap(quotes, n, seed, total).select(*CATEGORICAL_COLUMNS)
 
 
-def _bootstrap(quotes: DataFrame, n: int, seed: int, ids: DataFrame, total: int | None = None) -> DataFrame:
+def _bootstrap(quotes: DataFrame, n: int, seed: int, total: int | None = None) -> DataFrame:
+    """``n`` drawn tuples with the ``id`` of their draw, ``0..n-1``."""
     if n < 1:
         raise ValueError("n must be at least 1")
     total = quotes.count() if total is None else total
     if total == 0:
         raise ValueError("cannot resample an empty table")
-    indexed = dense_index(quotes, CATEGORICAL_COLUMNS, total)
-    drawn = ids.withColumn("idx", _draw_index(seed, total))
-    return drawn.join(indexed, "idx", "inner").drop("idx")
+    width = max(1, total // math.ceil(max(total, n) / ROWS_PER_BLOCK))
+    block_of = f"{{}} DIV {width}"
+    # A range that reaches over several blocks begins anew in each of them.
+    blocks = F.expr(f"sequence({block_of.format('start')}, {block_of.format('(start + copies - 1)')})")
+    ranges = position_ranges(quotes, CATEGORICAL_COLUMNS, total).select(F.explode(blocks).alias("block"), "start", *CATEGORICAL_COLUMNS)
+    begins = ranges.select(
+        "block",
+        F.greatest("start", F.col("block") * width).alias("position"),
+        F.lit(None).cast("bigint").alias("id"),
+        F.struct(*CATEGORICAL_COLUMNS).alias("tuple"),
+    )
+    draws = _row_ids(quotes.sparkSession, n).withColumn("position", _draw_position(seed, total))
+    drawn = draws.select(F.expr(block_of.format("position")).alias("block"), "position", "id")
+    # At the same position the range comes before its draws.
+    upto = Window.partitionBy("block").orderBy("position", F.col("id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    held = begins.unionByName(drawn, allowMissingColumns=True).withColumn("tuple", F.last("tuple", ignorenulls=True).over(upto))
+    return held.where("id IS NOT NULL").select("id", "tuple.*")
 
 
 def synthesize_quotes(quotes: DataFrame, n: int, seed: int, fit: SourceFit | None = None) -> DataFrame:
@@ -198,10 +197,9 @@ def synthesize_quotes(quotes: DataFrame, n: int, seed: int, fit: SourceFit | Non
     fit = fit or fit_source(quotes)
     if fit.total == 0:
         raise ValueError("cannot resample an empty table")
-    numeric = gaussian_columns(quotes.sparkSession, _fitted(fit, NUMERIC_COLUMNS), n, seed)
-    rows = _bootstrap(quotes, n, seed, numeric, fit.total)
     text = {c: fill_missing_text(c) for c in ("exchange", "name", "sector", "industry")}
-    return rows.withColumns(text).select(*QUOTE_COLUMNS)
+    rows = _bootstrap(quotes, n, seed, fit.total).withColumns(text)
+    return rows.select(*CATEGORICAL_COLUMNS, *_normal_draws(_fitted(fit, NUMERIC_COLUMNS), seed)).select(*QUOTE_COLUMNS)
 
 
 def augment_quotes(quotes: DataFrame, n: int, seed: int, fit: SourceFit | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import clean_name, fill_missing_text
 from stockyard.schema import BAR_COLUMNS, COMPANY_COLUMNS, QUOTE_COLUMNS, STOCKS
-from stockyard.session import work_path
+from stockyard.session import stored, work_path
 
 class RepeatedCompanyError(ValueError):
     """A ticker that has bars is listed more than once in the company table."""
@@ -68,9 +68,7 @@ def enrich(facts: DataFrame, stocks: DataFrame, witness: str, columns=COMPANY_CO
 
 def settled(dim: DataFrame) -> DataFrame:
     """The company dimension as stored rows, whose exact size Spark knows when it plans a join."""
-    path = work_path(dim.sparkSession, "companies")
-    dim.write.parquet(path)
-    return dim.sparkSession.read.schema(dim.schema).parquet(path)
+    return stored(dim, work_path(dim.sparkSession, "companies"))
 
 
 def join_all_bars(facts: DataFrame, stocks: DataFrame, witness: str, columns=COMPANY_COLUMNS) -> DataFrame:

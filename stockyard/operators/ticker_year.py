@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import pct_change, round_half_even, year_of
 from stockyard.operators.prepare import enrich
+from stockyard.session import stored
 
 REPORT_COLUMNS = ["name", "ticker", "year", "low", "high", "average_volume", "percentage_change"]
 
@@ -87,6 +88,18 @@ def ticker_year_stats_range(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     return _report(_named_summary(prices, stocks), pct_change("min_close", "max_close"))
 
 
+def arrival_and_range_from_quotes(quotes: DataFrame, path: str) -> dict[str, DataFrame]:
+    """The ``arrival`` and the ``range`` report over exported quotes rows.
+
+    Rows arrive in the order of their file, then line.  Both reports read one
+    summary of the ticker-years, stored in the new folder ``path``.
+    """
+    ordered = quotes.withColumn("seq", F.struct("file", "line_no"))
+    summary = stored(ticker_year_summary(ordered, by_arrival=True, with_name=True), path)
+    changes = {"arrival": pct_change("arrival_first_close", "arrival_last_close"), "range": pct_change("min_close", "max_close")}
+    return {name: _report(summary, change) for name, change in changes.items()}
+
+
 def ticker_year_stats_two_places(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """``ticker_year_stats`` with mean volume and change rounded to 2 places, half to even."""
     report = ticker_year_stats(prices, stocks)
@@ -185,6 +198,17 @@ def _from_export_sql():
 
 
 TICKER_YEAR_REPORT_FROM_EXPORT_SQL = _from_export_sql()
+
+
+def _arrival_and_range_from_export_sql():
+    from stockyard.sources.export import PARSE_QUOTE_LINES_SQL
+
+    quotes = f"SELECT *, row_number() OVER (ORDER BY file, line_no) AS seq FROM ({PARSE_QUOTE_LINES_SQL}) x"
+    changes = {"arrival": "(arrival_last - arrival_first) / nullif(arrival_first, 0) * 100", "range": "(max_close - min_close) / nullif(min_close, 0) * 100"}
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS report, * FROM ({_ticker_year_sql(change, quotes=quotes)}) r" for name, change in changes.items())
+
+
+TICKER_YEAR_ARRIVAL_AND_RANGE_FROM_EXPORT_SQL = _arrival_and_range_from_export_sql()
 TICKER_YEAR_STATS_ARRIVAL_SQL = _ticker_year_sql("(arrival_last - arrival_first) / nullif(arrival_first, 0) * 100")
 TICKER_YEAR_STATS_RANGE_SQL = _ticker_year_sql("(max_close - min_close) / nullif(min_close, 0) * 100")
 TICKER_YEAR_STATS_TWO_PLACES_SQL = f"""

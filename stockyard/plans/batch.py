@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockyard.cli import submit
 from stockyard.operators import approx, augment, cleaning, history, industry, prepare, ranking, ticker_year
 from stockyard.plans import jobs
-from stockyard.session import work_path
+from stockyard.session import stored, work_path
 from stockyard.sources import export, sinks
 from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
 
@@ -155,9 +155,9 @@ def industry_year_report_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_stats_on_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The ticker-year report over on-time bars, written and read back; the late count is logged."""
-    report, _ = jobs.run_ticker_year_report_on_time(spark, folder, work_path(spark, "ticker-year-on-time"))
-    return report
+    """The ticker-year report over on-time bars, written and read back; the late count stands beside it."""
+    output = work_path(spark, "ticker-year-on-time")
+    return jobs.run_ticker_year_report_on_time(spark, folder, f"{output}/report", f"{output}/late_bars")[0]
 
 
 def approx_distinct_tickers_per_industry_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,6 +253,19 @@ def industry_year_report_from_export(spark: SparkSession, folder: str) -> DataFr
     )
 
 
+def ticker_year_arrival_and_range_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The export's ticker-year report by arrival and by range, each written to its own folder."""
+    output = work_path(spark, "export-arrival-and-range")
+    return jobs.run_ticker_year_arrival_and_range_from_export(spark, folder, output, f"{output}/quarantine")
+
+
+def augment_quotes_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The export's quotes rows plus as many synthetic ones fitted to them."""
+    output = work_path(spark, "augmented-export")
+    parts = (f"{output}/{name}" for name in ("combined", "synthetic", "quarantine"))
+    return jobs.run_augment_export(spark, folder, None, AUGMENT_SEED, *parts, factor=AUGMENT_FACTOR)
+
+
 def export_quotes_csv(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_export_quotes_csv(spark, folder, work_path(spark, "quotes-csv"))
 
@@ -265,9 +278,9 @@ def quote_column_moments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quotes_and_fit(spark: SparkSession, folder: str):
-    """Quotes, their fit (one aggregate pass) and a synthetic size growing with them."""
+    """Quotes, stored once, their fit (one aggregate pass) and a synthetic size growing with them."""
     prices, stocks = _raw(spark, folder)
-    quotes = prepare.prepare_quotes(prices, stocks)
+    quotes = stored(prepare.prepare_quotes(prices, stocks), work_path(spark, "quotes"))
     fit = augment.fit_source(quotes)
     return quotes, fit, max(1, AUGMENT_FACTOR * fit.total)
 

@@ -28,7 +28,8 @@ from stockyard.operators import ticker_year
 from stockyard.operators.cleaning import PRICE_COLUMNS
 from stockyard.operators.prepare import quotes_from
 from stockyard.schema import QUOTE_COLUMNS, TICKER_YEAR_REPORT
-from stockyard.sources.sinks import COMMIT_OPTIONS, path_exists
+from stockyard.sources.publish import path_exists
+from stockyard.sources.sinks import COMMIT_OPTIONS
 
 RUN = "run"
 

@@ -8,12 +8,15 @@ from what was written, reports in text lines as the rows that were written.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.operators import augment, cleaning, industry, prepare, ticker_year
-from stockyard.schema import INDUSTRY_YEAR_REPORT, QUOTES, TICKER_YEAR_REPORT
-from stockyard.session import ensure_checkpoint_dir
+from stockyard.schema import INDUSTRY_YEAR_REPORT, QUOTE_COLUMNS, QUOTES, TICKER_YEAR_REPORT
+from stockyard.session import ensure_checkpoint_dir, stored, work_folder
 from stockyard.sources import export, files, sinks
 from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
 
@@ -98,37 +101,59 @@ def run_invalid_price_rows(spark: SparkSession, folder: str, quarantine: str) ->
     return sinks.read_committed_parquet(spark, quarantine)
 
 
-def run_ticker_year_report_on_time(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, int]:
+def run_ticker_year_report_on_time(spark: SparkSession, folder: str, output: str, late_output: str) -> tuple[DataFrame, int]:
     """Replace ``output`` with the ticker-year report over on-time bars; return it and the late count.
 
     The late bars are counted while the report is written (an observation on
-    the same scan), so the count costs no extra pass; it is also logged.
+    the same scan), so the count costs no extra pass.  It replaces
+    ``late_output``, one row of JSON, and is logged.
     """
     on_time, observation = cleaning.on_time_bars(read_prices(spark, folder))
     sinks.write_parquet(ticker_year.ticker_year_stats(on_time, read_stocks(spark, folder)), output)
     late = int(observation.get["late_bars"])
-    LOG.info("ticker-year report over on-time bars: %d late bars dropped", late)
+    LOG.warning("ticker-year report over on-time bars: %d late bars dropped", late)
+    sinks.write_json(spark.createDataFrame([(late,)], "late_bars long"), late_output)
     return sinks.read_committed_parquet(spark, output), late
 
 
-def parse_export(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
-    """Valid quotes rows of the export; malformed lines replace ``quarantine`` (Parquet)."""
-    lines = read_quote_lines(spark, folder)
-    sinks.write_parquet(export.quarantine_quote_lines(lines), quarantine)
-    return export.parse_quote_lines(lines)
+@contextmanager
+def parsed_export(spark: SparkSession, folder: str, quarantine: str) -> Iterator[DataFrame]:
+    """The valid quotes rows of the export, for as long as a job needs them.
+
+    The lines are read and parsed once; malformed ones replace ``quarantine`` (Parquet).
+    """
+    with work_folder(spark, "parsed-lines") as path:
+        quotes, rejected = export.store_parsed_lines(read_quote_lines(spark, folder), path)
+        sinks.write_parquet(rejected, quarantine)
+        yield quotes
 
 
 def run_ticker_year_report_from_export(spark: SparkSession, folder: str, output: str, quarantine: str) -> DataFrame:
     """Whole ticker-year job over the raw export: parse, quarantine, report, write."""
-    quotes = parse_export(spark, folder, quarantine)
-    sinks.write_csv(ticker_year.ticker_year_stats_from_quotes(quotes), output, header=False)
+    with parsed_export(spark, folder, quarantine) as quotes:
+        sinks.write_csv(ticker_year.ticker_year_stats_from_quotes(quotes), output, header=False)
     return sinks.read_committed_csv(spark, output, TICKER_YEAR_REPORT, header=False)
 
 
+def run_ticker_year_arrival_and_range_from_export(spark: SparkSession, folder: str, output: str, quarantine: str) -> DataFrame:
+    """The ticker-year report of the raw export under two definitions of the yearly change.
+
+    ``output/arrival`` takes the first and last close in the order of the lines,
+    ``output/range`` the lowest and the highest; each is headerless CSV and replaced
+    on its own.  Returns both, told apart by ``report``.
+    """
+    with parsed_export(spark, folder, quarantine) as quotes, work_folder(spark, "ticker-years") as path:
+        for name, report in ticker_year.arrival_and_range_from_quotes(quotes, path).items():
+            sinks.write_csv(report, f"{output}/{name}", header=False)
+    written = {name: sinks.read_committed_csv(spark, f"{output}/{name}", TICKER_YEAR_REPORT, header=False) for name in ("arrival", "range")}
+    arrival, by_range = (frame.select(F.lit(name).alias("report"), "*") for name, frame in written.items())
+    return arrival.unionByName(by_range)
+
+
 def run_industry_year_report_from_export(spark: SparkSession, folder: str, output: str, quarantine: str) -> DataFrame:
     """Whole industry-year job over the raw export: parse, quarantine, report, write ordered."""
-    quotes = parse_export(spark, folder, quarantine)
-    sinks.write_csv(industry.industry_year_report_from_quotes(quotes), output, header=False)
+    with parsed_export(spark, folder, quarantine) as quotes:
+        sinks.write_csv(industry.industry_year_report_from_quotes(quotes), output, header=False)
     return industry.order_report(sinks.read_committed_csv(spark, output, INDUSTRY_YEAR_REPORT, header=False))
 
 
@@ -164,19 +189,18 @@ def run_load_quote_table(
     """
     files.create_external_table(spark, table, QUOTES, location)
     declared = spark.table(table).columns
-    lines = read_quote_lines(spark, folder)
-    bad = export.header_mismatches(lines, declared).limit(1).collect()
+    bad = export.header_mismatches(read_quote_lines(spark, folder), declared).limit(1).collect()
     if bad:
         raise ValueError(f"file {bad[0].file} has header {bad[0].header!r}, expected {','.join(declared)!r}")
-    sinks.write_parquet(export.quarantine_quote_lines(lines), quarantine)
-    files.load_overwrite(export.parse_quote_lines(lines), table)
+    with parsed_export(spark, folder, quarantine) as quotes:
+        files.load_overwrite(quotes, table)
     return spark.table(table)
 
 
 def run_augment_quotes(
     spark: SparkSession, folder: str, n: int | None, seed: int, combined: str, synthetic: str, factor: int = 1
 ) -> DataFrame:
-    """Write synthetic rows as their own table and the combined table as CSV with a header.
+    """Write the synthetic rows and the combined table, each as CSV with a header.
 
     ``n`` synthetic rows, or ``factor`` times the quotes row count when ``n`` is None.
     """
@@ -185,12 +209,28 @@ def run_augment_quotes(
     return write_augmented(prepare.prepare_quotes(prices, stocks), n, seed, combined, synthetic, factor)
 
 
+def run_augment_export(
+    spark: SparkSession, folder: str, n: int | None, seed: int, combined: str, synthetic: str, quarantine: str, factor: int = 1
+) -> DataFrame:
+    """As ``run_augment_quotes``, over the valid lines of the raw export; malformed ones replace ``quarantine``."""
+    with parsed_export(spark, folder, quarantine) as quotes:
+        return _write_augmented(quotes.select(*QUOTE_COLUMNS), n, seed, combined, synthetic, factor)
+
+
 def write_augmented(quotes: DataFrame, n: int | None, seed: int, combined: str, synthetic: str, factor: int = 1) -> DataFrame:
-    """Write ``quotes`` with synthetic rows fitted to them, as ``run_augment_quotes`` does."""
+    """Write ``quotes`` with synthetic rows fitted to them, as ``run_augment_quotes`` does.
+
+    The quotes are computed once and stored while the job runs.
+    """
+    with work_folder(quotes.sparkSession, "quotes") as path:
+        return _write_augmented(stored(quotes, path), n, seed, combined, synthetic, factor)
+
+
+def _write_augmented(quotes: DataFrame, n: int | None, seed: int, combined: str, synthetic: str, factor: int) -> DataFrame:
     spark = quotes.sparkSession
     fit = augment.fit_source(quotes)
     n = n if n is not None else max(1, factor * fit.total)
-    sinks.write_parquet(augment.synthesize_quotes(quotes, n, seed, fit), synthetic)
-    generated = sinks.read_committed_parquet(spark, synthetic)
+    sinks.write_csv(augment.synthesize_quotes(quotes, n, seed, fit), synthetic, header=True)
+    generated = sinks.read_committed_csv(spark, synthetic, QUOTES, header=True)
     sinks.write_csv(quotes.unionByName(generated), combined, header=True)
     return sinks.read_committed_csv(spark, combined, QUOTES, header=True)

@@ -9,8 +9,10 @@ executor never takes state with it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package expects: adaptive execution re-plans joins
 # from real sizes (broadcasting only a side measured below the threshold,
@@ -61,6 +63,23 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/stockyard/{name}-{uuid.uuid4().hex}"
 
 
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """The rows of ``frame``, written once to ``path`` and read back, so that nothing upstream runs twice."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def work_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh ``work_path`` for rows that one job needs while it runs; the folder is removed at the end."""
+    path = work_path(spark, name)
+    try:
+        yield path
+    finally:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def input_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``, from the file system's summary (no data read)."""
     jvm = spark.sparkContext._jvm

@@ -1,24 +1,25 @@
 """Writers for tables and reports, and readers for what they wrote.
 
-Output folders are written through Spark's file commit protocol (algorithm
-version 1): task files stay under ``_temporary`` until the job commits, and
-the commit ends by writing ``_SUCCESS``.  A run stopped part-way therefore
-leaves no visible data file, and ``read_committed_*`` refuse a folder without
-``_SUCCESS``.  Overwrite mode replaces the folder on the next run.
+Every folder is written beside its destination and swapped in once its job has
+committed (``stockyard.sources.publish``), so a stopped run leaves the earlier
+output in place.  ``read_committed_*`` refuse a folder without ``_SUCCESS``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockyard.sources.publish import path_exists, publish, settle
+
 # Keep task output out of the final folder until the whole job commits.
 COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
 
 # CSV options under which text survives a write and read back unchanged:
 # fields are quoted when needed with inner quotes doubled, surrounding white
-# space is kept, NULL is an empty field and an empty string is "" (a quoted
-# empty field, which the reader turns back into an empty string).
+# space is kept, and NULL is an empty field.  An empty string is written as "",
+# which other readers can tell from NULL; Spark's own reads both as NULL.
 CSV_ROUND_TRIP = {
     "quote": '"',
     "escape": '"',
@@ -33,15 +34,8 @@ CSV_WRITE_ONLY = {"emptyValue": '""'}
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> None:
     """Replace ``path`` with CSV files (one header line per file when ``header``)."""
-    (
-        df.write.mode("overwrite")
-        .options(**COMMIT_OPTIONS)
-        .options(**CSV_ROUND_TRIP)
-        .options(**CSV_WRITE_ONLY)
-        .option("header", header)
-        .option("sep", sep)
-        .csv(path)
-    )
+    writer = df.write.options(**COMMIT_OPTIONS, **CSV_ROUND_TRIP, **CSV_WRITE_ONLY).option("header", header).option("sep", sep)
+    publish(df.sparkSession, path, writer.csv)
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
@@ -54,26 +48,27 @@ def write_text_lines(df: DataFrame, path: str, template: str, columns: list[str]
 
     Fails if ``path`` already exists, so an earlier report is never mixed in.
     """
-    from pyspark.sql import functions as F
-
     lines = df.select(F.format_string(template, *[F.col(c) for c in columns]).alias("value"))
-    lines.write.mode("errorifexists").options(**COMMIT_OPTIONS).text(path)
+    publish(df.sparkSession, path, lines.write.options(**COMMIT_OPTIONS).text, replace=False)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace ``path`` with a Parquet table."""
-    df.write.mode("overwrite").options(**COMMIT_OPTIONS).parquet(path)
+    publish(df.sparkSession, path, df.write.options(**COMMIT_OPTIONS).parquet)
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """Replace ``path`` with JSON lines in one file, for a few rows such as a run's counts."""
+    publish(df.sparkSession, path, df.coalesce(1).write.options(**COMMIT_OPTIONS).json)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a folder whose writing job committed (``_SUCCESS`` present)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def _require_committed(spark: SparkSession, path: str) -> None:
+    settle(spark, path)
     if not is_committed(spark, path):
         raise FileNotFoundError(f"{path} holds no completed output (no _SUCCESS marker)")
 
@@ -93,10 +88,3 @@ def read_committed_parquet(spark: SparkSession, path: str) -> DataFrame:
     _require_committed(spark, path)
     return spark.read.parquet(path)
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(target))

@@ -53,6 +53,7 @@ CASES = {
     "dedupe_parsed_quotes": export.DEDUPE_PARSED_QUOTES_SQL,
     "load_quote_table": export.LOAD_QUOTE_TABLE_SQL,
     "ticker_year_report_from_export": ticker_year.TICKER_YEAR_REPORT_FROM_EXPORT_SQL,
+    "ticker_year_arrival_and_range_from_export": ticker_year.TICKER_YEAR_ARRIVAL_AND_RANGE_FROM_EXPORT_SQL,
     "industry_year_report_from_export": industry.INDUSTRY_YEAR_REPORT_FROM_EXPORT_SQL,
     "export_quotes_csv": prepare.PREPARE_QUOTES_SQL,
     "quote_column_moments": augment.QUOTE_COLUMN_MOMENTS_SQL,

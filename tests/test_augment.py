@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockyard.operators import augment, industry, prepare, ticker_year
-from stockyard.plans import batch
-from stockyard.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, QUOTE_COLUMNS
+from stockyard.plans import batch, jobs
+from stockyard.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, QUOTE_COLUMNS, QUOTES
 from stockyard.session import work_path
-from stockyard.sources.tables import read_prices, read_stocks
+from stockyard.sources import export, sinks
+from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
 from tests.conftest import check_against_sql
 
 N = 20_000
@@ -75,22 +76,38 @@ def test_empty_source_fails(quotes):
         augment.bootstrap_categorical_rows(quotes.where("false"), 10, SEED)
 
 
-def test_dense_index_splits_copies(spark, monkeypatch):
+def test_ranges_cover_every_copy_and_draws_fall_into_them(spark, monkeypatch):
     # Made-up source: one tuple copied 1,000 times beside 50 other tuples.
     import datetime as dt
 
     from pyspark.sql import Row
 
-    monkeypatch.setattr(augment, "ROWS_PER_CHUNK", 7)
+    monkeypatch.setattr(augment, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(augment, "ROWS_PER_BLOCK", 70)
     day = dt.date(2010, 1, 4)
     rows = [Row(ticker="HOT", date=day, exchange="NYSE", name="Hot", sector="S", industry="I")] * 1000
-    rows += [Row(ticker=f"T{i}", date=day, exchange="NYSE", name=f"N{i}", sector="S", industry="I") for i in range(50)]
+    rows += [Row(ticker=f"T{i}", date=day, exchange="NYSE", name=None, sector="S", industry="I") for i in range(50)]
     source = spark.createDataFrame(rows).repartition(5)
-    indexed = augment.dense_index(source, CATEGORICAL_COLUMNS, len(rows)).collect()
-    assert sorted(r.idx for r in indexed) == list(range(len(rows)))
-    assert sum(1 for r in indexed if r.ticker == "HOT") == 1000
-    again = augment.dense_index(source.repartition(3), CATEGORICAL_COLUMNS, len(rows)).collect()
-    assert sorted((r.idx, r.ticker) for r in again) == sorted((r.idx, r.ticker) for r in indexed)
+    ranges = sorted(augment.position_ranges(source, CATEGORICAL_COLUMNS, len(rows)).select("start", "copies", "ticker").collect())
+    assert [p for r in ranges for p in range(r.start, r.start + r.copies)] == list(range(len(rows)))
+    assert sorted(augment.position_ranges(source.repartition(3), CATEGORICAL_COLUMNS, len(rows)).select("start", "copies", "ticker").collect()) == ranges
+
+    holder = {p: r.ticker for r in ranges for p in range(r.start, r.start + r.copies)}
+    positions = spark.range(3000).withColumn("position", augment._draw_position(SEED, len(rows))).collect()
+    drawn = augment._bootstrap(source, 3000, SEED).select("id", "ticker").collect()
+    assert {r.id: r.ticker for r in drawn} == {r.id: holder[r.position] for r in positions}
+    assert len(drawn) == 3000
+
+
+def test_export_is_augmented_and_its_malformed_lines_set_aside(spark, sf001):
+    output = work_path(spark, "augmented-export")
+    paths = [f"{output}/{name}" for name in ("combined", "synthetic", "quarantine")]
+    combined = jobs.run_augment_export(spark, sf001, 1000, SEED, *paths)
+    source = export.parse_quote_lines(read_quote_lines(spark, sf001)).select(*QUOTE_COLUMNS)
+    synthetic = sinks.read_committed_csv(spark, paths[1], QUOTES)
+    assert synthetic.count() == 1000
+    assert combined.exceptAll(synthetic).exceptAll(source).count() == source.exceptAll(combined.exceptAll(synthetic)).count() == 0
+    assert spark.read.parquet(paths[2]).count() == export.quarantine_quote_lines(read_quote_lines(spark, sf001)).count() > 0
 
 
 def test_augmented_reports_equal_sql_over_the_same_rows(spark, sf0001):

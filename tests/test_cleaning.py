@@ -12,11 +12,13 @@ from tests.conftest import duck
 
 
 def test_late_count_is_observed(spark, sf001):
-    _, late = jobs.run_ticker_year_report_on_time(spark, sf001, work_path(spark, "on-time"))
+    beside = work_path(spark, "late-bars")
+    _, late = jobs.run_ticker_year_report_on_time(spark, sf001, work_path(spark, "on-time"), beside)
     expected = duck(sf001).execute(
         "SELECT count(*) FROM stock_prices WHERE NOT (loaded_at < CAST(date + INTERVAL 3 DAY AS TIMESTAMP))"
     ).fetchone()[0]
     assert late == expected > 0
+    assert [row["late_bars"] for row in spark.read.json(beside).collect()] == [late]
 
 
 def test_dedupe_keeps_restatements(spark, odd):
