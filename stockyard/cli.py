@@ -63,6 +63,7 @@ JOBS = {
     "ticker_year_report_rounded": lambda spark, i, o, n, s: jobs.run_ticker_year_report_rounded(spark, i, o),
     "ticker_year_report_two_places": lambda spark, i, o, n, s: jobs.run_ticker_year_report_two_places(spark, i, o),
     "industry_year_report": lambda spark, i, o, n, s: jobs.run_industry_year_report(spark, i, o),
+    "industry_year_report_by_exchange": lambda spark, i, o, n, s: jobs.run_industry_year_report_by_exchange(spark, i, o),
     "industry_year_leaders": lambda spark, i, o, n, s: jobs.run_industry_year_leaders(spark, i, o),
     "industry_report_all_years": lambda spark, i, o, n, s: jobs.run_industry_report_all_years(spark, i, o),
     "ticker_year_report_from_export": lambda spark, i, o, n, s: jobs.run_ticker_year_report_from_export(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import daily_gain, normalize_category, pct_change, round_half_even, year_of
 from stockyard.operators.prepare import enrich
+from stockyard.schema import INDUSTRY_YEAR_REPORT_BY_EXCHANGE
 
 INDUSTRY_KEYS = ["sector", "industry", "year"]
 
@@ -44,9 +45,9 @@ def ticker_year_trading(rows: DataFrame, extra_keys=()) -> DataFrame:
     )
 
 
-def industry_partials(prices: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Ticker-year partial measures tagged with the normalized sector and industry."""
-    partial = enrich(ticker_year_trading(prices), stocks, witness="year", columns=["sector", "industry"])
+def industry_partials(prices: DataFrame, stocks: DataFrame, extra=()) -> DataFrame:
+    """Ticker-year partial measures tagged with the normalized sector and industry, and ``extra`` company columns."""
+    partial = enrich(ticker_year_trading(prices), stocks, witness="year", columns=["sector", "industry", *extra])
     return partial.withColumns(
         {"sector": normalize_category("sector"), "industry": normalize_category("industry")}
     )
@@ -58,9 +59,9 @@ def partials_from_quotes(quotes: DataFrame) -> DataFrame:
     return ticker_year_trading(rows, extra_keys=("sector", "industry"))
 
 
-def industry_year_stats(partials: DataFrame) -> DataFrame:
-    """Per sector, industry and year: sums, change and daily leaders (unordered)."""
-    return partials.groupBy(*INDUSTRY_KEYS).agg(
+def industry_year_stats(partials: DataFrame, extra_keys=()) -> DataFrame:
+    """Per sector, industry and year (and ``extra_keys``): sums, change and daily leaders (unordered)."""
+    return partials.groupBy(*extra_keys, *INDUSTRY_KEYS).agg(
         F.sum("sum_open").alias("total_open"),
         F.sum("sum_close").alias("total_close"),
         F.sum("sum_volume").alias("total_volume"),
@@ -100,6 +101,16 @@ def industry_year_report_from_quotes(quotes: DataFrame) -> DataFrame:
     return _report(industry_year_stats(partials_from_quotes(quotes)))
 
 
+def order_report_by_exchange(report: DataFrame) -> DataFrame:
+    return report.orderBy(F.desc_nulls_last("percentage"), *INDUSTRY_KEYS, "exchange")
+
+
+def industry_year_report_by_exchange(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """``industry_year_report`` with the listings of each exchange apart."""
+    stats = industry_year_stats(industry_partials(prices, stocks, extra=["exchange"]), extra_keys=["exchange"])
+    return order_report_by_exchange(stats.select(*INDUSTRY_YEAR_REPORT_BY_EXCHANGE.fieldNames()))
+
+
 def industry_year_leaders(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """Daily leaders per industry-year, ordered by year, then best gain."""
     stats = industry_year_stats(industry_partials(prices, stocks))
@@ -210,6 +221,19 @@ ORDER BY percentage DESC NULLS LAST, sector, industry, year
 """
 
 
+def _by_exchange_sql() -> str:
+    from stockyard.operators.prepare import QUOTES_SQL
+
+    parts = [
+        f"SELECT '{name}' AS exchange, * FROM ({_industry_report_sql(f'SELECT * FROM ({QUOTES_SQL}) e WHERE exchange = {name!r}')}) r"
+        for name in ("NYSE", "NASDAQ")
+    ]
+    return " UNION ALL ".join(parts) + " ORDER BY percentage DESC NULLS LAST, sector, industry, year, exchange"
+
+
+INDUSTRY_YEAR_REPORT_BY_EXCHANGE_SQL = _by_exchange_sql()
+
+
 def _variants():
     from stockyard.operators.prepare import LATEST_BARS_SQL, quotes_sql
     from stockyard.sources.export import PARSE_QUOTE_LINES_SQL

@@ -100,9 +100,14 @@ def rank_daily_volumes(prices: DataFrame, stocks: DataFrame, partitions: int | N
     return ranked.select(*INDUSTRY_KEYS, "ticker", "date", "volume", "position")
 
 
-def top_per_group(ranked: DataFrame) -> DataFrame:
-    """The rows at position 1: exactly one best row per group."""
-    return ranked.where(F.col("position") == 1)
+def top_per_group(rows: DataFrame, keys: list[str], order: list[Column], count: int = 1) -> DataFrame:
+    """The first ``count`` rows of each group in ``order``.
+
+    Every task first drops what cannot be among them, so only its best few rows
+    per group are shuffled, however large the group.
+    """
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_nth", nth).where(F.col("_nth") <= count).drop("_nth")
 
 
 def attach_leaders(stats: DataFrame, gainers: DataFrame, traders: DataFrame, keys=INDUSTRY_KEYS) -> DataFrame:
@@ -111,20 +116,19 @@ def attach_leaders(stats: DataFrame, gainers: DataFrame, traders: DataFrame, key
 
 
 def industry_year_report_ranked(prices: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The industry-year report built from the full rankings: a cross-check of the aggregate form.
-
-    It ranks every row twice and joins the winners back, so it costs far
-    more than ``industry.industry_year_report``; both must give the same rows.
-    """
+    """The industry-year report built from each group's top rows: a cross-check of the aggregate form."""
     from stockyard.operators.industry import industry_partials, industry_year_stats
 
     stats = industry_year_stats(industry_partials(prices, stocks)).select(*INDUSTRY_KEYS, "percentage")
-    gainers = top_per_group(rank_daily_gains(prices, stocks)).select(
-        *INDUSTRY_KEYS, F.col("gain").alias("max_percentage"), F.col("ticker").alias("max_ticker_percentage")
-    )
-    traders = top_per_group(rank_daily_volumes(prices, stocks)).select(
-        *INDUSTRY_KEYS, F.col("volume").alias("max_volume"), F.col("ticker").alias("max_ticker_volume")
-    )
+
+    def leaders(measure_name: str, measure: Column, value: str, ticker: str) -> DataFrame:
+        rows = _daily_rows(prices, stocks, measure_name, measure)
+        top = top_per_group(rows, INDUSTRY_KEYS, [F.desc_nulls_last(measure_name), F.asc("ticker")])
+        # Without any value there is no leader.
+        return top.select(*INDUSTRY_KEYS, F.col(measure_name).alias(value), F.when(F.col(measure_name).isNotNull(), F.col("ticker")).alias(ticker))
+
+    gainers = leaders("gain", daily_gain(), "max_percentage", "max_ticker_percentage")
+    traders = leaders("volume", F.col("volume"), "max_volume", "max_ticker_volume")
     report = attach_leaders(stats, gainers, traders)
     return report.select(
         *INDUSTRY_KEYS, "percentage", "max_percentage", "max_ticker_percentage", "max_volume", "max_ticker_volume"

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.cli import submit
-from stockyard.operators import approx, augment, cleaning, history, industry, prepare, ranking, ticker_year
+from stockyard.operators import approx, augment, cleaning, history, industry, prepare, ranking, series, ticker_year
 from stockyard.plans import jobs
 from stockyard.session import stored, work_path
 from stockyard.sources import export, sinks
@@ -101,6 +101,11 @@ def industry_year_report(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_industry_year_report(spark, folder, work_path(spark, "industry-year"))
 
 
+def industry_year_report_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """The industry-year report with NYSE and NASDAQ listings apart, written as headerless CSV and read back."""
+    return jobs.run_industry_year_report_by_exchange(spark, folder, work_path(spark, "industry-year-exchange"))
+
+
 def industry_year_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The daily leaders report, also written as formatted text lines."""
     return jobs.run_industry_year_leaders(spark, folder, work_path(spark, "industry-leaders"))
@@ -186,7 +191,7 @@ def rank_daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def industry_year_report_ranked(spark: SparkSession, folder: str) -> DataFrame:
-    """The industry-year report rebuilt from the full daily rankings (a cross-check)."""
+    """The industry-year report rebuilt from each group's top daily rows (a cross-check)."""
     prices, stocks = _raw(spark, folder)
     return ranking.industry_year_report_ranked(prices, stocks)
 
@@ -205,6 +210,15 @@ def industry_company_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return history.industry_company_ranking(prices, stocks)
 
 
+def moving_average_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    return series.moving_average_crossings(read_prices(spark, folder))
+
+
+def ticker_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return series.ticker_risk_report(prices, stocks)
+
+
 # ------------------------------------------------------------------ export
 
 def parse_quote_lines(spark: SparkSession, folder: str) -> DataFrame:

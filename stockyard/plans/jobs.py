@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators import augment, cleaning, industry, prepare, ticker_year
-from stockyard.schema import INDUSTRY_YEAR_REPORT, QUOTE_COLUMNS, QUOTES, TICKER_YEAR_REPORT
+from stockyard.schema import INDUSTRY_YEAR_REPORT, INDUSTRY_YEAR_REPORT_BY_EXCHANGE, QUOTE_COLUMNS, QUOTES, TICKER_YEAR_REPORT
 from stockyard.session import ensure_checkpoint_dir, stored, work_folder
 from stockyard.sources import export, files, sinks
 from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
@@ -67,6 +67,14 @@ def run_industry_year_report(spark: SparkSession, folder: str, output: str) -> D
     return industry.order_report(sinks.read_committed_csv(spark, output, INDUSTRY_YEAR_REPORT, header=False))
 
 
+def run_industry_year_report_by_exchange(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Replace ``output`` with the ordered industry-year report per exchange as headerless CSV."""
+    report = industry.industry_year_report_by_exchange(read_prices(spark, folder), read_stocks(spark, folder))
+    sinks.write_csv(report, output, header=False)
+    written = sinks.read_committed_csv(spark, output, INDUSTRY_YEAR_REPORT_BY_EXCHANGE, header=False)
+    return industry.order_report_by_exchange(written)
+
+
 def run_ticker_year_report_rounded(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Replace ``output`` with the rounded ticker-year report as tab-separated lines."""
     report = _computed(ticker_year.ticker_year_stats_rounded(read_prices(spark, folder), read_stocks(spark, folder)))

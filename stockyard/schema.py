@@ -80,3 +80,4 @@ INDUSTRY_YEAR_REPORT = T.StructType(
         T.StructField("max_ticker_volume", T.StringType()),
     ]
 )
+INDUSTRY_YEAR_REPORT_BY_EXCHANGE = T.StructType([T.StructField("exchange", T.StringType()), *INDUSTRY_YEAR_REPORT.fields])

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import pytest
 
-from stockyard.operators import augment, cleaning, history, industry, prepare, ranking, ticker_year
+from stockyard.operators import augment, cleaning, history, industry, prepare, ranking, series, ticker_year
 from stockyard.plans import batch
 from stockyard.sources import export
 from tests.conftest import check_against_sql
 from tests.fixtures import odd_single_listing_folder
 
-ORDERED = {"industry_year_report", "industry_year_leaders", "industry_report_all_years",
+ORDERED = {"industry_year_report", "industry_year_report_by_exchange", "industry_year_report_ranked", "industry_year_leaders", "industry_report_all_years",
            "industry_year_report_latest", "industry_year_report_from_export"}
 
 CASES = {
@@ -34,6 +34,10 @@ CASES = {
     "ticker_year_stats_two_places": ticker_year.TICKER_YEAR_STATS_TWO_PLACES_SQL,
     "compare_ticker_year_variants": ticker_year.COMPARE_TICKER_YEAR_VARIANTS_SQL,
     "industry_year_report": industry.INDUSTRY_YEAR_REPORT_SQL,
+    "industry_year_report_by_exchange": industry.INDUSTRY_YEAR_REPORT_BY_EXCHANGE_SQL,
+    "industry_year_report_ranked": industry.INDUSTRY_YEAR_REPORT_SQL,
+    "moving_average_crossings": series.MOVING_AVERAGE_CROSSINGS_SQL,
+    "ticker_risk_report": series.TICKER_RISK_REPORT_SQL,
     "industry_year_leaders": industry.INDUSTRY_YEAR_LEADERS_SQL,
     "industry_year_totals": industry.INDUSTRY_YEAR_TOTALS_SQL,
     "ticker_year_activity": industry.TICKER_YEAR_ACTIVITY_SQL,
