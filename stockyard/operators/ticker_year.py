@@ -24,8 +24,8 @@ from stockyard.session import stored
 REPORT_COLUMNS = ["name", "ticker", "year", "low", "high", "average_volume", "percentage_change"]
 
 
-def ticker_year_summary(rows: DataFrame, *, by_arrival: bool = False, with_name: bool = False) -> DataFrame:
-    """Per ``(ticker, year)``: low, high, mean volume and the candidate closes.
+def ticker_year_summary(rows: DataFrame, *, by_arrival: bool = False, with_name: bool = False, extra_keys=()) -> DataFrame:
+    """Per ``(extra_keys..., ticker, year)``: low, high, mean volume and the candidate closes.
 
     ``first_close`` is the close of the earliest-dated row with a close, the
     smallest close winning on that date; ``last_close`` is the latest-dated
@@ -52,7 +52,7 @@ def ticker_year_summary(rows: DataFrame, *, by_arrival: bool = False, with_name:
         ]
     if with_name:
         aggs.append(F.min("name").alias("name"))
-    return rows.groupBy("ticker", year_of("date").alias("year")).agg(*aggs)
+    return rows.groupBy(*extra_keys, "ticker", year_of("date").alias("year")).agg(*aggs)
 
 
 def _named_summary(prices: DataFrame, stocks: DataFrame, by_arrival: bool = False) -> DataFrame:

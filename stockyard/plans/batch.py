@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.cli import submit
-from stockyard.operators import approx, augment, cleaning, history, industry, prepare, ranking, series, ticker_year
+from stockyard.operators import approx, as_published, augment, cleaning, history, industry, prepare, ranking, series, ticker_year
 from stockyard.plans import jobs
 from stockyard.session import stored, work_path
 from stockyard.sources import export, sinks
@@ -214,6 +214,12 @@ def moving_average_crossings(spark: SparkSession, folder: str) -> DataFrame:
     return series.moving_average_crossings(read_prices(spark, folder))
 
 
+def ticker_year_report_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticker-year report as it stood on every 1 February."""
+    prices, stocks = _raw(spark, folder)
+    return as_published.ticker_year_report_as_published(prices, stocks)
+
+
 def ticker_risk_report(spark: SparkSession, folder: str) -> DataFrame:
     prices, stocks = _raw(spark, folder)
     return series.ticker_risk_report(prices, stocks)

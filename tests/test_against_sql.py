@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from stockyard.operators import augment, cleaning, history, industry, prepare, ranking, series, ticker_year
+from stockyard.operators import as_published, augment, cleaning, history, industry, prepare, ranking, series, ticker_year
 from stockyard.plans import batch
 from stockyard.sources import export
 from tests.conftest import check_against_sql
@@ -37,6 +37,7 @@ CASES = {
     "industry_year_report_by_exchange": industry.INDUSTRY_YEAR_REPORT_BY_EXCHANGE_SQL,
     "industry_year_report_ranked": industry.INDUSTRY_YEAR_REPORT_SQL,
     "moving_average_crossings": series.MOVING_AVERAGE_CROSSINGS_SQL,
+    "ticker_year_report_as_published": as_published.TICKER_YEAR_REPORT_AS_PUBLISHED_SQL,
     "ticker_risk_report": series.TICKER_RISK_REPORT_SQL,
     "industry_year_leaders": industry.INDUSTRY_YEAR_LEADERS_SQL,
     "industry_year_totals": industry.INDUSTRY_YEAR_TOTALS_SQL,
