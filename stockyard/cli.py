@@ -44,6 +44,12 @@ def _augment(spark, folder, output, n, seed):
     return jobs.run_augment_quotes(spark, folder, n, seed, f"{output}/combined", f"{output}/synthetic")
 
 
+def _sql(spark, folder, output, statement):
+    if statement is None:
+        raise SystemExit("sql needs --statement")
+    return jobs.run_sql_over_quotes(spark, folder, statement, output)
+
+
 def _augment_export(spark, folder, output, n, seed):
     if n is None:
         raise SystemExit("augment_export needs --n")
@@ -91,17 +97,20 @@ JOBS = {
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="stockyard", description="Run a stockyard job.")
-    p.add_argument("job", choices=sorted(JOBS))
+    p.add_argument("job", choices=sorted([*JOBS, "sql"]))
     p.add_argument("--input", required=True, help="folder holding the raw tables, or quotes CSV files")
     p.add_argument("--output", required=True, help="output folder (replaced, or created new)")
     p.add_argument("--n", type=int, default=None, help="synthetic rows to add (augment)")
     p.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the synthetic rows (augment)")
+    p.add_argument("--statement", default=None, help="SQL over the view quotes (sql)")
     return p
 
 
 def submit(spark: SparkSession, argv: list[str]) -> DataFrame:
     """Run the job named in ``argv`` on ``spark``; returns what the job delivered."""
     args = parser().parse_args(argv)
+    if args.job == "sql":
+        return _sql(spark, args.input, args.output, args.statement)
     return JOBS[args.job](spark, args.input, args.output, args.n, args.seed)
 
 

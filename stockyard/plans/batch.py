@@ -290,6 +290,20 @@ def export_quotes_csv(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_export_quotes_csv(spark, folder, work_path(spark, "quotes-csv"))
 
 
+# The mean gain from open to close on each day of the week (0 is Monday), per exchange.
+WEEKDAY_GAINS_SQL = """
+SELECT exchange, weekday(date) AS weekday, count(*) AS bars,
+       avg((close - open) / nullif(open, 0)) * 100 AS mean_gain
+FROM quotes
+GROUP BY exchange, weekday(date)
+"""
+
+
+def sql_over_quotes(spark: SparkSession, folder: str, statement: str = WEEKDAY_GAINS_SQL) -> DataFrame:
+    """The result of a user's SQL statement over the view ``quotes``, written as a table and read back."""
+    return jobs.run_sql_over_quotes(spark, folder, statement, work_path(spark, "sql-over-quotes"))
+
+
 # -------------------------------------------------------------- generation
 
 def quote_column_moments(spark: SparkSession, folder: str) -> DataFrame:

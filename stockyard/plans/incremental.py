@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import year_of
-from stockyard.operators import ticker_year
+from stockyard.operators import approx, ticker_year
 from stockyard.operators.cleaning import PRICE_COLUMNS
 from stockyard.operators.prepare import quotes_from
 from stockyard.schema import QUOTE_COLUMNS, TICKER_YEAR_REPORT
@@ -181,6 +181,35 @@ def incremental_ticker_year_stats(
     return high
 
 
+def incremental_gain_sketches(
+    spark: SparkSession, prices: DataFrame, stocks: DataFrame, root: str, upto_seq: int | None = None
+) -> int | None:
+    """Summarise the daily gains of bars newer than the last run, per industry and month.
+
+    Only the new bars are read.  A late bar adds a summary to its month.
+    """
+    after = last_applied(spark, root)
+    new, high = _new_bars(prices, after, upto_seq)
+    if high is None:
+        return None
+    _write_run(approx.monthly_gain_sketches(new, stocks), root, high)
+    _commit(spark, root, high, after)
+    return high
+
+
+def read_trailing_gain_quantiles(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """The spread of gains over the trailing months, from the stored summaries alone."""
+    rows = read_runs(spark, root)
+    if rows is None:
+        raise FileNotFoundError(f"{root} has no committed run")
+    return approx.trailing_gain_quantiles(rows, months)
+
+
+def compact_gain_sketches(spark: SparkSession, root: str) -> int | None:
+    """Snapshot the stored summaries: one per industry and month."""
+    return compact(spark, root, approx.merged_sketches)
+
+
 def _latest_per_key(rows: DataFrame, keys: list[str], columns: list[str], version) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), version).alias("_row")).select("_row.*")
 

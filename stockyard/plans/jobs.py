@@ -187,6 +187,13 @@ def run_export_quotes_csv(spark: SparkSession, folder: str, output: str) -> Data
     return sinks.read_committed_csv(spark, output, QUOTES, header=True)
 
 
+def run_sql_over_quotes(spark: SparkSession, folder: str, statement: str, output: str) -> DataFrame:
+    """Run a SQL statement over the view ``quotes`` and replace ``output`` with its result (Parquet)."""
+    prices, stocks = read_prices(spark, folder), read_stocks(spark, folder)
+    sinks.write_parquet(files.sql_over_view(prepare.prepare_quotes(prices, stocks), "quotes", statement), output)
+    return sinks.read_committed_parquet(spark, output)
+
+
 def run_load_quote_table(
     spark: SparkSession, folder: str, table: str, location: str, quarantine: str
 ) -> DataFrame:

@@ -8,6 +8,8 @@ from collections import defaultdict
 import pytest
 
 from stockyard.operators import approx
+from stockyard.plans import incremental
+from stockyard.session import work_path
 from stockyard.sources.tables import read_prices, read_stocks
 from tests.conftest import duck
 from stockyard.operators.industry import _industry_rows_sql
@@ -57,3 +59,25 @@ def test_volume_quartiles_rank_rule(frames, sf001):
             assert accepted(vals, q, answer), (key, q)
         if vals:
             assert r.q1 <= r.q2 <= r.q3
+
+
+def test_trailing_gains_from_stored_summaries_obey_the_rank_rule(spark, frames, sf001):
+    prices, stocks = frames
+    root = work_path(spark, "gain-sketches")
+    low, high = prices.agg({"seq": "min"}).first()[0], prices.agg({"seq": "max"}).first()[0]
+    for k in (1, 2, 3):
+        incremental.incremental_gain_sketches(spark, prices, stocks, root, upto_seq=low + (high - low) * k // 3)
+        if k == 2:
+            incremental.compact_gain_sketches(spark, root)
+    assert incremental.incremental_gain_sketches(spark, prices, stocks, root) is None
+    got = {(r.sector, r.industry, r.month): r for r in incremental.read_trailing_gain_quantiles(spark, root).collect()}
+    months = defaultdict(list)
+    for s, i, d, g in duck(sf001).execute(f"SELECT sector, industry, CAST(date_trunc('month', date) AS DATE), gain FROM ({_industry_rows_sql()}) r").fetchall():
+        months[(s, i, d)].append(g)
+    assert set(got) == set(months)
+    for (s, i, day), row in got.items():
+        trailing = [day.replace(year=day.year + (day.month - 1 - back) // 12, month=(day.month - 1 - back) % 12 + 1) for back in range(12)]
+        gains = sorted(g for month in trailing for g in months.get((s, i, month), []) if g is not None)
+        assert row.gain_count == len(gains)
+        for share, answer in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
+            assert accepted(gains, share, answer), (s, i, day, share)

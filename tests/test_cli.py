@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from stockyard.cli import JOBS, parser, submit
+from stockyard.operators.prepare import QUOTES_SQL
 from stockyard.operators.ticker_year import TICKER_YEAR_STATS_ARRIVAL_SQL, TICKER_YEAR_STATS_RANGE_SQL
 from stockyard.plans import jobs
 from stockyard.session import work_path
 from stockyard.sources import sinks
-from tests.conftest import assert_rows_equal, check_against_sql
+from tests.conftest import assert_rows_equal, check_against_sql, duck
 
 
 @pytest.mark.parametrize(
@@ -21,6 +22,9 @@ from tests.conftest import assert_rows_equal, check_against_sql
         ("ticker_year_report_rounded", []),
         ("industry_year_leaders", []),
         ("ticker_year_report_from_export", []),
+        ("ticker_year_arrival_and_range_from_export", []),
+        ("industry_year_report_by_exchange", []),
+        ("augment_export", ["--n", "500"]),
         ("invalid_price_rows", []),
         ("augment", ["--n", "500", "--seed", "3"]),
     ],
@@ -32,6 +36,15 @@ def test_jobs_write_their_output(spark, sf0001, job, extra):
     assert sinks.path_exists(spark, output)
 
 
+def test_a_statement_runs_over_the_quotes(spark, sf0001):
+    output = work_path(spark, "cli-sql")
+    statement = "SELECT exchange, count(*) AS bars FROM quotes GROUP BY exchange"
+    rows = submit(spark, ["sql", "--input", sf0001, "--output", output, "--statement", statement]).collect()
+    expected = duck(sf0001).execute(f"SELECT exchange, count(*) FROM ({QUOTES_SQL}) q GROUP BY exchange").fetchall()
+    assert sorted(map(tuple, rows)) == sorted(expected)
+    assert sinks.read_committed_parquet(spark, output).count() == len(expected)
+
+
 def test_augment_adds_exactly_n(spark, sf0001):
     base = submit(spark, ["prepare", "--input", sf0001, "--output", work_path(spark, "cli-base")]).count()
     combined = submit(spark, ["augment", "--input", sf0001, "--output", work_path(spark, "cli-aug"), "--n", "321"])
