@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # White space before a space: the only places where a match may reach across a cut before a space.
 SPACE_AFTER_SPACE = r"[\t\n\v\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 # Bytes of text whose words are encoded together.
-BLOCK_BYTES = 7_000_000
+BLOCK_BYTES = 4_000_000
 
 _splits = regex.compile(SPLIT_PATTERN)
 _NONE = np.int32(2**31 - 1)
@@ -170,18 +170,16 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
     alone = [t.as_py() if w else f.as_py() for t, w, f in zip(texts, whole, words.flatten().take(firsts), strict=True)]
     codes[firsts] = len(spaced) + np.arange(len(alone))
 
-    joined = " " + " ".join(spaced) if spaced else ""
-    pieces = _splits.findall(joined)
-    for text in alone:
-        pieces += _splits.findall(text)
-    data = "".join([joined, *alone]).encode()
-    # The byte where each character starts turns lengths in characters into places in bytes.
-    characters = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
-    cuts = characters[np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))]
+    # The replay needs the room, so everything goes as soon as it has been used.
     lengths = np.fromiter(map(len, [*spaced, *alone]), np.int64, len(spaced) + len(alone))
-    n_spaced = len(spaced)
-    del pieces, spaced, joined, alone, words, coded  # the replay needs the room
-    ids, starts = replay_merges(data, np.diff(np.append(0, cuts)), vocabulary)
+    parts, n_spaced = [" " + " ".join(spaced) if spaced else "", *alone], len(spaced)
+    del spaced, alone, words, coded
+    pieces = np.concatenate([np.fromiter(map(len, _splits.findall(part)), np.int64) for part in parts])
+    data = "".join(parts).encode()
+    del parts
+    # The byte where each character starts turns lengths in characters into places in bytes.
+    characters = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data)).astype(np.int32)
+    ids, starts = replay_merges(data, np.diff(characters[np.cumsum(pieces)], prepend=0), vocabulary)
     lengths[:n_spaced] += 1
     ends = np.searchsorted(starts, characters[np.cumsum(lengths)])
     counts = np.diff(np.append(0, ends))
