@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,20 @@ SENTENCES = {
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
         "provided that the above copyright notice and this permission notice appear in all copies"
     ),
+    "apache-2.0-title": "apache license version 2 0 january 2004",
+    "gpl-2-title": "gnu general public license version 2 june 1991",
+    "gpl-3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl-2.1-title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl-3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl-3-title": "gnu affero general public license version 3 19 november 2007",
+    "mpl-2.0-title": "mozilla public license version 2 0",
+    "epl-2.0-title": "eclipse public license v 2 0",
+    "cc0-title": "cc0 1 0 universal",
+    "unlicense-release": "this is free and unencumbered software released into the public domain",
+    "zlib-grant": (
+        "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and "
+        "redistribute it freely subject to the following restrictions"
+    ),
     "all-rights-reserved": "all rights reserved",
 }
 # Other wordings of the same sentences.
@@ -81,11 +96,22 @@ NAMES = {
     "GPL-3.0": r"(?:gnu general public license|gnu gpl|gpl)(?: version| v)? (?:3|v3)(?: 0)?",
     "LGPL-2.1": r"(?:gnu lesser general public license|gnu lgpl|lgpl)(?: version| v)? (?:2|v2) 1",
     "LGPL-3.0": r"(?:gnu lesser general public license|gnu lgpl|lgpl)(?: version| v)? (?:3|v3)(?: 0)?",
+    "AGPL-3.0": r"(?:gnu affero general public license|gnu agpl|agpl)(?: version| v)? (?:3|v3)(?: 0)?",
+    "EPL-2.0": r"(?:eclipse public license|epl)(?: version| v)? 2 0",
+    "CC0-1.0": r"(?:creative commons )?(?:cc0|zero)(?: v)? 1 0(?: universal)?(?: license)?",
+    "Unlicense": r"unlicense",
+    "Zlib": r"zlib(?: license)?",
+}
+_ATTRIBUTION = {"BY": "", "BY-SA": " share ?alike", "BY-ND": " no ?derivatives", "BY-NC": " non ?commercial", "BY-NC-SA": " non ?commercial share ?alike"}
+NAMES |= {
+    f"CC-{kind}-4.0": rf"(?:creative commons attribution{words}|cc {kind.lower().replace('-', ' ')})(?: license)? 4 0(?: international)?(?: public)?(?: license)?"
+    for kind, words in _ATTRIBUTION.items()
 }
 _NOTICE = (
-    r"(?:(?:this|the|all) (?:\w+ ){1,4}(?:is|are) )?(?:licensed|released|distributed|published|available|made available|provided) "
-    r"under (?:the )?(?:terms of )?(?:the )?"
+    r"(?:(?:this|the|all) (?:\w+ ){1,8}(?:is|are) )?(?:licensed|released|distributed|published|available|made available|provided) "
+    r"under (?:the )?(?:terms of )?(?:the |an? )?"
 )
+_DETAILS = r"(?: see (?:the )?(?:\w+ ){1,4}for (?:more |full )?(?:details|information|terms))?"
 _FREE = (
     r"(?:\w+ ){1,4}is free software you can redistribute it and or modify it under the terms of the gnu %sgeneral public license "
     r"as published by the free software foundation(?: inc)? %s"
@@ -105,8 +131,10 @@ FORMS = {
         r"(?:neither )?the names? of (?:\w+ ){1,12}may (?:not )?be used to endorse or promote products derived from this software "
         r"without (?:specific )?prior written permission"
     ),
-    **{f"{name.lower()}-named": _NOTICE + f"(?:{form})" for name, form in NAMES.items()},
+    **{f"{name.lower()}-named": _NOTICE + f"(?:{form})" + _DETAILS for name, form in NAMES.items()},
     **{f"{name.lower()}-grant": form for name, form in _GRANTS.items()},
+    **{f"{name.lower()}-tag": "spdx license identifier " + re.sub(r"\W+", " ", name.lower()) for name in (*NAMES, *_GRANTS)},
+    "cc0-waiver": r"to the extent possible under law (?:\w+ ){1,12}waived all copyright and related or neighboring rights to(?: \w+){1,12}",
 }
 # Licence and the sentence identifiers that make it up, in their order.
 RULES = (
@@ -128,30 +156,45 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-4-notice",)),
     ("MPL-2.0", ("mpl-2.0-notice",)),
     ("ISC", ("isc-grant",)),
+    ("Apache-2.0", ("apache-2.0-title",)),
+    ("GPL-2.0", ("gpl-2-title",)),
+    ("GPL-3.0", ("gpl-3-title",)),
+    ("LGPL-2.1", ("lgpl-2.1-title",)),
+    ("LGPL-3.0", ("lgpl-3-title",)),
+    ("AGPL-3.0", ("agpl-3-title",)),
+    ("MPL-2.0", ("mpl-2.0-title",)),
+    ("EPL-2.0", ("epl-2.0-title",)),
+    ("CC0-1.0", ("cc0-title",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("Unlicense", ("unlicense-release",)),
+    ("Zlib", ("zlib-grant",)),
     ("All-Rights-Reserved", ("all-rights-reserved",)),
     *((name, (f"{name.lower()}-named",)) for name in NAMES),
     *((name, (f"{name.lower()}-grant",)) for name in _GRANTS),
+    *((name, (f"{name.lower()}-tag",)) for name in (*NAMES, *_GRANTS)),
 )
 # A word of every known sentence: texts without one hold no licence.
-HINT = r"(?i)licen[sc]|permission|redistribut|rights reserved|free software|copyright|(?:released|distributed|published|available|provided)[^a-z]+under"
+HINT = r"(?i)licen[sc]|permission|redistribut|rights reserved|free software|copyright|public domain|cc0|(?:released|distributed|published|available|provided)[^a-z]+under"
 _fragment = re.compile(r"[^\n]+?(?:[.;:!?](?=\s|$)|$)", re.MULTILINE)
 _by_text = {text: name for name, text in SENTENCES.items()} | {text: name for name, text in VARIANTS}
 _forms = [(name, re.compile(form)) for name, form in FORMS.items()]
-# How a sentence of one of the forms begins, and how many lines it may be wrapped over.
-_form_start = re.compile(r"(?:neither )?the names? of |(?:\w+ ){1,4}is free software|(?:(?:this|the|all) (?:\w+ ){1,4}(?:is|are)\b ?)?(?:licensed|released|distributed|published|available|made|provided|$)")
-MOST_LINES = 12
+_any_form = regex.compile("|".join(f"(?:{form})" for form in FORMS.values()))
 _openings = {text[: m.start()] for text in _by_text for m in re.finditer(" ", text)}
 
 
 def match_form(fragments: list[tuple[str, int, int]], at: int) -> tuple[str, int] | None:
-    """Identifier of the longest sentence of a known form that starts at a fragment, and the fragment after it."""
-    if not _form_start.match(fragments[at][0]):
-        return None
+    """Identifier of the longest sentence of a known form that starts at a fragment, and the fragment after it.
+
+    Fragments are added for as long as they can still become such a sentence.
+    """
     found, sentence = None, ""
-    for upto in range(at, min(at + MOST_LINES, len(fragments))):
+    for upto in range(at, len(fragments)):
         sentence = f"{sentence} {fragments[upto][0]}".lstrip()
-        name = next((name for name, form in _forms if form.fullmatch(sentence)), None)
-        found = (name, upto + 1) if name else found
+        met = _any_form.fullmatch(sentence, partial=True)
+        if not met:
+            break
+        if not met.partial:
+            found = (next(name for name, form in _forms if form.fullmatch(sentence)), upto + 1)
     return found
 
 

@@ -2,9 +2,10 @@
 
 A window network predicts every token from the two tokens on each side of it.
 The sum of a document's conditional log-probabilities, its pseudo-likelihood,
-tells running text from noise.  The model is trained on all documents: each task
-of a round trains a copy on its own documents, and the copies are averaged by
-the number of tokens they saw.
+tells running text from noise.  The model is trained on all documents: in every
+round each block of documents trains a copy, and the copies are averaged by the
+number of tokens they saw.  Which documents share a block follows from the
+documents alone, so the scores do not depend on how the table is partitioned.
 
 Every distinct word of the corpus can be predicted, in two steps.  The network
 predicts a token: the most frequent words are tokens of their own, all others
@@ -36,8 +37,12 @@ REACH = (-2, -1, 1, 2)
 WIDTH = 16
 ROUNDS = 2
 STEP = 1024
-RATE = 2.0
+RATE = 5.0
 BLOCK_BYTES = 8_000_000
+# Documents that are dealt to a task together and cut into blocks there.
+GROUP_DOCUMENTS = 5_000
+# A word's share of its token travels as a whole number of these parts of its logarithm.
+SHARE_PARTS = 1 << 25
 
 
 @dataclass
@@ -172,7 +177,7 @@ def word_shares(counted: DataFrame, frequent: list[str]) -> DataFrame:
 def train(numbered: DataFrame, words: list[str]) -> Network:
     """Train on all documents, each in one of the rounds.
 
-    Every task returns one copy of the network; the copies are averaged in a
+    Every block returns one copy of the network; the copies are averaged in a
     shuffle, value by value, so the driver receives a single network a round.
     """
     frequent = pa.array(words, pa.string())
@@ -181,9 +186,9 @@ def train(numbered: DataFrame, words: list[str]) -> Network:
         start = network.flat()
 
         def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = start, step: int = step) -> Iterator[pa.RecordBatch]:
-            copy, seen = Network.from_flat(start), 0
             for batch in batches:
                 for row in range(len(batch)):
+                    copy = Network.from_flat(start)
                     counts, codes = (np.frombuffer(batch[k][row].as_py(), np.int32) for k in (0, 1))
                     known = pc.fill_null(pc.index_in(batch[2][row].values, value_set=frequent), -1).to_numpy()
                     token = np.where(known >= 0, known, FREQUENT_WORDS + batch[3][row].values.to_numpy()).astype(np.int32)
@@ -192,9 +197,8 @@ def train(numbered: DataFrame, words: list[str]) -> Network:
                     around = windows(tokens, counts[chosen])
                     for at in range(0, len(tokens), STEP):
                         copy.learn(around[:, at : at + STEP], tokens[at : at + STEP])
-                    seen += len(tokens)
-            if seen:
-                yield pa.record_batch([pa.array([seen], pa.int64()), pa.array([copy.flat()], pa.list_(pa.float32()))], names=["seen", "network"])
+                    if len(tokens):
+                        yield pa.record_batch([pa.array([len(tokens)]), pa.array([copy.flat()], pa.list_(pa.float32()))], names=["seen", "network"])
 
         copies = numbered.select("counts", "codes", "words", "shapes").mapInArrow(learn, "seen long, network array<float>")
         values = copies.select("seen", F.posexplode("network").alias("at", "value"))
@@ -213,14 +217,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Repeated rows are scored alike.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    numbered = stored(number_words(texts), "numbered-words")
+    key = F.xxhash64("doc_id", "text")
+    grouped = texts.repartition(-(-texts.count() // GROUP_DOCUMENTS) or 1, key).sortWithinPartitions(key)
+    numbered = stored(number_words(grouped), "numbered-words")
     counted = stored(count_words(numbered), "word-counts")
     words = frequent_words(counted)
     network = train(numbered, words)
 
     # Each block looks its distinct words up once, however often they stand in it.
     places = numbered.select("block", F.posexplode("words").alias("at", "word"))
-    looked = places.join(word_shares(counted, words), "word").groupBy("block").agg(F.collect_list(F.struct("at", "token", "log_share")).alias("known"))
+    share = F.round(-F.col("log_share") * SHARE_PARTS).cast("long")
+    packed = F.shiftleft(F.col("at").cast("long"), 40) + F.shiftleft(F.col("token").cast("long"), 32) + share
+    looked = places.join(word_shares(counted, words), "word").groupBy("block").agg(F.collect_list(packed).alias("known"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,9 +237,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 counts, codes = (np.frombuffer(batch[k][row].as_py(), np.int32) for k in (1, 2))
                 logs = np.empty(len(codes))
                 if len(codes):
-                    at, token, share = (column.to_numpy() for column in batch[3][row].values.flatten())
-                    order = np.argsort(at)
-                    tokens, logs = token[order][codes], share[order][codes]
+                    # Sorted by place, which stands in the highest bits.
+                    known = np.sort(batch[3][row].values.to_numpy())
+                    tokens = ((known >> 32) & 0xFF).astype(np.int32)[codes]
+                    logs = (-(known & 0xFFFFFFFF) / SHARE_PARTS)[codes]
                     around = windows(tokens, counts)
                     for k in range(0, len(tokens), STEP):
                         logs[k : k + STEP] += network.predict(around[:, k : k + STEP], tokens[k : k + STEP])[2]
