@@ -14,6 +14,10 @@ across groups in full, so a link is only missed by the small chances that bands
 and sketches leave.  There a second bitmap, the parity of the whole set, rules
 pairs out with certainty: two sets differ in at least as many shingles as their
 bitmaps do in bits.
+
+A band stays crowded when many documents share a template but little else.  Its
+documents only meet over their rarest shingles.  Alike sets have so much in common
+that they must share one of those, while a template's shingles are frequent.
 """
 
 from __future__ import annotations
@@ -39,6 +43,8 @@ SKETCH_BITS = 1024
 # That misses a link at similarity 0.8 with a chance of 2 in a million, far less than the bands do.
 LEAST_ESTIMATE = 0.65
 LEADER_ROUNDS = 3
+# Members of a band with more than this many meet over rare shingles instead.
+CROWDED = 64
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(0, 1 << 32, (SAMPLES, 1), np.uint32) | np.uint32(1)).astype(np.uint32)
 _SHIFTS = _random.integers(0, 1 << 32, (SAMPLES, 1), np.uint32)
@@ -155,6 +161,30 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return shared.filter(100 * F.col("shared") >= SIMILARITY_PERCENT * union).select("a", "b")
 
 
+def pairs_over_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of members in different components that can be similar enough, and few others.
+
+    Shingles are ordered by how many members hold them.  Of two alike sets, the
+    larger has at most ``n - s n`` shingles the other lacks, and the smaller at
+    most ``n - 2 s n / (1 + s)``, so one more from the rare end of each must
+    include a common one.
+    """
+    held = members.join(sets, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ordered = held.join(shared, "shingle").groupBy("id", "component", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rare"))
+    # Shingles that no other member holds come first in the order, and match nothing.
+    alone = F.col("n") - F.size("rare")
+
+    def rarest(least_common: Column) -> DataFrame:
+        count = F.greatest(F.col("n") - F.ceil(least_common) + 1 - alone, F.lit(0)).cast("int")
+        return ordered.select("id", "component", "n", F.explode(F.slice("rare", F.lit(1), count)["shingle"]).alias("shingle"))
+
+    larger = rarest(SIMILARITY_PERCENT * F.col("n") / 100).toDF("a", "component", "n", "shingle")
+    smaller = rarest(2 * SIMILARITY_PERCENT * F.col("n") / (100 + SIMILARITY_PERCENT)).toDF("b", "other", "m", "shingle")
+    met = larger.join(smaller, "shingle").filter("component <> other AND m <= n AND 100 * m >= {} * n".format(SIMILARITY_PERCENT))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def link_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     """``id`` and ``component`` of every class that has a link to another.
 
@@ -190,7 +220,11 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
             )
             pairs = bits.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
         else:
-            rows = open_bands.select("band", "id", "component").join(classes, "id").select("id", "band", "component", "sketch", "bands", "parity", "n_shingles")
+            sizes = stored(open_bands.groupBy("band").count(), "band-sizes")
+            crowded = sizes.filter(F.col("count") > CROWDED).select("band")
+            members_left = open_bands.select("band", "id", "component")
+            uncrowded = members_left.join(crowded, "band", "left_anti")
+            rows = uncrowded.join(classes, "id").select("id", "band", "component", "sketch", "bands", "parity", "n_shingles")
             left = rows.toDF("a", "band", "left_component", "left", "left_bands", "left_parity", "left_size")
             right = rows.toDF("b", "band", "right_component", "right", "right_bands", "right_parity", "right_size")
             crossing = left.join(right, "band").filter(F.col("left_component") < F.col("right_component"))
@@ -199,7 +233,10 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
             possible = crossing.filter((100 + SIMILARITY_PERCENT) * differing_bits("left_parity", "right_parity") <= most)
             alike = possible.filter(differing_bits("left", "right") <= limit)
             # Two documents meet in every band they share; only the first counts.
+            # That may be a crowded band, where the others meet.
             pairs = alike.filter(F.col("band") == first_shared_band("left_bands", "right_bands")).select("a", "b")
+            crowd = stored(members_left.join(crowded, "band", "left_semi").select("id", "component").distinct(), "crowded-members")
+            pairs = pairs.unionAll(pairs_over_rare_shingles(crowd, sets))
         # Links join whole components, so only components take part in the search.
         linked = (
             confirmed(pairs, sets)
