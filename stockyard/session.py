@@ -44,11 +44,13 @@ def build_session(app_name: str = "stockyard", master: str | None = None, conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A session that names none keeps job state beside its tables, in the
-    warehouse folder: state in a machine-local folder would not survive the loss
-    of that machine.
+    A local session may leave it unset and keeps job state in its warehouse.  On
+    a cluster that folder could lie on one machine, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master
+    if not root and not (master == "local" or master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
 
 
