@@ -89,6 +89,9 @@ JOBS = {
     "ticker_year_arrival_and_range_from_export": lambda spark, i, o, n, s: (
         jobs.run_ticker_year_arrival_and_range_from_export(spark, i, o, f"{o}/quarantine")
     ),
+    "reconcile_export": lambda spark, i, o, n, s: jobs.run_reconcile_export(
+        spark, i, f"{o}/report", f"{o}/differences", f"{o}/quarantine"
+    ),
     "augment_csv": _augment_csv,
     "augment_export": _augment_export,
     "invalid_price_rows": lambda spark, i, o, n, s: jobs.run_invalid_price_rows(spark, i, o),

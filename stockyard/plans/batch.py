@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.cli import submit
-from stockyard.operators import approx, as_published, augment, cleaning, history, industry, prepare, ranking, series, ticker_year
+from stockyard.operators import approx, as_published, augment, cleaning, history, industry, market, prepare, ranking, series, ticker_year
 from stockyard.plans import jobs
 from stockyard.session import stored, work_path
 from stockyard.sources import export, sinks
@@ -225,6 +225,20 @@ def ticker_risk_report(spark: SparkSession, folder: str) -> DataFrame:
     return series.ticker_risk_report(prices, stocks)
 
 
+def daily_market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return market.daily_market_breadth(prices, stocks)
+
+
+def industry_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    prices, stocks = _raw(spark, folder)
+    return market.industry_price_index(prices, stocks)
+
+
+def momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return market.momentum_backtest(read_prices(spark, folder))
+
+
 # ------------------------------------------------------------------ export
 
 def parse_quote_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,6 +300,12 @@ def augment_quotes_from_export(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_augment_export(spark, folder, None, AUGMENT_SEED, *parts, factor=AUGMENT_FACTOR)
 
 
+def reconcile_export_with_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The export's days and prices against the feed's, per ticker and year; differing days are written beside the report."""
+    output = work_path(spark, "reconciled-export")
+    return jobs.run_reconcile_export(spark, folder, *(f"{output}/{name}" for name in ("report", "differences", "quarantine")))
+
+
 def export_quotes_csv(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_export_quotes_csv(spark, folder, work_path(spark, "quotes-csv"))
 

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import augment, cleaning, industry, prepare, ticker_year
+from stockyard.operators import augment, cleaning, industry, prepare, reconcile, ticker_year
 from stockyard.schema import INDUSTRY_YEAR_REPORT, INDUSTRY_YEAR_REPORT_BY_EXCHANGE, QUOTE_COLUMNS, QUOTES, TICKER_YEAR_REPORT
 from stockyard.session import ensure_checkpoint_dir, stored, work_folder
 from stockyard.sources import export, files, sinks
@@ -165,6 +165,20 @@ def run_industry_year_report_from_export(spark: SparkSession, folder: str, outpu
     return industry.order_report(sinks.read_committed_csv(spark, output, INDUSTRY_YEAR_REPORT, header=False))
 
 
+def run_reconcile_export(spark: SparkSession, folder: str, output: str, differences: str, quarantine: str) -> DataFrame:
+    """Compare the export with the price feed and replace ``output`` with the yearly counts per ticker (Parquet).
+
+    The days that one side lacks, or whose values differ, replace ``differences``
+    with both sides' values; malformed lines replace ``quarantine``.
+    """
+    prices, stocks = read_prices(spark, folder), read_stocks(spark, folder)
+    with parsed_export(spark, folder, quarantine) as quotes, work_folder(spark, "compared-days") as path:
+        days = stored(reconcile.compare_days(quotes, prices, stocks), path)
+        sinks.write_parquet(days.where(F.col("difference").isNotNull()), differences)
+        sinks.write_parquet(reconcile.yearly_differences(days), output)
+    return sinks.read_committed_parquet(spark, output)
+
+
 def run_ticker_year_report_from_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
     """The ticker-year report over quotes CSV files with a header; replaces ``output``."""
     report = ticker_year.ticker_year_stats_from_quotes(files.read_csv(spark, path, QUOTES))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from stockyard.operators import as_published, augment, cleaning, history, industry, prepare, ranking, series, ticker_year
+from stockyard.operators import as_published, augment, cleaning, history, industry, market, prepare, ranking, reconcile, series, ticker_year
 from stockyard.plans import batch
 from stockyard.sources import export
 from tests.conftest import check_against_sql
@@ -67,6 +67,10 @@ CASES = {
     "monthly_price_bars": history.MONTHLY_PRICE_BARS_SQL,
     "rising_year_streaks": history.RISING_YEAR_STREAKS_SQL,
     "industry_company_ranking": history.INDUSTRY_COMPANY_RANKING_SQL,
+    "daily_market_breadth": market.DAILY_MARKET_BREADTH_SQL,
+    "industry_price_index": market.INDUSTRY_PRICE_INDEX_SQL,
+    "momentum_backtest": market.MOMENTUM_BACKTEST_SQL,
+    "reconcile_export_with_prices": reconcile.RECONCILE_EXPORT_WITH_PRICES_SQL,
 }
 
 
