@@ -38,6 +38,7 @@ WIDTH = 16
 ROUNDS = 2
 STEP = 1024
 RATE = 5.0
+LARGEST_SCORE = 60  # beyond it, exponentials could leave the range of 32-bit floats
 BLOCK_BYTES = 8_000_000
 # Documents that are dealt to a task together and cut into blocks there.
 GROUP_DOCUMENTS = 5_000
@@ -72,31 +73,37 @@ class Network:
         values = values.astype(np.float32)
         return cls(values[:a].reshape(len(REACH), TOKENS + 1, WIDTH).copy(), values[a : a + b].reshape(WIDTH, TOKENS).copy(), values[a + b :].copy())
 
-    def predict(self, around: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hidden values, the weight of every token, and the log-probability of the real ones.
+    def predict(self, around: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hidden values with a last column of ones, the weight of every token, each row's total, and the log-probability of the real tokens.
 
         A token's probability is its share of the weights in its row.
         """
-        hidden = np.tanh(sum(self.neighbours[k][around[k]] for k in range(len(REACH))))
-        scores = hidden @ self.output
-        scores += self.bias
-        scores -= scores.max(axis=1, keepdims=True)
+        hidden = np.ones((len(tokens), WIDTH + 1), np.float32)
+        np.tanh(sum(self.neighbours[k][around[k]] for k in range(len(REACH))), out=hidden[:, :WIDTH])
+        layer = np.vstack([self.output, self.bias])
+        scores = hidden @ layer
+        # Hidden values lie between -1 and 1, so this bounds every score.
+        if np.abs(layer).sum(axis=0).max() > LARGEST_SCORE:
+            scores -= scores.max(axis=1, keepdims=True)
         real = scores[np.arange(len(tokens)), tokens]
         np.exp(scores, out=scores)
-        total = scores.sum(axis=1)
-        return hidden, scores, real - np.log(total)
+        total = scores @ np.ones(TOKENS, np.float32)
+        return hidden, scores, total, real - np.log(total)
 
     def learn(self, around: np.ndarray, tokens: np.ndarray) -> None:
         """One gradient step on a batch."""
-        hidden, error, _ = self.predict(around, tokens)
-        error *= (RATE / len(tokens)) / error.sum(axis=1, keepdims=True)
-        error[np.arange(len(tokens)), tokens] -= RATE / len(tokens)
-        back = (error @ self.output.T) * (1 - hidden**2)
-        self.output -= hidden.T @ error
-        self.bias -= error.sum(axis=0)
+        hidden, error, total, _ = self.predict(around, tokens)
+        # The error is a row's weights less its total at the real token; scaling the narrow factors instead saves passes over it.
+        error[np.arange(len(tokens)), tokens] -= total
+        scale = (RATE / len(tokens) / total)[:, None]
+        back = ((error @ self.output.T) * scale * (1 - hidden[:, :WIDTH] ** 2)).T.astype(np.float64, order="C")
+        change = (hidden * scale).T @ error
+        self.output -= change[:WIDTH]
+        self.bias -= change[WIDTH]
         for k in range(len(REACH)):
+            neighbour = around[k].astype(np.int64)
             for d in range(WIDTH):
-                self.neighbours[k][:, d] -= np.bincount(around[k], weights=back[:, d], minlength=TOKENS + 1)
+                self.neighbours[k][:, d] -= np.bincount(neighbour, weights=back[d], minlength=TOKENS + 1)
 
 
 def windows(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -243,7 +250,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     logs = (-(known & 0xFFFFFFFF) / SHARE_PARTS)[codes]
                     around = windows(tokens, counts)
                     for k in range(0, len(tokens), STEP):
-                        logs[k : k + STEP] += network.predict(around[:, k : k + STEP], tokens[k : k + STEP])[2]
+                        logs[k : k + STEP] += network.predict(around[:, k : k + STEP], tokens[k : k + STEP])[3]
                 sums = np.bincount(np.repeat(np.arange(len(counts)), counts), weights=logs, minlength=len(counts))
                 yield pa.record_batch([ids, pa.array(counts, pa.int64()), pa.array(sums, pa.float64())], names=["doc_id", "n_tokens", "log_likelihood"])
 
