@@ -4,8 +4,8 @@
 
 Jobs:
   prepare                      write the quotes table (Parquet), failing on a repeated listing
-  augment                      write quotes plus n synthetic rows (CSV with header) and the
-                               synthetic rows alone (Parquet, under <output>/synthetic)
+  augment                      write quotes plus n synthetic rows (under <output>/combined) and the synthetic
+                               rows alone (<output>/synthetic), as gzip CSV files with a header
   ticker_year_report           headerless CSV, one row per ticker and year
   ticker_year_report_rounded   tab-separated lines, ticker first
   ticker_year_report_two_places  formatted text lines in a new folder

@@ -229,7 +229,7 @@ def run_load_quote_table(
 def run_augment_quotes(
     spark: SparkSession, folder: str, n: int | None, seed: int, combined: str, synthetic: str, factor: int = 1
 ) -> DataFrame:
-    """Write the synthetic rows and the combined table, each as CSV with a header.
+    """Write the synthetic rows and the combined table, each as gzip CSV files with a header.
 
     ``n`` synthetic rows, or ``factor`` times the quotes row count when ``n`` is None.
     """
@@ -259,7 +259,7 @@ def _write_augmented(quotes: DataFrame, n: int | None, seed: int, combined: str,
     spark = quotes.sparkSession
     fit = augment.fit_source(quotes)
     n = n if n is not None else max(1, factor * fit.total)
-    sinks.write_csv(augment.synthesize_quotes(quotes, n, seed, fit), synthetic, header=True)
+    sinks.write_csv(augment.synthesize_quotes(quotes, n, seed, fit), synthetic, header=True, compressed=True)
     generated = sinks.read_committed_csv(spark, synthetic, QUOTES, header=True)
-    sinks.write_csv(quotes.unionByName(generated), combined, header=True)
+    sinks.write_csv(quotes.unionByName(generated), combined, header=True, compressed=True)
     return sinks.read_committed_csv(spark, combined, QUOTES, header=True)

@@ -30,12 +30,17 @@ CSV_ROUND_TRIP = {
     "dateFormat": "yyyy-MM-dd",
 }
 CSV_WRITE_ONLY = {"emptyValue": '""'}
+# A compressed file is read by one task, so its length is bounded.
+CSV_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> None:
-    """Replace ``path`` with CSV files (one header line per file when ``header``)."""
+def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", compressed: bool = False) -> None:
+    """Replace ``path`` with CSV files (one header line per file when ``header``).
+
+    ``compressed`` ones are gzip files (``.csv.gz``), which CSV readers open as they are.
+    """
     writer = df.write.options(**COMMIT_OPTIONS, **CSV_ROUND_TRIP, **CSV_WRITE_ONLY).option("header", header).option("sep", sep)
-    publish(df.sparkSession, path, writer.csv)
+    publish(df.sparkSession, path, (writer.options(**CSV_COMPRESSED) if compressed else writer).csv)
 
 
 def write_tsv(df: DataFrame, path: str) -> None:

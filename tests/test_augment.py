@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockyard.operators import augment, industry, prepare, ticker_year
 from stockyard.plans import batch, jobs
 from stockyard.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, QUOTE_COLUMNS, QUOTES
-from stockyard.session import work_path
+from stockyard.session import input_bytes, work_path
 from stockyard.sources import export, sinks
 from stockyard.sources.tables import read_prices, read_quote_lines, read_stocks
 from tests.conftest import check_against_sql
@@ -118,3 +118,13 @@ def test_augmented_reports_equal_sql_over_the_same_rows(spark, sf0001):
     change = "(last_close - first_close) / nullif(first_close, 0) * 100"
     check_against_sql(batch.augmented_ticker_year_stats(spark, sf0001), sf0001, ticker_year._ticker_year_sql(change, quotes=rows))
     check_against_sql(batch.augmented_industry_year_report(spark, sf0001), sf0001, industry._industry_report_sql(rows), rel=1e-6)
+
+
+def test_augmented_tables_take_little_room(spark, quotes):
+    output = work_path(spark, "augmented-size")
+    combined = jobs.write_augmented(quotes.limit(5_000), 5_000, SEED, f"{output}/combined", f"{output}/synthetic")
+    assert combined.count() == 10_000
+    sinks.write_csv(combined, f"{output}/plain")
+    assert input_bytes(spark, f"{output}/combined") < 0.6 * input_bytes(spark, f"{output}/plain")
+    plain = sinks.read_committed_csv(spark, f"{output}/plain", QUOTES)
+    assert combined.exceptAll(plain).count() == plain.exceptAll(combined).count() == 0
