@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # White space before a space: the only places where a match may reach across a cut before a space.
 SPACE_AFTER_SPACE = r"[\t\n\v\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 # Bytes of text whose words are encoded together.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 
 _splits = regex.compile(SPLIT_PATTERN)
 _NONE = np.int32(2**31 - 1)
@@ -177,6 +177,7 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
     pieces = np.concatenate([np.fromiter(map(len, _splits.findall(part)), np.int64) for part in parts])
     data = "".join(parts).encode()
     del parts
+    pa.default_memory_pool().release_unused()
     # The byte where each character starts turns lengths in characters into places in bytes.
     characters = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data)).astype(np.int32)
     ids, starts = replay_merges(data, np.diff(characters[np.cumsum(pieces)], prepend=0), vocabulary)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.byte_pair import RANKS_FILE, blocks, encode, load_vocabulary
-from stockyard.llm.common import read_table, stored
+from stockyard.llm.common import read_table, small_batches, stored
 
 CAPACITY = 2048
 END_ID = 0
@@ -166,7 +166,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Tokenise documents and pack them into sequences; see ``cut_documents`` and ``pack``."""
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return pack(stored(cut_documents(docs, ranks), "token-pieces"))
+    with small_batches(docs.sparkSession):
+        pieces = stored(cut_documents(docs, ranks), "token-pieces")
+    return pack(pieces)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,20 @@ def test_sequences_are_gapless_and_hold_every_piece(spark):
     assert len(by_sequence) <= -(-total // packing.CAPACITY) + 2
 
 
+def test_texts_are_cut_in_small_batches(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, largest = spark.conf.get(setting), []
+
+    def sizes(docs, ranks):
+        return docs.coalesce(1).mapInArrow(lambda batches: (pa.record_batch([[len(b)]], ["rows"]) for b in batches), "rows long")
+
+    monkeypatch.setattr(packing, "cut_documents", sizes)
+    monkeypatch.setattr(packing, "pack", lambda pieces: largest.append(pieces.agg({"rows": "max"}).first()[0]))
+    packing.pack_documents(spark.range(2500), FOLDER)
+    assert largest == [1000]
+    assert spark.conf.get(setting) == before
+
+
 def test_two_pieces_replace_the_smallest():
     counts = np.zeros(11, np.int64)
     counts[[6, 3, 2]] = [1, 1, 2]  # greedy packs 6 + 3; 2 + 2 fill the gap that 3 leaves
