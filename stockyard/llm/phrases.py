@@ -27,13 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import read_table, stored
+from stockyard.llm.common import read_table, small_batches, stored
 
 LONGEST = 5
 LEAST_COUNT = 100
 BEST = 2000
-# Texts are counted together in blocks of about this size.
-BLOCK_BYTES = 6_000_000
+# Texts are counted together in blocks of about this size; a worker needs some 50 times as much memory.
+BLOCK_BYTES = 3_000_000
 # The bitmap has 16 bits per frequent phrase, and at most 64 MB.
 FEWEST_BITS, MOST_BITS = 1 << 20, 1 << 29
 _BUCKET = 1 << 15
@@ -168,10 +168,11 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
     The phrases have ``lang, length, phrase, prefix, a``.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).filter("text is not null")
-    frequent = frequent_hashes(texts, range(1, 3), least)
-    if longest > 2:
-        frequent = frequent.unionAll(frequent_hashes(texts, range(3, longest + 1), least, bitmap_of(frequent)))
-    counted = stored(extensions(texts, longest, bitmap_of(frequent)), "phrase-counts")
+    with small_batches(docs.sparkSession):
+        frequent = frequent_hashes(texts, range(1, 3), least)
+        if longest > 2:
+            frequent = frequent.unionAll(frequent_hashes(texts, range(3, longest + 1), least, bitmap_of(frequent)))
+        counted = stored(extensions(texts, longest, bitmap_of(frequent)), "phrase-counts")
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
     phrases = counted.filter((F.col("a") >= least) & F.col("next").isNotNull()).select("lang", "length", phrase.alias("phrase"), "prefix", "a")
     return phrases, counted.filter("next is null and a > 0").select("lang", F.col("a").alias("n"))

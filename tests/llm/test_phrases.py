@@ -73,3 +73,12 @@ def test_products_beyond_64_bits_are_exact(spark):
 def test_no_documents_and_no_words_give_no_phrases(spark):
     docs = documents(spark, [None, "", " . \n"])
     assert phrases.collocations(docs).count() == phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_texts_are_counted_in_small_batches(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, rows, store = spark.conf.get(setting), [], phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda frame, name: rows.append(int(spark.conf.get(setting))) or store(frame, name))
+    phrases.count_phrases(documents(spark, ["a b c"]))
+    assert rows == [1000] * 3
+    assert spark.conf.get(setting) == before
