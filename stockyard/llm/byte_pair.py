@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding by replaying merges over a whole vocabulary of words.
 
 Encoding a corpus word by word repeats the same search for every word.  Here the
-distinct words of a block of texts are laid out as one array of symbols, with an
+distinct words of many texts are laid out as one array of symbols, with an
 inverted index from each mergeable pair to the positions where it stands.  The
 merges are then applied in rank order, each to all its positions at once, and
 only the pairs beside a merged position are looked up and indexed again.
-A text's ids are the ids of its words, one after the other.
+A text's ids are the ids of its words, one after the other; a word that was
+encoded before is not encoded again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import heapq
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,12 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space before a space: the only places where a match may reach across a cut before a space.
 SPACE_AFTER_SPACE = r"[\t\n\v\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
-# Bytes of text whose words are encoded together.
+# Bytes of text that are split into words together.
 BLOCK_BYTES = 2_000_000
+# Blocks whose new words are encoded together, in parts of about this many bytes.
+BLOCKS_TOGETHER, TOGETHER_BYTES = 3, 400_000
+# A worker forgets its words when they take more bytes than this.
+KNOWN_BYTES = 4_000_000
 
 _splits = regex.compile(SPLIT_PATTERN)
 _NONE = np.int32(2**31 - 1)
@@ -135,11 +141,12 @@ def replay_merges(text: bytes, lengths: np.ndarray, vocabulary: Vocabulary) -> t
         rank[right] = _NONE
         after[at] = beyond
         before[beyond] = at
-        rank[at] = np.where(beyond == end, _NONE, vocabulary.rank(ids[at], ids[beyond]))
-        led = previous != end
-        previous = previous[led]
-        rank[previous] = vocabulary.rank(ids[previous], ids[at[led]])
-        index(np.concatenate([at, previous]))
+        # The merged token forms a new pair with each neighbour that it has.
+        follows, led = beyond != end, previous != end
+        rank[at] = _NONE
+        left = np.concatenate([at[follows], previous[led]])
+        rank[left] = vocabulary.rank(ids[left], ids[np.concatenate([beyond[follows], at[led]])])
+        index(left)
 
     starts = np.flatnonzero(kept[:end])
     return ids[starts], starts
@@ -153,39 +160,96 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[places]
 
 
-def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, one after the other, and the number of ids of each text.
-
-    Texts are cut before every space into words, and each distinct word is
-    encoded once.  A text's first word has no space before it, and where white
-    space stands before a space a cut could part a match of the split pattern:
-    such first words and whole texts are encoded as they are.
+class Lexicon:
+    """The distinct words of texts, by number, and the ids of each; what is known is not encoded again."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def learn(self, words: pa.Array) -> np.ndarray:
+        """The number of each of the words, which may repeat; new ones are encoded."""
+        coded = words.dictionary_encode()
+        found = pc.index_in(coded.dictionary, value_set=self.words)
+        unknown = found.is_null()
+        new = coded.dictionary.filter(unknown)
+        numbers = found.fill_null(0).to_numpy().copy()
+        numbers[unknown.to_numpy(zero_copy_only=False)] = np.arange(len(self.words), len(self.words) + len(new))
+        # Replaying the merges needs some 40 times the size of the words.
+        sizes = np.cumsum(pc.binary_length(new).to_numpy(), dtype=np.int64)
+        total = int(sizes[-1]) if len(new) else 0
+        parts = total // TOGETHER_BYTES + 1
+        stops = [0, *np.searchsorted(sizes, np.arange(1, parts) * total // parts).tolist(), len(new)]
+        encoded = [self.encode(new.slice(a, b - a).to_numpy(zero_copy_only=False).tolist()) for a, b in pairwise(stops) if a < b]
+        ids, counts = zip((self.ids, np.diff(self.ends)), *encoded, strict=True)
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids, self.ends = np.concatenate(ids), np.append(0, np.cumsum(np.concatenate(counts)))
+        return numbers[coded.indices.to_numpy()]
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, and the number of ids of each."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        pieces = np.fromiter(map(len, chain.from_iterable(map(_splits.findall, words))), np.int64)
+        data = "".join(words).encode()
+        del words
+        pa.default_memory_pool().release_unused()
+        # The byte where each character starts turns lengths in characters into places in bytes.
+        characters = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data)).astype(np.int32)
+        ids, starts = replay_merges(data, np.diff(characters[np.cumsum(pieces)], prepend=0), self.vocabulary)
+        return ids, np.diff(np.searchsorted(starts, characters[np.cumsum(lengths)]), prepend=0)
+
+    def ids_of(self, codes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts, one after the other, and the number of ids of each, from their words' numbers and where each text begins."""
+        each = np.diff(self.ends)[codes]
+        return gather(self.ids, self.ends[codes], each), np.add.reduceat(each, firsts) if len(firsts) else each
+
+
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Words of the texts, the place among them of every word in the texts, and where each text begins.
+
+    Texts are cut before every space.  Where white space stands before a space
+    a cut could part a match of the split pattern: such a text is one word.
     """
-    whole = pc.match_substring_regex(texts, SPACE_AFTER_SPACE).to_numpy(zero_copy_only=False)
-    words = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
+    whole = pc.match_substring_regex(texts, SPACE_AFTER_SPACE)
+    words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     firsts = words.offsets.to_numpy()[:-1]
     coded = words.flatten().dictionary_encode()
     codes = coded.indices.to_numpy().copy()
-    spaced = coded.dictionary.to_pylist()
-    alone = [t.as_py() if w else f.as_py() for t, w, f in zip(texts, whole, words.flatten().take(firsts), strict=True)]
-    codes[firsts] = len(spaced) + np.arange(len(alone))
-
-    # The replay needs the room, so everything goes as soon as it has been used.
-    lengths = np.fromiter(map(len, [*spaced, *alone]), np.int64, len(spaced) + len(alone))
-    parts, n_spaced = [" " + " ".join(spaced) if spaced else "", *alone], len(spaced)
-    del spaced, alone, words, coded
-    pieces = np.concatenate([np.fromiter(map(len, _splits.findall(part)), np.int64) for part in parts])
-    data = "".join(parts).encode()
-    del parts
-    pa.default_memory_pool().release_unused()
-    # The byte where each character starts turns lengths in characters into places in bytes.
-    characters = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data)).astype(np.int32)
-    ids, starts = replay_merges(data, np.diff(characters[np.cumsum(pieces)], prepend=0), vocabulary)
-    lengths[:n_spaced] += 1
-    ends = np.searchsorted(starts, characters[np.cumsum(lengths)])
-    counts = np.diff(np.append(0, ends))
-    each = counts[codes]
-    return gather(ids, (ends - counts)[codes], each), np.add.reduceat(each, firsts) if len(firsts) else each
+    # A text's first word has no space before it.
+    codes[firsts] = len(coded.dictionary) + np.arange(len(firsts))
+    alone = pc.if_else(whole, texts, words.flatten().take(pa.array(firsts)))
+    return pa.concat_arrays([pc.binary_join_element_wise("", coded.dictionary, " "), alone]), codes, firsts
+
+
+def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, one after the other, and the number of ids of each text."""
+    lexicon = Lexicon(vocabulary)
+    words, codes, firsts = split(texts)
+    return lexicon.ids_of(lexicon.learn(words)[codes], firsts)
+
+
+@lru_cache(maxsize=2)
+def load_lexicon(path: str) -> Lexicon:
+    """The lexicon that the tasks of a worker share."""
+    return Lexicon(load_vocabulary(path))
+
+
+def encode_blocks(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For each block of rows: the first column, the ids of the texts in the second, and the number of ids of each text."""
+    waiting = blocks(batches)
+    # The merges take little longer for many words than for few, so several blocks share them.
+    while held := [(block[0].take(pa.array(np.arange(len(block)))), *split(block[1])) for block in islice(waiting, BLOCKS_TOGETHER)]:
+        numbers = lexicon.learn(pa.concat_arrays([words for _, words, _, _ in held]))
+        at = 0
+        for keys, words, codes, firsts in held:
+            yield keys, *lexicon.ids_of(numbers[at : at + len(words)][codes], firsts)
+            at += len(words)
+        del held, keys, words, codes, firsts, numbers
+        if lexicon.words.nbytes > KNOWN_BYTES:
+            lexicon.forget()
 
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -230,12 +294,11 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(ranks_path)
-        for block in blocks(batches):
-            ids, counts = encode(block[1], vocabulary)
+        for keys, ids, counts in encode_blocks(batches, load_lexicon(ranks_path)):
             sizes = np.add.reduceat(np.append(vocabulary.lengths[ids], 0), np.cumsum(counts) - counts) * (counts > 0)
-            columns = [block[0], pa.array(counts), binary_array(ids.astype("<u4"), counts), binary_array(decode(ids, vocabulary), sizes)]
+            columns = [keys, pa.array(counts), binary_array(ids.astype("<u4"), counts), binary_array(decode(ids, vocabulary), sizes)]
             whole = pa.record_batch([*columns[:2], *(c.cast(pa.binary()) for c in columns[2:])], ["doc_id", "n_tokens", "ids", "decoded"])
-            for at in range(0, len(block), 1000):
+            for at in range(0, len(keys), 1000):
                 yield whole.slice(at, 1000)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))

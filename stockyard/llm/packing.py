@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockyard.llm.byte_pair import RANKS_FILE, blocks, encode, load_vocabulary
+from stockyard.llm.byte_pair import RANKS_FILE, encode_blocks, load_lexicon
 from stockyard.llm.common import read_table, small_batches, stored
 
 CAPACITY = 2048
@@ -111,10 +111,9 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) ->
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, chunk = load_vocabulary(ranks_path), TaskContext.get().partitionId()
+        chunk = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for block in blocks(batches):
-            ids, counts = encode(block[1], vocabulary)
+        for keys, ids, counts in encode_blocks(batches, load_lexicon(ranks_path)):
             data = memoryview(np.insert(ids, np.cumsum(counts), END_ID).astype("<u4")).cast("B")
             tokens = counts + 1
             pieces = -(-tokens // capacity)
@@ -132,7 +131,7 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) ->
             number += seen[length]
             seen += each
             yield pa.record_batch(
-                [block[0].take(pa.array(row)), nth.astype(np.int32), start, length, np.array(sums, np.int64), np.full(len(row), chunk, np.int32), number],
+                [keys.take(pa.array(row)), nth.astype(np.int32), start, length, np.array(sums, np.int64), np.full(len(row), chunk, np.int32), number],
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "chunk", "nth"],
             )
 

@@ -41,6 +41,23 @@ def test_ids_equal_both_libraries():
     assert own == [e.ids for e in other.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_words_are_encoded_once_and_apart(monkeypatch):
+    vocabulary, encoded = byte_pair.load_vocabulary(RANKS), []
+    # The word after the line feed is a single space: both together would be one match.
+    texts = ["b x\n", "b ", "the cat sat", "on the cat"]
+    expected = [byte_pair.encode(pa.array([t]), vocabulary)[0].tolist() for t in texts]
+    replay = byte_pair.replay_merges
+    monkeypatch.setattr(byte_pair, "replay_merges", lambda text, *rest: encoded.append(text) or replay(text, *rest))
+    monkeypatch.setattr(byte_pair, "BLOCKS_TOGETHER", 1)
+    batches = [pa.record_batch([[k, k + 1], texts[k : k + 2]], ["doc_id", "text"]) for k in (0, 2, 0, 2)]
+    lexicon, found = byte_pair.Lexicon(vocabulary), []
+    monkeypatch.setattr(byte_pair, "blocks", iter)
+    for keys, ids, counts in byte_pair.encode_blocks(batches, lexicon):
+        found += zip(keys.to_pylist(), (part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])), strict=True)
+    assert found == [*enumerate(expected)] * 2
+    assert b"".join(encoded).count(b" cat") == 1
+
+
 def test_decoding_restores_every_text(spark):
     docs = documents(spark, ODD, extra="ids decoded")
     rows = byte_pair.encode_documents(docs, RANKS).collect()
