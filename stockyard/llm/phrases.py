@@ -10,8 +10,9 @@ longer one subsumes it.
 Most phrases are rare, so stripes are kept only for those that can be frequent.
 Two earlier passes find them by counting hashes: first of words and pairs, then of
 longer phrases made of frequent pairs.  The hashes with high counts make up a
-bitmap.  What a clash of hashes lets through is counted for nothing, and nothing is
-missed.
+bitmap.  A phrase is kept if it and all its parts are found there, since no phrase
+occurs more often than its parts.  What a clash of hashes lets through is counted
+for nothing, and nothing is missed.
 """
 
 from __future__ import annotations
@@ -82,10 +83,18 @@ class Block:
             self.hashes.append((held >> np.uint64(64 - _HASH_BITS)).astype(np.int64))
             self.whole.append(whole)
 
-    def known(self, length: int, bitmap: np.ndarray) -> np.ndarray:
-        """Whether the phrase of ``length`` words at each place is in the bitmap."""
-        place = self.hashes[length - 1] % (8 * len(bitmap))
-        return self.whole[length - 1] & (bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+    def known(self, longest: int, bitmap: np.ndarray) -> list[np.ndarray]:
+        """For every length up to ``longest``, whether the phrase at each place and all its parts are in the bitmap."""
+        found = []
+        for length in range(1, longest + 1):
+            kept = self.whole[length - 1]
+            if found:
+                kept = kept & found[-1] & np.append(found[-1][1:], False)
+            starts = np.flatnonzero(kept)
+            place = self.hashes[length - 1][starts] % (8 * len(bitmap))
+            found.append(np.zeros(self.size, bool))
+            found[-1][starts] = bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1
+        return found
 
     def stripes(self, length: int, starts: np.ndarray) -> pa.RecordBatch:
         """The phrases of ``length`` words at the given places: each prefix with its next words and their counts."""
@@ -115,7 +124,7 @@ def frequent_hashes(texts: DataFrame, lengths: range, least: int, pairs: np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, text in blocks(batches):
             block = Block(language, text, lengths[-1])
-            paired = None if pairs is None else np.append(block.known(2, pairs), np.zeros(lengths[-1], bool))
+            paired = None if pairs is None else np.append(block.known(2, pairs)[-1], np.zeros(lengths[-1], bool))
             found = []
             for length in lengths:
                 kept = block.whole[length - 1]
@@ -145,17 +154,18 @@ def bitmap_of(hashes: DataFrame) -> np.ndarray:
 def extensions(texts: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
     """``lang, length, prefix, next, a``: how often each word follows each prefix of ``length - 1`` words.
 
-    Only phrases in the bitmap are listed.  Under the empty prefix, a null next word
-    stands for all words of the language.  The stripes of the tasks are added up by
-    entry, so the many words that follow a common prefix are spread over tasks.
+    Only phrases that are in the bitmap with all their parts are listed.  Under the
+    empty prefix, a null next word stands for all words of the language.  The stripes
+    of the tasks are added up by entry, so the many words that follow a common prefix
+    are spread over tasks.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, text in blocks(batches):
             block = Block(language, text, longest)
             yield block.batch(1, pa.array([b""]), pa.array([[None]], pa.list_(pa.binary())), pa.array([[int(block.whole[0].sum())]]))
-            for length in range(1, longest + 1):
-                yield block.stripes(length, np.flatnonzero(block.known(length, frequent)))
+            for length, known in enumerate(block.known(longest, frequent), 1):
+                yield block.stripes(length, np.flatnonzero(known))
 
     stripes = texts.mapInArrow(count, "lang string, length int, prefix binary, next array<binary>, a array<long>")
     entries = stripes.select("lang", "length", F.col("prefix").cast("string"), F.inline(F.arrays_zip("next", "a")))

@@ -61,6 +61,19 @@ def test_equals_plain_counting(spark, monkeypatch):
         assert sorted(tuple(row) for row in found) == plain(rows, longest, least, best)
 
 
+def test_few_rare_phrases_are_counted_in_full(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "FEWEST_BITS", 1 << 15)
+    kept, store = {}, phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda frame, name: kept.setdefault(name, store(frame, name)))
+    # Every pair of these words is frequent, nearly every longer phrase is rare.
+    random.seed(7)
+    rows = [("en", " ".join(f"w{random.randrange(40)}" for _ in range(300))) for _ in range(100)]
+    found = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), 5, 8).collect()
+    assert sorted(tuple(row) for row in found) == plain(rows, 5, 8, 2000)
+    longer = kept["phrase-counts"].filter("length > 2")
+    assert longer.filter("a < 8").count() < 1000 < len({tuple(text.split()[i : i + 3]) for _, text in rows for i in range(298)}) / 20
+
+
 def test_products_beyond_64_bits_are_exact(spark):
     big = 3_000_000_000_000_007
     rows = [("en", 1, "a", "", big), ("en", 1, "b", "", big - 2), ("en", 2, "a b", "a", 2_999_999_999_999)]
