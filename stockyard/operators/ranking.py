Number sorted rows without shuffling them again (market breadth query)

Symptom: The daily market breadth query writes 297 MB of shuffle data for 83 MB of prices.
Evidence: After the range sort, joining each range's first positions shuffled all sorted bars twice, 41 MB and 21 MB. Spark did not know that the table of first positions was small, and switched to a broadcast only after the shuffle.
Fix: The first positions are stored before the join, so Spark plans with their real size. It broadcasts them below its usual threshold and shuffles as before above it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 876 s, shuffle 3.14 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.48 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 302 -> 237 MB; at 6 GB of input CPU 4360 -> 3312 s, shuffle 22.17 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.89 GB, longest task 125 -> 49 s, peak JVM execution memory of a task 672 -> 386 MB; with hot keys, at 1 GB of input CPU 892 -> 661 s, shuffle 3.06 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.48 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 302 -> 237 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stockyard.functions import daily_gain, normalize_category, year_of
 from stockyard.operators.industry import INDUSTRY_KEYS
 from stockyard.operators.prepare import join_all_bars
-from stockyard.session import ensure_checkpoint_dir, shuffle_partitions
+from stockyard.session import ensure_checkpoint_dir, shuffle_partitions, stored, work_path
 
 PART = "_range_part"
 ROW = "_row_id"
@@ -33,7 +33,9 @@ def positions_within(df: DataFrame, keys: list[str], order: list[Column], partit
     Rows tied on every ordering column take consecutive positions in any order.
     One range shuffle sorts the rows; every later step touches only the
     per-partition counts (at most partitions + groups rows), so the work per
-    task is bounded by a range partition, not by a group.
+    task is bounded by a range partition, not by a group.  The counts are stored,
+    so Spark knows their size: it broadcasts them if they are small, and shuffles
+    the sorted rows once more only if there are too many groups for that.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -54,7 +56,7 @@ def positions_within(df: DataFrame, keys: list[str], order: list[Column], partit
     starts = counts.select(
         PART, *keys, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_base")
     )
-    joined = ranked.join(starts, [PART, *keys], "inner")
+    joined = ranked.join(stored(starts, work_path(spark, "range-starts")), [PART, *keys], "inner")
     position = (F.col("_base") + F.col(ROW) + F.lit(1)).cast("int")
     return joined.withColumn("position", position).drop(PART, ROW, "_base")
 

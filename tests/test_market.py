@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from stockyard.operators import market, reconcile
+from stockyard.operators import market, ranking, reconcile
 from stockyard.plans import jobs
 from stockyard.schema import PRICES, STOCKS
 from stockyard.session import work_path
@@ -21,6 +21,13 @@ def test_short_ranges_change_no_result(spark, sf0001):
     check_against_sql(market.industry_price_index(prices, stocks, 30), sf0001, market.INDUSTRY_PRICE_INDEX_SQL)
 
 
+def test_sorted_rows_are_not_shuffled_again_for_their_positions(spark):
+    rows = spark.range(1000).select((F.col("id") % 7).alias("key"), "id").unionAll(spark.sql("SELECT CAST(NULL AS BIGINT), 1L"))
+    placed = ranking.positions_within(rows, ["key"], [F.desc("id")], 5)
+    assert "Exchange hashpartitioning" not in placed._jdf.queryExecution().toString()
+    assert {tuple(row) for row in placed.collect()} == {(i % 7, i, (999 - i) // 7 + 1) for i in range(1000)}
+
+
 def test_later_prices_never_choose_a_months_winners(spark, sf0001):
     prices = read_prices(spark, sf0001)
     whole = {row["month"]: row for row in market.momentum_backtest(prices).collect()}
