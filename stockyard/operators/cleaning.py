Shuffle only the prices that the market breadth query uses

Symptom: The daily market breadth query writes 236 MB of shuffle data for 83 MB of prices.
Evidence: Choosing each day's latest bar wrote 154 MB and read it twice. Whole bars were shuffled, of which only the adjusted close is used.
Fix: The latest-bar step takes the columns that the caller needs and carries only those. Without that argument it works as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 876 s, shuffle 3.14 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.48 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 302 -> 237 MB; at 6 GB of input CPU 4360 -> 3312 s, shuffle 22.17 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.89 GB, longest task 125 -> 49 s, peak JVM execution memory of a task 672 -> 386 MB; with hot keys, at 1 GB of input CPU 892 -> 661 s, shuffle 3.06 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.48 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 302 -> 237 MB.

@@ -25,15 +25,16 @@ def dedupe_price_rows(prices: DataFrame) -> DataFrame:
     return prices.dropDuplicates(["seq"]).select(*PRICE_COLUMNS)
 
 
-def latest_price_per_day(prices: DataFrame) -> DataFrame:
+def latest_price_per_day(prices: DataFrame, values: list[str] | None = None) -> DataFrame:
     """Per ``(ticker, date)`` the bar with the greatest ``loaded_at``, then ``seq``.
 
-    A later bar wins even where its values are NULL.
+    A later bar wins even where its values are NULL.  With ``values``, the result
+    has only these columns besides ticker and date, and only they are shuffled.
     """
-    bar = F.struct(*PRICE_COLUMNS)
+    bar = F.struct(*(PRICE_COLUMNS if values is None else values))
     version = F.struct("loaded_at", "seq")
     latest = prices.groupBy("ticker", "date").agg(F.max_by(bar, version).alias("bar"))
-    return latest.select("bar.*")
+    return latest.select("bar.*") if values is None else latest.select("ticker", "date", "bar.*")
 
 
 def failed_checks(open_="open", close="close", low="low", high="high", volume="volume") -> Column:

@@ -28,10 +28,10 @@ def daily_market_breadth(prices: DataFrame, stocks: DataFrame, bars_per_range: i
     is compared with its bar before, however old.  It can reach a new high or low
     once its first bar is 52 weeks old, if it traded within them.
     """
-    days = latest_price_per_day(prices).where(F.col("adj_close").isNotNull()).select("ticker", "date", F.col("adj_close").alias("price"))
+    days = latest_price_per_day(prices, ["adj_close"]).where(F.col("adj_close").isNotNull()).withColumnRenamed("adj_close", "price")
     # A ticker has at most one bar a day, so this many bars reach back 52 weeks.
-    rows = in_ranges(days, YEAR_DAYS, bars_per_range).withColumn("day", F.unix_date("date"))
-    series = Window.partitionBy("ticker", "range").orderBy("day")
+    rows = in_ranges(days, YEAR_DAYS, bars_per_range)
+    series = Window.partitionBy("ticker", "range").orderBy(F.unix_date("date"))
     year = series.rangeBetween(-YEAR_DAYS, -1)
     compared = rows.select(
         "*",
@@ -39,8 +39,8 @@ def daily_market_breadth(prices: DataFrame, stocks: DataFrame, bars_per_range: i
         F.max("price").over(year).alias("highest"),
         F.min("price").over(year).alias("lowest"),
     ).where(~F.col("lent"))
-    started = rows.where("position = 1 AND NOT lent").select("ticker", F.col("day").alias("first_day"))
-    aged = compared.join(started, "ticker").withColumn("aged", F.col("day") - F.col("first_day") >= YEAR_DAYS)
+    started = rows.where("position = 1 AND NOT lent").select("ticker", F.col("date").alias("first_date"))
+    aged = compared.join(started, "ticker").withColumn("aged", F.datediff("date", "first_date") >= YEAR_DAYS)
     return join_all_bars(aged, stocks, witness="date", columns=["exchange"]).groupBy("exchange", "date").agg(
         F.count(F.lit(1)).alias("traded"),
         F.count_if(F.col("price") > F.col("previous")).alias("advances"),

@@ -37,6 +37,18 @@ def test_latest_one_row_per_day_and_newest(spark, odd):
     assert joined.where(F.col("loaded_at") != F.col("m")).count() == 0
 
 
+def test_latest_values_come_without_the_other_columns(spark, odd):
+    # A newer bar without a price, added for the test, still wins.
+    prices = read_prices(spark, odd)
+    unpriced = prices.limit(5).withColumns({"adj_close": F.lit(None).cast("double"), "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 9 YEARS")})
+    prices = prices.unionByName(unpriced)
+    latest = cleaning.latest_price_per_day(prices, ["adj_close"])
+    assert not any(name in latest._jdf.queryExecution().executedPlan().toString() for name in ("open", "high", "volume"))
+    whole = cleaning.latest_price_per_day(prices).select("ticker", "date", "adj_close")
+    assert latest.columns == whole.columns and latest.where("adj_close IS NULL").count() > 0
+    assert latest.exceptAll(whole).count() == whole.exceptAll(latest).count() == 0
+
+
 def test_invalid_reasons_sorted_and_distinct(spark, odd):
     rows = cleaning.invalid_price_rows(read_prices(spark, odd)).collect()
     assert rows
