Find a stock's age without a join in the market breadth query

Symptom: The daily market breadth query can shuffle all bars once more to join them with each stock's first day.
Evidence: Of 194 MB written in one run, 45 MB came from this join. Spark switches to a broadcast only if the first days are ready in time.
Fix: The window that compares prices also gives the first day. Bars beyond a stock's first range always have 52 weeks before them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 876 s, shuffle 3.14 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.48 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 302 -> 237 MB; at 6 GB of input CPU 4360 -> 3312 s, shuffle 22.17 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.89 GB, longest task 125 -> 49 s, peak JVM execution memory of a task 672 -> 386 MB; with hot keys, at 1 GB of input CPU 892 -> 661 s, shuffle 3.06 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.48 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 302 -> 237 MB.

@@ -38,10 +38,10 @@ def daily_market_breadth(prices: DataFrame, stocks: DataFrame, bars_per_range: i
         F.lag("price").over(series).alias("previous"),
         F.max("price").over(year).alias("highest"),
         F.min("price").over(year).alias("lowest"),
+        # Whatever follows the first range has at least 52 weeks of bars before it.
+        ((F.col("range") > 0) | (F.datediff("date", F.first("date").over(series)) >= YEAR_DAYS)).alias("aged"),
     ).where(~F.col("lent"))
-    started = rows.where("position = 1 AND NOT lent").select("ticker", F.col("date").alias("first_date"))
-    aged = compared.join(started, "ticker").withColumn("aged", F.datediff("date", "first_date") >= YEAR_DAYS)
-    return join_all_bars(aged, stocks, witness="date", columns=["exchange"]).groupBy("exchange", "date").agg(
+    return join_all_bars(compared, stocks, witness="date", columns=["exchange"]).groupBy("exchange", "date").agg(
         F.count(F.lit(1)).alias("traded"),
         F.count_if(F.col("price") > F.col("previous")).alias("advances"),
         F.count_if(F.col("price") < F.col("previous")).alias("declines"),

@@ -28,6 +28,22 @@ def test_sorted_rows_are_not_shuffled_again_for_their_positions(spark):
     assert {tuple(row) for row in placed.collect()} == {(i % 7, i, (999 - i) // 7 + 1) for i in range(1000)}
 
 
+def test_a_year_of_bars_makes_a_new_high_also_across_ranges(spark):
+    def bars(ticker, count, first=0):
+        return [(ticker, 1.0, 1.0, float(k), 1.0, 1.0, 5.0, date.fromordinal(735000 + k), k, datetime(2020, 2, 1)) for k in range(first, count)]
+
+    # Made-up prices that rise daily: over three ranges, and after a bar without a date, from which no age follows.
+    undated = ("N", 1.0, 1.0, 0.0, 1.0, 1.0, 5.0, None, 0, datetime(2020, 2, 1))
+    prices = spark.createDataFrame([*bars("A", 900), *bars("N", 380, 1), undated], PRICES)
+    stocks = spark.createDataFrame([("A", "NYSE", "a", "s", "i"), ("N", "NASDAQ", "n", "s", "i")], STOCKS)
+    for rows, per_range, expected in (("ticker = 'A'", 1, ("NYSE", 900, 899, 900 - 364, 0)), ("ticker = 'N'", 1000, ("NASDAQ", 380, 379, 0, 0))):
+        breadth = market.daily_market_breadth(prices.where(rows), stocks, per_range)
+        # One for the positions, one for the companies.
+        assert breadth._jdf.queryExecution().optimizedPlan().toString().count("Join") == 2
+        found = breadth.groupBy("exchange").agg(F.sum("traded"), F.sum("advances"), F.sum("new_highs"), F.sum("new_lows")).collect()
+        assert [tuple(row) for row in found] == [expected]
+
+
 def test_later_prices_never_choose_a_months_winners(spark, sf0001):
     prices = read_prices(spark, sf0001)
     whole = {row["month"]: row for row in market.momentum_backtest(prices).collect()}
